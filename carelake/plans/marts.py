@@ -19,7 +19,12 @@ from carelake.functions import (
     gap_days,
 )
 from carelake.operators.relational import group_collapse, latest_per_key, next_event
-from carelake.plans.staging import stage_beneficiaries, stage_inpatient_claims
+from carelake.plans.staging import (
+    STAGED_INPATIENT_SQL,
+    STAGED_MEMBERS_SQL,
+    stage_beneficiaries,
+    stage_inpatient_claims,
+)
 from carelake.schemas import FLAG_COLUMNS
 from carelake.session import output_path, write_table
 
@@ -69,11 +74,12 @@ def admissions(segments: DataFrame, co_partition: bool = True) -> DataFrame:
 
 
 # Order of a member's admissions; same-day ties are broken by discharge (NULL last), then claim id.
-ADMISSION_ORDER = (
-    F.col("admission_date").asc(),
-    F.col("discharge_date").asc_nulls_last(),
-    F.col("claim_id").asc(),
-)
+def admission_order() -> list:
+    return [
+        F.col("admission_date").asc(),
+        F.col("discharge_date").asc_nulls_last(),
+        F.col("claim_id").asc(),
+    ]
 
 
 def readmissions(adm: DataFrame, window_days: int = 30) -> DataFrame:
@@ -82,7 +88,7 @@ def readmissions(adm: DataFrame, window_days: int = 30) -> DataFrame:
     Only the next admission counts: an overlapping next stay makes this stay a
     transfer even if a later admission falls inside the window.
     """
-    nxt = next_event(adm, ["beneficiary_id"], list(ADMISSION_ORDER),
+    nxt = next_event(adm, ["beneficiary_id"], admission_order(),
                      {"readmit_admission_date": "admission_date", "readmit_claim_id": "claim_id"})
     return nxt.select(
         "beneficiary_id",
@@ -132,3 +138,50 @@ def build_fct_readmission_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readmission fact as a table, replacing the previous one."""
     return write_table(readmission_fact(spark, data_dir),
                        output_path(spark, "marts", "fct_readmission_30d"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+DIM_BENEFICIARY_SQL = f"""
+SELECT beneficiary_id, birth_date, death_date,
+       CAST(2010 - year(birth_date) AS INTEGER) AS age_at_2010,
+       {", ".join(DIM_COLUMNS_TAIL)},
+       CAST({" + ".join(f"CASE WHEN {f} THEN 1 ELSE 0 END" for f in FLAG_COLUMNS)} AS INTEGER)
+         AS chronic_condition_count
+FROM (SELECT *, row_number() OVER (PARTITION BY beneficiary_id ORDER BY calendar_year DESC) AS rn
+      FROM ({STAGED_MEMBERS_SQL}) s) t
+WHERE rn = 1
+"""
+
+FCT_ADMISSION_SQL = f"""
+SELECT beneficiary_id, claim_id,
+       min(admission_date) AS admission_date, max(discharge_date) AS discharge_date,
+       max(length_of_stay_days) AS length_of_stay_days, max(drg_cd) AS drg_cd,
+       max(admitting_diagnosis_cd) AS admitting_diagnosis_cd, max(provider_id) AS provider_id,
+       max(dx_1) AS primary_dx, sum(claim_payment_amount) AS total_claim_payment,
+       count(*) AS segment_count
+FROM ({STAGED_INPATIENT_SQL}) s
+WHERE admission_date IS NOT NULL
+GROUP BY beneficiary_id, claim_id
+"""
+
+FCT_READMISSION_SQL = f"""
+WITH a AS (
+  SELECT *,
+         lead(admission_date) OVER w AS nxt_date,
+         lead(claim_id) OVER w AS nxt_claim
+  FROM ({FCT_ADMISSION_SQL}) f
+  WINDOW w AS (PARTITION BY beneficiary_id
+               ORDER BY admission_date, discharge_date NULLS LAST, claim_id)
+)
+SELECT beneficiary_id, claim_id AS index_claim_id, admission_date AS index_admission_date,
+       discharge_date AS index_discharge_date, length_of_stay_days AS index_length_of_stay,
+       drg_cd AS index_drg_cd, primary_dx AS index_primary_dx,
+       nxt_date AS readmit_admission_date, nxt_claim AS readmit_claim_id,
+       CASE WHEN nxt_date > discharge_date THEN CAST(date_diff('day', discharge_date, nxt_date) AS INTEGER) END
+         AS days_to_readmit,
+       coalesce(nxt_date > discharge_date AND date_diff('day', discharge_date, nxt_date) BETWEEN 1 AND 30, false)
+         AS is_30d_readmit,
+       coalesce(nxt_date <= discharge_date, false) AS is_transfer_or_overlap
+FROM a
+"""

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from carelake.functions import count_when, month_bucket, safe_rate
 from carelake.operators.relational import filter_eligible, stack_aggregates
-from carelake.plans.marts import member_dimension, readmission_fact
+from carelake.plans.marts import (
+    DIM_BENEFICIARY_SQL,
+    FCT_READMISSION_SQL,
+    member_dimension,
+    readmission_fact,
+)
 
 # Chronic-condition cohorts of the report: label and member-dimension flag.
 COHORTS = (
@@ -119,3 +124,49 @@ def report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_monthly_vs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     readm = readmission_fact(spark, data_dir)
     return monthly_vs_overall(monthly(readm), headline(readm))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+HEADLINE_SQL = f"""
+SELECT CAST(count(*) AS DOUBLE) AS total_admissions,
+       CAST(sum(CASE WHEN is_transfer_or_overlap THEN 1 ELSE 0 END) AS DOUBLE) AS transfers,
+       CAST(sum(CASE WHEN NOT is_transfer_or_overlap THEN 1 ELSE 0 END) AS DOUBLE) AS eligible,
+       CAST(sum(CASE WHEN is_30d_readmit THEN 1 ELSE 0 END) AS DOUBLE) AS readmissions,
+       CAST(sum(CASE WHEN is_30d_readmit THEN 1 ELSE 0 END) AS DOUBLE) * 100.0
+         / NULLIF(sum(CASE WHEN NOT is_transfer_or_overlap THEN 1 ELSE 0 END), 0) AS readmit_rate_pct,
+       CAST(avg(CASE WHEN is_30d_readmit THEN days_to_readmit END) AS DOUBLE) AS avg_days_readmit
+FROM ({FCT_READMISSION_SQL}) r
+"""
+
+COHORT_RATES_SQL = f"""
+WITH j AS (
+  SELECT r.is_30d_readmit, d.*
+  FROM ({FCT_READMISSION_SQL}) r JOIN ({DIM_BENEFICIARY_SQL}) d USING (beneficiary_id)
+  WHERE NOT r.is_transfer_or_overlap
+), c AS (
+  {" UNION ALL ".join(
+      f"SELECT '{label}' AS cohort, sum(CASE WHEN {flag} THEN 1 ELSE 0 END) AS n, "
+      f"sum(CASE WHEN {flag} AND is_30d_readmit THEN 1 ELSE 0 END) AS k FROM j"
+      for label, flag in COHORTS)}
+)
+SELECT cohort, CAST(n AS DOUBLE) AS admissions, CAST(k AS DOUBLE) * 100.0 / NULLIF(n, 0) AS rate
+FROM c ORDER BY rate DESC NULLS FIRST, cohort
+"""
+
+MONTHLY_RATES_SQL = f"""
+SELECT CAST(date_trunc('month', index_admission_date) AS DATE) AS month,
+       CAST(count(*) AS DOUBLE) AS admissions,
+       CAST(sum(CASE WHEN is_30d_readmit THEN 1 ELSE 0 END) AS DOUBLE) AS readmissions,
+       CAST(sum(CASE WHEN is_30d_readmit THEN 1 ELSE 0 END) AS DOUBLE) * 100.0 / count(*) AS readmit_rate_pct
+FROM ({FCT_READMISSION_SQL}) r
+WHERE NOT is_transfer_or_overlap AND index_admission_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_VS_OVERALL_SQL = f"""
+SELECT m.month, m.readmit_rate_pct, h.readmit_rate_pct AS overall_rate_pct,
+       m.readmit_rate_pct - h.readmit_rate_pct AS difference_pct
+FROM ({MONTHLY_RATES_SQL}) m CROSS JOIN ({HEADLINE_SQL}) h
+ORDER BY m.month
+"""

@@ -69,3 +69,40 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a staged relation by name without storing rows."""
     df.createOrReplaceTempView(name)
     return df
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+
+def packed_date_sql(c: str) -> str:
+    """SQL text of the packed-date rule: 8 digits forming a real date, else NULL."""
+    return (f"CASE WHEN regexp_full_match(CAST({c} AS VARCHAR), '[0-9]{{8}}') "
+            f"THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
+
+
+STAGED_MEMBERS_SQL = f"""
+SELECT DESYNPUF_ID AS beneficiary_id,
+       CAST(calendar_year AS INTEGER) AS calendar_year,
+       {packed_date_sql('BENE_BIRTH_DT')} AS birth_date,
+       {packed_date_sql('BENE_DEATH_DT')} AS death_date,
+       CASE CAST(BENE_SEX_IDENT_CD AS VARCHAR) WHEN '1' THEN 'M' WHEN '2' THEN 'F' END AS sex,
+       BENE_RACE_CD AS race_cd, BENE_ESRD_IND AS esrd_ind, SP_STATE_CODE AS state_cd,
+       BENE_COUNTY_CD AS county_cd,
+       CAST(BENE_HI_CVRAGE_TOT_MONS AS INTEGER) AS part_a_months,
+       CAST(BENE_SMI_CVRAGE_TOT_MONS AS INTEGER) AS part_b_months,
+       CAST(BENE_HMO_CVRAGE_TOT_MONS AS INTEGER) AS hmo_months,
+       CAST(PLAN_CVRG_MOS_NUM AS INTEGER) AS part_d_months,
+       {", ".join(f"coalesce({raw} = 1, false) AS {flag}" for raw, flag in CONDITION_FLAGS)}
+FROM (SELECT *, 2008 AS calendar_year FROM beneficiary_2008
+      UNION ALL BY NAME SELECT *, 2009 AS calendar_year FROM beneficiary_2009
+      UNION ALL BY NAME SELECT *, 2010 AS calendar_year FROM beneficiary_2010)
+"""
+
+_DATE_NAMES = {"CLM_FROM_DT", "CLM_THRU_DT", "CLM_ADMSN_DT", "NCH_BENE_DSCHRG_DT"}
+
+STAGED_INPATIENT_SQL = "SELECT " + ",\n       ".join(
+    f"{packed_date_sql(src)} AS {name}" if src in _DATE_NAMES
+    else f"CAST({src} AS {INPATIENT_TYPES.get(src, 'VARCHAR').replace('bigint', 'BIGINT').replace('int', 'INTEGER')}) AS {name}"
+    if src in INPATIENT_TYPES else f"{src} AS {name}"
+    for src, name in INPATIENT_RENAMES
+) + "\nFROM inpatient_claims WHERE DESYNPUF_ID IS NOT NULL AND CLM_ID IS NOT NULL"

@@ -2,8 +2,9 @@
 
 Everything goes below the shared folder that the cluster names in
 ``spark.checkpoint.dir`` (or below ``carelake.output.dir`` when a user sets
-that), so that written tables and streaming state survive the loss of any
-executor and are visible to every node.
+that, or the session's warehouse folder when neither is set), so that written
+tables and streaming state survive the loss of any executor and are visible
+to every node.
 """
 
 from __future__ import annotations
@@ -15,11 +16,8 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for the tables and files that jobs publish."""
     root = (spark.conf.get("carelake.output.dir", None)
             or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir())
-    if not root:
-        raise ValueError(
-            "set spark.checkpoint.dir (or carelake.output.dir) to a shared folder"
-        )
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 
