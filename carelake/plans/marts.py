@@ -82,11 +82,12 @@ def admission_order() -> list:
     ]
 
 
-def readmissions(adm: DataFrame, window_days: int = 30) -> DataFrame:
+def readmissions(adm: DataFrame, window_days: int = 30, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each admission with the member's next admission, the gap and both flags.
 
     Only the next admission counts: an overlapping next stay makes this stay a
-    transfer even if a later admission falls inside the window.
+    transfer even if a later admission falls inside the window. ``keep`` names
+    extra admission columns to carry along (for reports that need them).
     """
     nxt = next_event(adm, ["beneficiary_id"], admission_order(),
                      {"readmit_admission_date": "admission_date", "readmit_claim_id": "claim_id"})
@@ -104,6 +105,7 @@ def readmissions(adm: DataFrame, window_days: int = 30) -> DataFrame:
         flag_readmission("discharge_date", "readmit_admission_date", 1, window_days)
         .alias("is_30d_readmit"),
         flag_overlap("discharge_date", "readmit_admission_date").alias("is_transfer_or_overlap"),
+        *keep,
     )
 
 
