@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import month_bucket, npi_is_valid, parse_packed_date, safe_rate
+from carelake.plans.staging import packed_date_sql
 from carelake.schemas import MEMBER_YEARS, RAW_TABLES
 from carelake.sources.raw import read_table
 
@@ -260,3 +261,121 @@ def freshness(raw: DataFrame, as_of=None, max_age_hours: float = 24.0) -> DataFr
 
 def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness(read_table(spark, data_dir, "inpatient_claims"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+RAW_ROW_COUNTS_SQL = "SELECT t, row_count, CAST(NULL AS BIGINT) AS expected FROM (" + " UNION ALL ".join(
+    f"SELECT '{t.upper()}' AS t, count(*) AS row_count FROM {t}" for t in RAW_TABLES) + ") ORDER BY t"
+
+DATE_ORDER_SQL = f"""
+WITH d AS (
+  SELECT CLM_ID, SEGMENT, DESYNPUF_ID, RECEIVED_TS, CLM_ADMSN_DT AS a_raw,
+         {packed_date_sql('CLM_ADMSN_DT')} AS a, {packed_date_sql('NCH_BENE_DSCHRG_DT')} AS dis,
+         {packed_date_sql('CLM_FROM_DT')} AS f, {packed_date_sql('CLM_THRU_DT')} AS th,
+         CLM_UTLZTN_DAY_CNT AS days
+  FROM inpatient_claims)
+SELECT CLM_ID, SEGMENT, DESYNPUF_ID, RECEIVED_TS, problem FROM (
+  SELECT *, CASE WHEN a_raw IS NOT NULL AND a IS NULL THEN 'invalid_admission'
+                 WHEN a_raw IS NULL THEN 'missing_admission'
+                 WHEN dis IS NULL THEN 'missing_discharge'
+                 WHEN dis < a THEN 'discharge_before_admission'
+                 WHEN th < f THEN 'thru_before_from'
+                 WHEN days IS NOT NULL AND days <> date_diff('day', a, dis) THEN 'stay_days_mismatch'
+            END AS problem
+  FROM d) x
+WHERE problem IS NOT NULL
+"""
+
+DUPLICATE_SEGMENTS_SQL = """
+WITH k AS (SELECT * FROM inpatient_claims WHERE CLM_ID IS NOT NULL),
+c AS (SELECT CLM_ID, SEGMENT, count(*) AS copies, count(DISTINCT DESYNPUF_ID) AS members,
+             min(RECEIVED_TS) AS first_received, max(RECEIVED_TS) AS last_received
+      FROM k GROUP BY CLM_ID, SEGMENT HAVING count(*) >= 2),
+v AS (SELECT CLM_ID, SEGMENT, count(*) AS distinct_versions FROM (SELECT DISTINCT * FROM k) x
+      GROUP BY CLM_ID, SEGMENT)
+SELECT c.CLM_ID, c.SEGMENT, c.copies, v.distinct_versions, c.members,
+       CASE WHEN v.distinct_versions = 1 THEN 'exact_repeat' WHEN c.members > 1 THEN 'multi_member'
+            ELSE 'conflicting_versions' END AS kind,
+       c.first_received, c.last_received
+FROM c JOIN v ON c.CLM_ID = v.CLM_ID AND c.SEGMENT IS NOT DISTINCT FROM v.SEGMENT
+"""
+
+SHARED_CLAIM_IDS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CLM_ID, count(DISTINCT DESYNPUF_ID) AS members, count(*) AS rows "
+    f"FROM {t} WHERE CLM_ID IS NOT NULL GROUP BY CLM_ID HAVING count(DISTINCT DESYNPUF_ID) >= 2"
+    for t in ("inpatient_claims", "outpatient_claims", "carrier_claims"))
+
+_KNOWN_IDS_SQL = " UNION ".join(f"SELECT DESYNPUF_ID FROM beneficiary_{y}" for y in MEMBER_YEARS)
+
+ORPHAN_CLAIMS_SQL = f"WITH known AS ({_KNOWN_IDS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE k.DESYNPUF_ID IS NULL) AS orphan_rows, "
+    f"count(DISTINCT c.DESYNPUF_ID) FILTER (WHERE k.DESYNPUF_ID IS NULL) AS orphan_members "
+    f"FROM {t} c LEFT JOIN known k ON c.DESYNPUF_ID = k.DESYNPUF_ID WHERE c.DESYNPUF_ID IS NOT NULL"
+    for t in ("inpatient_claims", "outpatient_claims", "carrier_claims", "drug_events"))
+
+CLAIMS_AFTER_DEATH_SQL = f"""
+WITH deaths AS (
+  SELECT DESYNPUF_ID, min(d) AS death_date FROM (
+    {" UNION ALL ".join(f"SELECT DESYNPUF_ID, {packed_date_sql('BENE_DEATH_DT')} AS d FROM beneficiary_{y}"
+                        for y in MEMBER_YEARS)}) x
+  WHERE d IS NOT NULL AND DESYNPUF_ID IS NOT NULL GROUP BY DESYNPUF_ID),
+r AS (
+  SELECT 'inpatient_claims' AS table_name, DESYNPUF_ID, CAST(CLM_ID AS BIGINT) AS claim_id,
+         {packed_date_sql('CLM_FROM_DT')} AS service_date FROM inpatient_claims
+  UNION ALL SELECT 'outpatient_claims', DESYNPUF_ID, CLM_ID, {packed_date_sql('CLM_FROM_DT')} FROM outpatient_claims
+  UNION ALL SELECT 'carrier_claims', DESYNPUF_ID, CLM_ID, {packed_date_sql('CLM_FROM_DT')} FROM carrier_claims
+  UNION ALL SELECT 'drug_events', DESYNPUF_ID, PDE_ID, {packed_date_sql('SRVC_DT')} FROM drug_events)
+SELECT r.table_name, r.DESYNPUF_ID, r.claim_id, r.service_date, d.death_date,
+       CAST(date_diff('day', d.death_date, r.service_date) AS INTEGER) AS days_after
+FROM r JOIN deaths d ON r.DESYNPUF_ID = d.DESYNPUF_ID
+WHERE r.service_date > d.death_date
+"""
+
+
+def _luhn_sql(c: str) -> str:
+    digits = f"('80840' || {c})"
+    terms = []
+    for i in range(15):
+        d = f"CAST(substr({digits}, {15 - i}, 1) AS INTEGER)"
+        terms.append(f"(CASE WHEN 2 * {d} > 9 THEN 2 * {d} - 9 ELSE 2 * {d} END)" if i % 2 else d)
+    return (f"(regexp_full_match({c}, '[0-9]{{10}}') AND "
+            f"(CASE WHEN regexp_full_match({c}, '[0-9]{{10}}') THEN ({' + '.join(terms)}) % 10 = 0 END))")
+
+
+NPI_VALIDATION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce({_luhn_sql(c)}, false)) AS invalid, "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce({_luhn_sql(c)}, false)) "
+    f"AS distinct_invalid FROM {t}"
+    for t, cols in NPI_COLUMNS for c in cols)
+
+_CODE_COLUMNS = ["ADMTNG_ICD9_DGNS_CD"] + [f"ICD9_DGNS_CD_{k}" for k in range(1, 11)] + ["CLM_DRG_CD"]
+
+CODE_FORMAT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, "
+    f"'{DRG_PATTERN if c == 'CLM_DRG_CD' else DIAGNOSIS_PATTERN}')) AS malformed, "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, "
+    f"'{DRG_PATTERN if c == 'CLM_DRG_CD' else DIAGNOSIS_PATTERN}')) AS distinct_malformed, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM inpatient_claims"
+    for c in _CODE_COLUMNS)
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(date_trunc('month', rd) AS DATE) AS received_month, count(*) AS received,
+       count(*) FILTER (WHERE lag > 90) AS late,
+       100.0 * count(*) FILTER (WHERE lag > 90) / count(*) AS late_pct,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT CAST(timezone('UTC', RECEIVED_TS) AS DATE) AS rd,
+             date_diff('day', {packed_date_sql('CLM_THRU_DT')}, CAST(timezone('UTC', RECEIVED_TS) AS DATE)) AS lag
+      FROM inpatient_claims WHERE {packed_date_sql('CLM_THRU_DT')} IS NOT NULL) x
+GROUP BY 1 ORDER BY 1
+"""
+
+FRESHNESS_SQL = f"""
+SELECT max(RECEIVED_TS) AS latest_received, max({packed_date_sql('CLM_THRU_DT')}) AS latest_service_date,
+       CASE WHEN max(RECEIVED_TS) IS NOT NULL THEN 0.0 END AS age_hours,
+       max(RECEIVED_TS) IS NOT NULL AS fresh
+FROM inpatient_claims
+"""

@@ -69,3 +69,11 @@ def service_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     for name, df in (("inpatient", ip), ("outpatient", op), ("carrier", car), ("drug", rx)):
         out[name] = df.where(F.col("beneficiary_id").isNotNull() & F.col("service_date").isNotNull())
     return out
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+CURRENT_SEGMENTS_SQL = """
+SELECT * FROM inpatient_claims WHERE CLM_ID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CLM_ID, SEGMENT ORDER BY RECEIVED_TS DESC) = 1
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import count_flags, normalize_code, parse_packed_date, safe_rate
-from carelake.plans.staging import stage_beneficiaries
+from carelake.plans.staging import STAGED_MEMBERS_SQL, packed_date_sql, stage_beneficiaries
 from carelake.schemas import FLAG_COLUMNS
 from carelake.sources.raw import read_table
 
@@ -168,3 +168,95 @@ def attribute_history(members: DataFrame) -> DataFrame:
 
 def member_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_history(stage_beneficiaries(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+
+def _norm_sql(c: str) -> str:
+    return f"NULLIF(replace(replace(upper({c}), ' ', ''), '.', ''), '')"
+
+
+DIAGNOSIS_LONG_SQL = " UNION ALL ".join(
+    f"SELECT DESYNPUF_ID, CLM_ID, SEGMENT, RECEIVED_TS, {pos} AS position, {col} AS code, "
+    f"{_norm_sql(col)} AS code_norm FROM inpatient_claims WHERE {col} IS NOT NULL"
+    for pos, col in [(0, "ADMTNG_ICD9_DGNS_CD")] + [(k, f"ICD9_DGNS_CD_{k}") for k in range(1, 11)])
+
+TOP_DIAGNOSES_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT year({packed_date_sql('CLM_ADMSN_DT')}) AS year, CLM_ID, {_norm_sql('code')} AS code
+  FROM inpatient_claims
+  CROSS JOIN LATERAL (SELECT unnest([{", ".join(f"ICD9_DGNS_CD_{k}" for k in range(1, 11))}]) AS code) u
+  WHERE CLM_ID IS NOT NULL AND {packed_date_sql('CLM_ADMSN_DT')} IS NOT NULL),
+n AS (SELECT year, code, count(*) AS claims FROM c WHERE code IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT CAST(year AS INTEGER) AS year,
+             CAST(row_number() OVER (PARTITION BY year ORDER BY claims DESC, code) AS INTEGER) AS rank,
+             code, claims FROM n)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+_CLAIM_CODES_SQL = " UNION ALL ".join(
+    f"SELECT DESYNPUF_ID, year({packed_date_sql('CLM_FROM_DT')}) AS year, "
+    f"{_norm_sql('unnest([' + ', '.join(f'ICD9_DGNS_CD_{k}' for k in range(1, n + 1)) + '])')} AS code FROM {t}"
+    for t, n in (("inpatient_claims", 10), ("outpatient_claims", 6), ("carrier_claims", 4)))
+
+CHRONIC_FLAGS_SQL = f"""
+WITH c AS (SELECT DESYNPUF_ID, year, code FROM ({_CLAIM_CODES_SQL}) x
+           WHERE DESYNPUF_ID IS NOT NULL AND year IS NOT NULL),
+f AS (SELECT DESYNPUF_ID AS beneficiary_id, CAST(year AS INTEGER) AS year,
+             {", ".join(f"coalesce(bool_or(substr(code, 1, 3) IN ({', '.join(repr(p) for p in prefixes)})), false) AS {name}"
+                        for name, prefixes in CONDITION_PREFIXES)}
+      FROM c GROUP BY 1, 2)
+SELECT * FROM f WHERE {" OR ".join(name for name, _ in CONDITION_PREFIXES)}
+"""
+
+_MEMBER_CONDITIONS_SQL = f"""
+SELECT DISTINCT beneficiary_id, calendar_year, condition, flag FROM (SELECT DISTINCT * FROM ({STAGED_MEMBERS_SQL}) s) d
+CROSS JOIN LATERAL (SELECT unnest([{", ".join(repr(f) for f in FLAG_COLUMNS)}]) AS condition,
+                           unnest([{", ".join(FLAG_COLUMNS)}]) AS flag) u
+"""
+
+PREVALENCE_SQL = f"""
+SELECT calendar_year, condition, count(DISTINCT beneficiary_id) AS members,
+       count(DISTINCT beneficiary_id) FILTER (WHERE flag) AS with_condition,
+       100.0 * count(DISTINCT beneficiary_id) FILTER (WHERE flag) / count(DISTINCT beneficiary_id) AS pct
+FROM ({_MEMBER_CONDITIONS_SQL}) m GROUP BY 1, 2
+"""
+
+INCIDENCE_SQL = f"""
+WITH m AS ({_MEMBER_CONDITIONS_SQL}),
+grid AS (SELECT y AS calendar_year, c AS condition FROM (SELECT unnest([2009, 2010]) AS y) a
+         CROSS JOIN (SELECT unnest([{", ".join(repr(f) for f in FLAG_COLUMNS)}]) AS c) b),
+j AS (SELECT cur.calendar_year, cur.condition, cur.flag FROM m cur JOIN m prev
+        ON cur.beneficiary_id = prev.beneficiary_id AND cur.condition = prev.condition
+       AND prev.calendar_year = cur.calendar_year - 1 AND NOT prev.flag),
+c AS (SELECT calendar_year, condition, count(*) AS at_risk, count(*) FILTER (WHERE flag) AS new_cases
+      FROM j GROUP BY 1, 2)
+SELECT CAST(g.calendar_year AS INTEGER) AS calendar_year, g.condition, coalesce(at_risk, 0) AS at_risk,
+       coalesce(new_cases, 0) AS new_cases, 100.0 * new_cases / NULLIF(at_risk, 0) AS incidence_pct
+FROM grid g LEFT JOIN c USING (calendar_year, condition)
+"""
+
+ATTRIBUTE_HISTORY_SQL = f"""
+WITH m AS (SELECT DISTINCT beneficiary_id, calendar_year, state_cd, county_cd, esrd_ind, sex,
+                  CAST({" + ".join(f"CASE WHEN {f} THEN 1 ELSE 0 END" for f in FLAG_COLUMNS)} AS INTEGER)
+                    AS chronic_condition_count
+           FROM ({STAGED_MEMBERS_SQL}) s),
+l AS (SELECT *, lag(calendar_year) OVER w AS py,
+             lag(state_cd) OVER w AS ps, lag(county_cd) OVER w AS pc, lag(esrd_ind) OVER w AS pe,
+             lag(sex) OVER w AS px, lag(chronic_condition_count) OVER w AS pn,
+             max(calendar_year) OVER (PARTITION BY beneficiary_id) AS last_year
+      FROM m WINDOW w AS (PARTITION BY beneficiary_id ORDER BY calendar_year)),
+s AS (SELECT *, sum(CASE WHEN py IS NULL OR calendar_year <> py + 1 OR state_cd IS DISTINCT FROM ps
+                          OR county_cd IS DISTINCT FROM pc OR esrd_ind IS DISTINCT FROM pe
+                          OR sex IS DISTINCT FROM px OR chronic_condition_count IS DISTINCT FROM pn
+                         THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY beneficiary_id ORDER BY calendar_year ROWS UNBOUNDED PRECEDING) AS run
+      FROM l)
+SELECT beneficiary_id, CAST(min(calendar_year) AS INTEGER) AS valid_from_year,
+       CAST(max(calendar_year) AS INTEGER) AS valid_to_year, any_value(state_cd) AS state_cd,
+       any_value(county_cd) AS county_cd, any_value(esrd_ind) AS esrd_ind, any_value(sex) AS sex,
+       any_value(chronic_condition_count) AS chronic_condition_count,
+       max(calendar_year) = max(last_year) AS is_current
+FROM s GROUP BY beneficiary_id, run
+"""

@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import safe_rate, safe_ratio
-from carelake.plans.claims import service_rows
-from carelake.plans.marts import admission_fact, member_dimension
-from carelake.plans.staging import stage_beneficiaries
+from carelake.plans.claims import CURRENT_SEGMENTS_SQL, service_rows
+from carelake.plans.marts import (
+    DIM_BENEFICIARY_SQL,
+    FCT_ADMISSION_SQL,
+    admission_fact,
+    member_dimension,
+)
+from carelake.plans.staging import STAGED_MEMBERS_SQL, packed_date_sql, stage_beneficiaries
 from carelake.schemas import MEMBER_YEARS
 from carelake.sources.raw import read_table
 
@@ -120,3 +125,75 @@ def top_cost_members(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
             .select("year", F.col("rank").cast("int"), "beneficiary_id", "total_paid",
                     safe_rate("total_paid", "year_total").alias("share_pct"))
             .orderBy("year", "rank"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+_SERVICE_ROWS_SQL = f"""
+SELECT DESYNPUF_ID AS beneficiary_id, {packed_date_sql('CLM_FROM_DT')} AS sd, 'inpatient' AS kind,
+       CLM_PMT_AMT AS paid FROM ({CURRENT_SEGMENTS_SQL}) ip
+UNION ALL SELECT DESYNPUF_ID, {packed_date_sql('CLM_FROM_DT')}, 'outpatient', CLM_PMT_AMT
+  FROM (SELECT DISTINCT * FROM outpatient_claims) op
+UNION ALL SELECT DESYNPUF_ID, {packed_date_sql('CLM_FROM_DT')}, 'carrier',
+       coalesce(LINE_NCH_PMT_AMT_1, 0) + coalesce(LINE_NCH_PMT_AMT_2, 0) + coalesce(LINE_NCH_PMT_AMT_3, 0)
+  FROM (SELECT DISTINCT * FROM carrier_claims) car
+UNION ALL SELECT DESYNPUF_ID, {packed_date_sql('SRVC_DT')}, 'drug', TOT_RX_CST_AMT
+  FROM (SELECT DISTINCT * FROM drug_events) rx
+"""
+
+MEMBER_YEAR_COSTS_SQL = f"""
+SELECT beneficiary_id, CAST(year(sd) AS INTEGER) AS year,
+       coalesce(sum(paid) FILTER (WHERE kind = 'inpatient'), 0) AS inpatient_paid,
+       coalesce(sum(paid) FILTER (WHERE kind = 'outpatient'), 0) AS outpatient_paid,
+       coalesce(sum(paid) FILTER (WHERE kind = 'carrier'), 0) AS carrier_paid,
+       coalesce(sum(paid) FILTER (WHERE kind = 'drug'), 0) AS drug_cost,
+       coalesce(sum(paid), 0) AS total_paid
+FROM ({_SERVICE_ROWS_SQL}) r
+WHERE beneficiary_id IS NOT NULL AND sd IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PMPM_SQL = f"""
+WITH m AS (SELECT calendar_year AS year, CAST(sum(part_a_months) AS BIGINT) AS member_months
+           FROM (SELECT DISTINCT * FROM ({STAGED_MEMBERS_SQL}) s) d GROUP BY 1),
+c AS (SELECT year, sum(total_paid) AS total_paid, sum(inpatient_paid) AS inpatient_paid
+      FROM ({MEMBER_YEAR_COSTS_SQL}) y GROUP BY 1)
+SELECT m.year, coalesce(m.member_months, 0) AS member_months, coalesce(c.total_paid, 0) AS total_paid,
+       CAST(coalesce(c.total_paid, 0) AS DOUBLE) / NULLIF(m.member_months, 0) AS pmpm,
+       CAST(coalesce(c.inpatient_paid, 0) AS DOUBLE) / NULLIF(m.member_months, 0) AS inpatient_pmpm
+FROM m LEFT JOIN c ON m.year = c.year ORDER BY m.year
+"""
+
+UTILIZATION_PROFILE_SQL = f"""
+WITH d AS ({DIM_BENEFICIARY_SQL}),
+ip AS (SELECT beneficiary_id, count(*) AS n FROM ({FCT_ADMISSION_SQL}) a GROUP BY 1),
+op AS (SELECT DESYNPUF_ID AS beneficiary_id, count(DISTINCT CLM_ID) AS n FROM outpatient_claims GROUP BY 1),
+car AS (SELECT DESYNPUF_ID AS beneficiary_id, count(DISTINCT CLM_ID) AS n FROM carrier_claims GROUP BY 1),
+rx AS (SELECT DESYNPUF_ID AS beneficiary_id, count(DISTINCT PDE_ID) AS n FROM drug_events GROUP BY 1)
+SELECT d.beneficiary_id, coalesce(ip.n, 0) AS inpatient_stays, coalesce(op.n, 0) AS outpatient_claims,
+       coalesce(car.n, 0) AS carrier_claims, coalesce(rx.n, 0) AS drug_fills
+FROM d LEFT JOIN ip USING (beneficiary_id) LEFT JOIN op USING (beneficiary_id)
+       LEFT JOIN car USING (beneficiary_id) LEFT JOIN rx USING (beneficiary_id)
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH rep AS ({" UNION ALL ".join(
+    f"SELECT DISTINCT DESYNPUF_ID AS beneficiary_id, {y} AS year, MEDREIMB_IP AS reported_ip, "
+    f"MEDREIMB_OP AS reported_op, MEDREIMB_CAR AS reported_car FROM beneficiary_{y}" for y in MEMBER_YEARS)}),
+c AS ({MEMBER_YEAR_COSTS_SQL})
+SELECT rep.beneficiary_id, rep.year, reported_ip, reported_op, reported_car,
+       coalesce(c.inpatient_paid, 0) AS computed_ip, coalesce(c.outpatient_paid, 0) AS computed_op,
+       coalesce(c.carrier_paid, 0) AS computed_car,
+       abs(reported_ip - coalesce(c.inpatient_paid, 0)) + abs(reported_op - coalesce(c.outpatient_paid, 0))
+         + abs(reported_car - coalesce(c.carrier_paid, 0)) AS abs_diff_total
+FROM rep LEFT JOIN c ON rep.beneficiary_id = c.beneficiary_id AND rep.year = c.year
+"""
+
+TOP_COST_MEMBERS_SQL = f"""
+WITH c AS ({MEMBER_YEAR_COSTS_SQL}),
+r AS (SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY total_paid DESC, beneficiary_id) AS INTEGER)
+             AS rank, beneficiary_id, total_paid,
+             CAST(total_paid AS DOUBLE) * 100.0 / NULLIF(sum(total_paid) OVER (PARTITION BY year), 0) AS share_pct
+      FROM c)
+SELECT * FROM r WHERE rank <= 100 ORDER BY year, rank
+"""

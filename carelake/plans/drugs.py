@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import parse_packed_date, safe_rate
+from carelake.plans.staging import packed_date_sql
 from carelake.sources.raw import read_table
 
 KEY = ("DESYNPUF_ID", "PROD_SRVC_ID")
@@ -103,3 +104,50 @@ def adherence_pdc(fills: DataFrame) -> DataFrame:
 
 def drug_adherence_pdc(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence_pdc(clean_fills(read_table(spark, data_dir, "drug_events")))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+DRUG_COST_SQL = f"""
+SELECT PROD_SRVC_ID, CAST(year(d) AS INTEGER) AS year, count(*) AS fills, count(DISTINCT DESYNPUF_ID) AS members,
+       sum(TOT_RX_CST_AMT) AS total_cost, sum(PTNT_PAY_AMT) AS patient_paid,
+       CAST(sum(PTNT_PAY_AMT) AS DOUBLE) * 100.0 / NULLIF(sum(TOT_RX_CST_AMT), 0) AS patient_share_pct
+FROM (SELECT *, {packed_date_sql('SRVC_DT')} AS d FROM (SELECT DISTINCT * FROM drug_events) x) f
+WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+_CLEAN_FILLS_SQL = f"""
+SELECT *, {packed_date_sql('SRVC_DT')} AS s FROM (SELECT DISTINCT * FROM drug_events) x
+WHERE DESYNPUF_ID IS NOT NULL AND PROD_SRVC_ID IS NOT NULL AND {packed_date_sql('SRVC_DT')} IS NOT NULL
+"""
+
+THERAPY_EPISODES_SQL = f"""
+WITH g AS (SELECT DESYNPUF_ID, PROD_SRVC_ID, PDE_ID, s,
+                  s + (greatest(coalesce(DAYS_SUPLY_NUM, 1), 1) - 1) AS e FROM ({_CLEAN_FILLS_SQL}) f),
+h AS (SELECT *, max(e) OVER (PARTITION BY DESYNPUF_ID, PROD_SRVC_ID ORDER BY s, PDE_ID
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM g),
+i AS (SELECT *, sum(CASE WHEN pe IS NULL OR date_diff('day', pe, s) > 30 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY DESYNPUF_ID, PROD_SRVC_ID ORDER BY s, PDE_ID ROWS UNBOUNDED PRECEDING) AS ep
+      FROM h)
+SELECT DESYNPUF_ID, PROD_SRVC_ID, CAST(ep AS INTEGER) AS episode_no, min(s) AS start_date, max(e) AS end_date,
+       count(*) AS fills
+FROM i GROUP BY 1, 2, 3
+"""
+
+# Coverage by explicit days (one row per covered day): a different method from the interval merge.
+ADHERENCE_PDC_SQL = f"""
+WITH f AS ({_CLEAN_FILLS_SQL}),
+p AS (SELECT DESYNPUF_ID, PROD_SRVC_ID, year(s) AS year, count(*) AS fills, min(s) AS p_start
+      FROM f GROUP BY 1, 2, 3 HAVING count(*) >= 2),
+days AS (SELECT DISTINCT DESYNPUF_ID, PROD_SRVC_ID,
+                CAST(unnest(generate_series(CAST(s AS TIMESTAMP), CAST(s + (DAYS_SUPLY_NUM - 1) AS TIMESTAMP),
+                                            INTERVAL 1 DAY)) AS DATE) AS d
+         FROM f WHERE DAYS_SUPLY_NUM >= 1)
+SELECT p.DESYNPUF_ID, p.PROD_SRVC_ID, CAST(p.year AS INTEGER) AS year, p.fills,
+       CAST(date_diff('day', p.p_start, make_date(p.year, 12, 31)) + 1 AS INTEGER) AS period_days,
+       CAST(count(days.d) AS INTEGER) AS covered_days,
+       count(days.d) / (date_diff('day', p.p_start, make_date(p.year, 12, 31)) + 1.0) AS pdc
+FROM p LEFT JOIN days ON p.DESYNPUF_ID = days.DESYNPUF_ID AND p.PROD_SRVC_ID = days.PROD_SRVC_ID
+                     AND days.d BETWEEN p.p_start AND make_date(p.year, 12, 31)
+GROUP BY p.DESYNPUF_ID, p.PROD_SRVC_ID, p.year, p.fills, p.p_start
+"""

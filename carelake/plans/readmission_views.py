@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from carelake.functions import completed_years, count_when, parse_packed_date, safe_rate
 from carelake.operators.intervals import running_groups, window_join
 from carelake.operators.relational import filter_eligible
-from carelake.plans.marts import admission_fact, admission_order, member_dimension, readmissions
-from carelake.plans.reports import monthly
-from carelake.plans.staging import stage_beneficiaries
+from carelake.plans.marts import (
+    DIM_BENEFICIARY_SQL,
+    FCT_ADMISSION_SQL,
+    FCT_READMISSION_SQL,
+    admission_fact,
+    admission_order,
+    member_dimension,
+    readmissions,
+)
+from carelake.plans.reports import MONTHLY_RATES_SQL, monthly
+from carelake.plans.staging import STAGED_MEMBERS_SQL, packed_date_sql, stage_beneficiaries
 from carelake.sources.raw import read_table
 
 
@@ -302,3 +310,178 @@ def audit_sample(adm: DataFrame, seed: int = 17, per_group: int = 5) -> DataFram
 
 def audit_sample_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sample(admission_fact(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+_ELIGIBLE_SQL = f"SELECT * FROM ({FCT_READMISSION_SQL}) r WHERE NOT is_transfer_or_overlap"
+
+
+def _rates_sql(key: str, source: str) -> str:
+    return (f"SELECT {key}, count(*) AS eligible, count(*) FILTER (WHERE is_30d_readmit) AS readmissions, "
+            f"100.0 * count(*) FILTER (WHERE is_30d_readmit) / count(*) AS rate FROM ({source}) s GROUP BY {key}")
+
+
+_AGE_SQL = f"""
+SELECT e.*, CASE WHEN d.birth_date IS NULL THEN NULL
+                 ELSE year(e.index_admission_date) - year(d.birth_date)
+                      - CASE WHEN month(e.index_admission_date) * 100 + day(e.index_admission_date)
+                                  >= month(d.birth_date) * 100 + day(d.birth_date) THEN 0 ELSE 1 END END AS age
+FROM ({_ELIGIBLE_SQL}) e JOIN ({DIM_BENEFICIARY_SQL}) d USING (beneficiary_id)
+"""
+
+AGE_BAND_SQL = _rates_sql("age_band", f"""
+SELECT *, CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN '0-17' WHEN age < 45 THEN '18-44'
+               WHEN age < 55 THEN '45-54' WHEN age < 65 THEN '55-64' WHEN age < 75 THEN '65-74'
+               WHEN age < 85 THEN '75-84' ELSE '85+' END AS age_band FROM ({_AGE_SQL}) a""")
+
+_WITH_PROVIDER_SQL = f"""
+SELECT e.*, a.provider_id FROM ({_ELIGIBLE_SQL}) e
+JOIN ({FCT_ADMISSION_SQL}) a ON a.beneficiary_id = e.beneficiary_id AND a.claim_id = e.index_claim_id
+"""
+
+BY_PROVIDER_SQL = _rates_sql("provider_id", _WITH_PROVIDER_SQL)
+
+BY_DRG_SQL = f"""
+SELECT index_drg_cd, count(*) AS eligible, count(*) FILTER (WHERE is_30d_readmit) AS readmissions,
+       100.0 * count(*) FILTER (WHERE is_30d_readmit) / count(*) AS rate,
+       avg(CAST(index_length_of_stay AS DOUBLE)) AS avg_length_of_stay
+FROM ({_ELIGIBLE_SQL}) e GROUP BY index_drg_cd
+"""
+
+ROLLUP_SQL = f"""
+SELECT CASE GROUPING(state_cd, sex) WHEN 0 THEN 'state_sex' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       state_cd, sex, count(*) AS eligible, count(*) FILTER (WHERE is_30d_readmit) AS readmissions,
+       100.0 * count(*) FILTER (WHERE is_30d_readmit) / count(*) AS rate
+FROM ({_ELIGIBLE_SQL}) e JOIN ({DIM_BENEFICIARY_SQL}) d USING (beneficiary_id)
+GROUP BY ROLLUP (state_cd, sex)
+"""
+
+ANY_WITHIN_SQL = f"""
+WITH a AS ({FCT_ADMISSION_SQL}),
+f AS (SELECT x.beneficiary_id, x.claim_id, min(date_diff('day', x.discharge_date, y.admission_date)) AS g
+      FROM a x JOIN a y ON x.beneficiary_id = y.beneficiary_id AND x.claim_id <> y.claim_id
+       AND date_diff('day', x.discharge_date, y.admission_date) BETWEEN 1 AND 30
+      GROUP BY 1, 2)
+SELECT r.beneficiary_id, r.index_claim_id, r.is_transfer_or_overlap, f.g IS NOT NULL AS any_30d_readmit,
+       CAST(f.g AS INTEGER) AS first_readmit_days
+FROM ({FCT_READMISSION_SQL}) r
+LEFT JOIN f ON f.beneficiary_id = r.beneficiary_id AND f.claim_id = r.index_claim_id
+"""
+
+CENSORED_SQL = f"""
+WITH e AS (SELECT e.*, d.death_date,
+                  coalesce(d.death_date <= e.index_discharge_date + 30, false) AS died
+           FROM ({_ELIGIBLE_SQL}) e LEFT JOIN ({DIM_BENEFICIARY_SQL}) d USING (beneficiary_id)),
+f AS (SELECT *, NOT died AND (index_discharge_date IS NULL OR index_discharge_date + 30 > DATE '2010-12-31')
+                AS ended FROM e)
+SELECT count(*) AS eligible, count(*) FILTER (WHERE died) AS excluded_death,
+       count(*) FILTER (WHERE ended) AS excluded_end,
+       count(*) FILTER (WHERE NOT died AND NOT ended) AS kept,
+       count(*) FILTER (WHERE NOT died AND NOT ended AND is_30d_readmit) AS readmissions,
+       100.0 * count(*) FILTER (WHERE NOT died AND NOT ended AND is_30d_readmit)
+         / NULLIF(count(*) FILTER (WHERE NOT died AND NOT ended), 0) AS rate
+FROM f
+"""
+
+ENROLLMENT_SQL = f"""
+WITH q AS (SELECT DISTINCT beneficiary_id, calendar_year FROM ({STAGED_MEMBERS_SQL}) s
+           WHERE part_a_months = 12 AND part_b_months = 12 AND hmo_months = 0),
+e AS (SELECT e.*, q.beneficiary_id IS NOT NULL AS ok FROM ({_ELIGIBLE_SQL}) e
+      LEFT JOIN q ON q.beneficiary_id = e.beneficiary_id AND q.calendar_year = year(e.index_admission_date))
+SELECT count(*) AS eligible, count(*) FILTER (WHERE ok) AS enrolled,
+       count(*) FILTER (WHERE ok AND is_30d_readmit) AS readmissions,
+       100.0 * count(*) FILTER (WHERE ok AND is_30d_readmit) / NULLIF(count(*) FILTER (WHERE ok), 0) AS rate
+FROM e
+"""
+
+OBSERVED_EXPECTED_SQL = f"""
+WITH e AS ({_WITH_PROVIDER_SQL}),
+b AS (SELECT index_drg_cd, CAST(count(*) FILTER (WHERE is_30d_readmit) AS DOUBLE) / count(*) AS base
+      FROM e GROUP BY index_drg_cd)
+SELECT provider_id, count(*) AS eligible, count(*) FILTER (WHERE is_30d_readmit) AS observed,
+       sum(b.base) AS expected,
+       CASE WHEN sum(b.base) <> 0 THEN count(*) FILTER (WHERE is_30d_readmit) / sum(b.base) END AS oe_ratio
+FROM e JOIN b ON e.index_drg_cd IS NOT DISTINCT FROM b.index_drg_cd
+GROUP BY provider_id
+"""
+
+EPISODES_SQL = f"""
+WITH a AS (SELECT *, coalesce(discharge_date, admission_date) AS e,
+                  row_number() OVER (PARTITION BY beneficiary_id
+                                     ORDER BY admission_date, discharge_date NULLS LAST, claim_id) AS seq
+           FROM ({FCT_ADMISSION_SQL}) f),
+b AS (SELECT *, max(e) OVER (PARTITION BY beneficiary_id ORDER BY seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM a),
+c AS (SELECT *, sum(CASE WHEN pe IS NULL OR admission_date > pe THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY beneficiary_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS ep FROM b)
+SELECT beneficiary_id, CAST(ep AS INTEGER) AS episode_no, arg_min(claim_id, seq) AS first_claim_id,
+       arg_min(admission_date, seq) AS admission_date, max(e) AS discharge_date, count(*) AS stays,
+       sum(total_claim_payment) AS total_payment
+FROM c GROUP BY 1, 2
+"""
+
+EPISODE_MEASURE_SQL = f"""
+WITH g AS (SELECT date_diff('day', discharge_date,
+                            lead(admission_date) OVER (PARTITION BY beneficiary_id ORDER BY episode_no)) AS gap
+           FROM ({EPISODES_SQL}) e)
+SELECT count(*) AS episodes, count(*) FILTER (WHERE gap BETWEEN 1 AND 30) AS readmissions,
+       100.0 * count(*) FILTER (WHERE gap BETWEEN 1 AND 30) / NULLIF(count(*), 0) AS rate,
+       avg(gap) FILTER (WHERE gap BETWEEN 1 AND 30) AS avg_days
+FROM g
+"""
+
+CHAIN_LENGTHS_SQL = f"""
+WITH r AS (SELECT *, coalesce(sum(CASE WHEN NOT is_30d_readmit THEN 1 ELSE 0 END) OVER (
+                        PARTITION BY beneficiary_id
+                        ORDER BY index_admission_date, index_discharge_date NULLS LAST, index_claim_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS chain
+           FROM ({FCT_READMISSION_SQL}) f),
+c AS (SELECT beneficiary_id, chain, count(*) AS len FROM r GROUP BY 1, 2)
+SELECT beneficiary_id, sum(len) AS stays, CAST(max(len) AS INTEGER) AS longest_chain,
+       CAST(count(*) FILTER (WHERE len >= 2) AS INTEGER) AS chains
+FROM c GROUP BY 1
+"""
+
+_VISITS_SQL = f"""
+SELECT DESYNPUF_ID AS beneficiary_id, {packed_date_sql('CLM_FROM_DT')} AS visit_date FROM outpatient_claims
+UNION ALL SELECT DESYNPUF_ID, {packed_date_sql('CLM_FROM_DT')} FROM carrier_claims
+"""
+
+_FOLLOWUPS_SQL = f"""
+WITH s AS (SELECT * FROM ({_ELIGIBLE_SQL}) e WHERE index_discharge_date IS NOT NULL),
+v AS (SELECT s.beneficiary_id, s.index_claim_id, count(*) AS visits,
+             min(date_diff('day', s.index_discharge_date, v.visit_date)) AS first_days
+      FROM s JOIN ({_VISITS_SQL}) v ON v.beneficiary_id = s.beneficiary_id
+       AND date_diff('day', s.index_discharge_date, v.visit_date) BETWEEN 1 AND 7
+      GROUP BY 1, 2)
+SELECT s.beneficiary_id, s.index_claim_id, v.visits IS NOT NULL AS followed_up,
+       CAST(v.first_days AS INTEGER) AS first_followup_days, coalesce(v.visits, 0) AS visits, s.is_30d_readmit
+FROM s LEFT JOIN v ON v.beneficiary_id = s.beneficiary_id AND v.index_claim_id = s.index_claim_id
+"""
+
+FOLLOWUP_SQL = f"""
+SELECT beneficiary_id, index_claim_id, followed_up, first_followup_days, visits FROM ({_FOLLOWUPS_SQL}) f
+"""
+
+BY_FOLLOWUP_SQL = _rates_sql("followed_up", _FOLLOWUPS_SQL)
+
+ROLLING_12M_SQL = f"""
+WITH m AS ({MONTHLY_RATES_SQL})
+SELECT a.month, sum(b.admissions) AS admissions_12m, sum(b.readmissions) AS readmissions_12m,
+       100.0 * sum(b.readmissions) / sum(b.admissions) AS rate_12m, CAST(count(*) AS INTEGER) AS months_present
+FROM m a JOIN m b ON b.month > a.month - INTERVAL 12 MONTH AND b.month <= a.month
+GROUP BY a.month ORDER BY a.month
+"""
+
+LOS_OUTLIERS_SQL = f"""
+WITH a AS (SELECT * FROM ({FCT_ADMISSION_SQL}) f WHERE drg_cd IS NOT NULL AND length_of_stay_days IS NOT NULL),
+r AS (SELECT drg_cd, length_of_stay_days AS los,
+             row_number() OVER (PARTITION BY drg_cd ORDER BY length_of_stay_days) AS k,
+             count(*) OVER (PARTITION BY drg_cd) AS n FROM a),
+p AS (SELECT drg_cd, max(los) FILTER (WHERE k = (99 * n + 99) // 100) AS p99, max(n) AS n
+      FROM r GROUP BY drg_cd HAVING max(n) >= 20)
+SELECT a.beneficiary_id, a.claim_id, a.drg_cd, a.length_of_stay_days, CAST(p.p99 AS INTEGER) AS drg_p99,
+       p.n AS drg_admissions
+FROM a JOIN p ON a.drg_cd = p.drg_cd WHERE a.length_of_stay_days > p.p99
+"""

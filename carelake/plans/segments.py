@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.plans.claims import current_segments
+from carelake.plans.claims import CURRENT_SEGMENTS_SQL, current_segments
 from carelake.session import output_path
 from carelake.sources.raw import read_table
 
@@ -108,3 +108,19 @@ def version_history(raw: DataFrame) -> DataFrame:
 
 def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(read_table(spark, data_dir, "inpatient_claims"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+CURRENT_SEGMENTS_TABLE_SQL = CURRENT_SEGMENTS_SQL
+
+VERSION_HISTORY_SQL = """
+WITH v AS (SELECT CLM_ID, SEGMENT, RECEIVED_TS, any_value(DESYNPUF_ID) AS DESYNPUF_ID,
+                  any_value(CLM_PMT_AMT) AS CLM_PMT_AMT
+           FROM inpatient_claims WHERE CLM_ID IS NOT NULL GROUP BY 1, 2, 3)
+SELECT CLM_ID, SEGMENT,
+       CAST(row_number() OVER w AS INTEGER) AS version_no, RECEIVED_TS AS valid_from,
+       lead(RECEIVED_TS) OVER w AS valid_to, lead(RECEIVED_TS) OVER w IS NULL AS is_current,
+       DESYNPUF_ID, CLM_PMT_AMT, CLM_PMT_AMT - lag(CLM_PMT_AMT) OVER w AS payment_change
+FROM v WINDOW w AS (PARTITION BY CLM_ID, SEGMENT ORDER BY RECEIVED_TS)
+"""

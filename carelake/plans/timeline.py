@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import parse_packed_date
-from carelake.plans.claims import inpatient_current
+from carelake.plans.claims import CURRENT_SEGMENTS_SQL, inpatient_current
+from carelake.plans.staging import packed_date_sql
 from carelake.sources.raw import read_table
 
 # Claim sources in timeline order for same-day rows.
@@ -63,3 +64,32 @@ def sessions(timeline: DataFrame, gap_days: int = 3) -> DataFrame:
 
 def care_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(member_claim_timeline(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+TIMELINE_SQL = f"""
+WITH r AS (
+  SELECT DESYNPUF_ID, 'inpatient' AS source, 0 AS o, CLM_ID AS claim_id, CLM_FROM_DT AS d
+    FROM ({CURRENT_SEGMENTS_SQL}) c WHERE SEGMENT = 1
+  UNION ALL SELECT DESYNPUF_ID, 'outpatient', 1, CLM_ID, CLM_FROM_DT FROM outpatient_claims WHERE SEGMENT = 1
+  UNION ALL SELECT DESYNPUF_ID, 'carrier', 2, CLM_ID, CLM_FROM_DT FROM carrier_claims
+  UNION ALL SELECT DESYNPUF_ID, 'drug', 3, PDE_ID, SRVC_DT FROM drug_events),
+t AS (SELECT DISTINCT DESYNPUF_ID AS beneficiary_id, source, o, claim_id, {packed_date_sql('d')} AS service_date
+      FROM r WHERE DESYNPUF_ID IS NOT NULL AND {packed_date_sql('d')} IS NOT NULL)
+SELECT beneficiary_id, source, claim_id, service_date,
+       row_number() OVER (PARTITION BY beneficiary_id ORDER BY service_date, o, claim_id) AS seq
+FROM t
+"""
+
+CARE_SESSIONS_SQL = f"""
+WITH t AS (SELECT *, lag(service_date) OVER (PARTITION BY beneficiary_id ORDER BY seq) AS prev
+           FROM ({TIMELINE_SQL}) x),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('day', prev, service_date) > 3 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY beneficiary_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS session_no
+      FROM t)
+SELECT beneficiary_id, CAST(session_no AS INTEGER) AS session_no, min(service_date) AS start_date,
+       max(service_date) AS end_date, count(*) AS claims,
+       array_to_string(list_sort(list_distinct(list(source))), ',') AS sources
+FROM s GROUP BY 1, 2
+"""

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from carelake.functions import month_bucket, parse_packed_date
 from carelake.plans.audits import utc_date
-from carelake.plans.marts import admissions, readmissions
+from carelake.plans.claims import CURRENT_SEGMENTS_SQL
+from carelake.plans.marts import FCT_READMISSION_SQL, admissions, readmissions
 from carelake.plans.segments import _exists, _remove_own, data_key, merge_batch
-from carelake.plans.staging import stage_inpatient
+from carelake.plans.staging import packed_date_sql, stage_inpatient
 from carelake.schemas import INPATIENT_RAW_SCHEMA
 from carelake.session import output_path
 
@@ -168,3 +169,26 @@ def streaming_late_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     late_alerts(segment_stream(spark, source_glob(data_dir)), out)
     return spark.read.parquet(f"{out}/alerts").select(
         "DESYNPUF_ID", "CLM_ID", "SEGMENT", "RECEIVED_TS", F.col("lag_days").cast("int"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+SEGMENT_INGEST_SQL = CURRENT_SEGMENTS_SQL
+
+READMISSION_REFRESH_SQL = FCT_READMISSION_SQL.replace(
+    "FROM inpatient_claims WHERE DESYNPUF_ID IS NOT NULL",
+    f"FROM ({CURRENT_SEGMENTS_SQL}) cur WHERE DESYNPUF_ID IS NOT NULL")
+
+ADMISSIONS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', {packed_date_sql('CLM_ADMSN_DT')}) AS DATE) AS admission_month,
+       count(*) AS segments, sum(CLM_PMT_AMT) AS total_payment
+FROM inpatient_claims WHERE {packed_date_sql('CLM_ADMSN_DT')} IS NOT NULL GROUP BY 1
+"""
+
+LATE_ALERTS_SQL = f"""
+SELECT DESYNPUF_ID, CLM_ID, SEGMENT, RECEIVED_TS, lag_days FROM (
+  SELECT *, CAST(date_diff('day', {packed_date_sql('CLM_THRU_DT')}, CAST(timezone('UTC', RECEIVED_TS) AS DATE))
+                 AS INTEGER) AS lag_days
+  FROM inpatient_claims) x
+WHERE lag_days > 90
+"""
