@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.quality import Check, evaluate_checks
-from carelake.plans.marts import admissions, dim_members, readmissions
-from carelake.plans.staging import stage_beneficiaries, stage_inpatient_claims
+from carelake.plans.marts import (
+    DIM_BENEFICIARY_SQL,
+    FCT_ADMISSION_SQL,
+    FCT_READMISSION_SQL,
+    admissions,
+    dim_members,
+    readmissions,
+)
+from carelake.plans.staging import (
+    STAGED_INPATIENT_SQL,
+    STAGED_MEMBERS_SQL,
+    stage_beneficiaries,
+    stage_inpatient_claims,
+)
 from carelake.schemas import MEMBER_YEARS
 
 
@@ -52,3 +64,38 @@ def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         "fct_admission": adm,
         "fct_readmission_30d": readmissions(adm),
     })
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
+
+
+def _check_sql(model: str, source: str, kind: str, cols: tuple[str, ...], values: tuple = ()) -> str:
+    label = ",".join(cols)
+    if kind == "not_null":
+        body = f"SELECT count(*) AS failures FROM ({source}) s WHERE {cols[0]} IS NULL"
+    elif kind == "accepted_range":
+        body = f"SELECT count(*) AS failures FROM ({source}) s WHERE {cols[0]} < 0"
+    elif kind == "unique":
+        body = (f"SELECT count(*) AS failures FROM (SELECT {cols[0]} FROM ({source}) s WHERE {cols[0]} IS NOT NULL "
+                f"GROUP BY {cols[0]} HAVING count(*) > 1) x")
+    elif kind == "unique_combination":
+        body = (f"SELECT count(*) AS failures FROM (SELECT {label} FROM ({source}) s GROUP BY {label} "
+                f"HAVING count(*) > 1) x")
+    else:
+        allowed = ", ".join(repr(v) for v in values)
+        body = (f"SELECT count(DISTINCT {cols[0]}) AS failures FROM ({source}) s "
+                f"WHERE {cols[0]} IS NOT NULL AND {cols[0]} NOT IN ({allowed})")
+    return (f"SELECT '{model}' AS model, '{kind}' AS \"check\", '{label}' AS columns, failures, "
+            f"failures = 0 AS passed FROM ({body}) b")
+
+
+_MODEL_SQL = {
+    "stg_beneficiaries": STAGED_MEMBERS_SQL,
+    "stg_inpatient_claims": STAGED_INPATIENT_SQL,
+    "dim_beneficiary": DIM_BENEFICIARY_SQL,
+    "fct_admission": FCT_ADMISSION_SQL,
+    "fct_readmission_30d": FCT_READMISSION_SQL,
+}
+
+DATA_TEST_SUITE_SQL = " UNION ALL ".join(
+    _check_sql(c.model, _MODEL_SQL[c.model], c.kind, c.columns, c.values) for c in declared_checks())

@@ -4,6 +4,8 @@ import pytest
 
 from carelake.plans import (
     audits,
+    checks,
+    warehouse,
     carrier,
     conditions,
     costs,
@@ -12,6 +14,7 @@ from carelake.plans import (
     segments,
     timeline,
 )
+from carelake.sources import csv_extracts
 from carelake.streaming import segments as streams
 from tests.support import assert_matches, duck
 
@@ -68,6 +71,10 @@ CASES = [
     (streams.streaming_readmission_refresh, streams.READMISSION_REFRESH_SQL),
     (streams.streaming_admissions_by_month, streams.ADMISSIONS_BY_MONTH_SQL),
     (streams.streaming_late_claim_alerts, streams.LATE_ALERTS_SQL),
+    (checks.data_test_suite, checks.DATA_TEST_SUITE_SQL),
+    (warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
+    (warehouse.export_snapshots, warehouse.EXPORT_SNAPSHOTS_SQL),
+    (csv_extracts.csv_roundtrip_load, csv_extracts.CSV_ROUNDTRIP_SQL),
 ]
 
 
