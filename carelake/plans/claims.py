@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import parse_packed_date
-from carelake.sources.raw import read_table
+from carelake.sources.raw import read_table, unique_rows
 
 CLAIM_TABLES = ("inpatient_claims", "outpatient_claims", "carrier_claims", "drug_events")
 
@@ -52,16 +52,16 @@ def service_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
         parse_packed_date("CLM_FROM_DT").alias("service_date"),
         F.col("CLM_PMT_AMT").alias("paid"), F.col("SEGMENT").alias("segment"))
-    op = read_table(spark, data_dir, "outpatient_claims").distinct().select(
+    op = unique_rows(spark, data_dir, "outpatient_claims").select(
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
         parse_packed_date("CLM_FROM_DT").alias("service_date"),
         F.col("CLM_PMT_AMT").alias("paid"), F.col("SEGMENT").alias("segment"))
-    car_raw = read_table(spark, data_dir, "carrier_claims").distinct()
+    car_raw = unique_rows(spark, data_dir, "carrier_claims")
     car = car_raw.select(
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
         parse_packed_date("CLM_FROM_DT").alias("service_date"),
         carrier_paid(car_raw).alias("paid"), F.lit(None).cast("int").alias("segment"))
-    rx = read_table(spark, data_dir, "drug_events").distinct().select(
+    rx = unique_rows(spark, data_dir, "drug_events").select(
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("PDE_ID").alias("claim_id"),
         parse_packed_date("SRVC_DT").alias("service_date"),
         F.col("TOT_RX_CST_AMT").alias("paid"), F.lit(None).cast("int").alias("segment"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import count_flags, normalize_code, parse_packed_date, safe_rate
 from carelake.plans.staging import STAGED_MEMBERS_SQL, packed_date_sql, stage_beneficiaries
-from carelake.schemas import FLAG_COLUMNS
+from carelake.schemas import FLAG_COLUMNS, MEMBER_YEAR_KEY
 from carelake.sources.raw import read_table
 
 # Diagnosis-code prefixes (ICD-9, normalized) of the six claim-derived condition flags.
@@ -104,7 +104,7 @@ def _condition_long(members: DataFrame) -> DataFrame:
 
 def prevalence(members: DataFrame) -> DataFrame:
     """Members and members with each condition, per year (repeats once)."""
-    long = _condition_long(members.distinct())
+    long = _condition_long(members.dropDuplicates(MEMBER_YEAR_KEY))
     per_member = (long.groupBy("calendar_year", "condition", "beneficiary_id")
                   .agg(F.bool_or("flag").alias("flag")))
     return (per_member.groupBy("calendar_year", "condition")
@@ -120,7 +120,7 @@ def chronic_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidence(members: DataFrame, years: tuple[int, ...] = (2009, 2010)) -> DataFrame:
     """New cases per condition between consecutive summary years."""
-    long = _condition_long(members.distinct())
+    long = _condition_long(members.dropDuplicates(MEMBER_YEAR_KEY))
     prev = long.select("beneficiary_id", "condition", (F.col("calendar_year") + 1).alias("calendar_year"),
                        F.col("flag").alias("prev_flag"))
     j = long.join(prev, ["beneficiary_id", "condition", "calendar_year"]).where(~F.col("prev_flag"))
@@ -144,7 +144,7 @@ TRACKED = ("state_cd", "county_cd", "esrd_ind", "sex", "chronic_condition_count"
 
 def attribute_history(members: DataFrame) -> DataFrame:
     """Runs of years with unchanged tracked attributes per member (slowly changing history)."""
-    rows = members.distinct().select(
+    rows = members.dropDuplicates(MEMBER_YEAR_KEY).select(
         "beneficiary_id", "calendar_year", "state_cd", "county_cd", "esrd_ind", "sex",
         count_flags(FLAG_COLUMNS).alias("chronic_condition_count"))
     w = Window.partitionBy("beneficiary_id").orderBy("calendar_year")

@@ -19,7 +19,7 @@ from carelake.plans.marts import (
     member_dimension,
 )
 from carelake.plans.staging import STAGED_MEMBERS_SQL, packed_date_sql, stage_beneficiaries
-from carelake.schemas import MEMBER_YEARS
+from carelake.schemas import MEMBER_YEAR_KEY, MEMBER_YEARS
 from carelake.sources.raw import read_table
 
 MONEY = "decimal(22,2)"
@@ -47,7 +47,7 @@ def member_year_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pmpm_cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-member-per-month paid amounts by year, using part A months as exposure."""
-    members = stage_beneficiaries(spark, data_dir).distinct()
+    members = stage_beneficiaries(spark, data_dir).dropDuplicates(MEMBER_YEAR_KEY)
     exposure = members.groupBy(F.col("calendar_year").alias("year")).agg(
         F.sum("part_a_months").cast("bigint").alias("member_months"))
     costs = member_year_costs(spark, data_dir).groupBy("year").agg(

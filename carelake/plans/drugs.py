@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from carelake.functions import parse_packed_date, safe_rate
 from carelake.plans.staging import packed_date_sql
-from carelake.sources.raw import read_table
+from carelake.sources.raw import unique_rows
 
 KEY = ("DESYNPUF_ID", "PROD_SRVC_ID")
 
 
 def clean_fills(raw: DataFrame) -> DataFrame:
-    """Exact repeats once, member and product present, valid service date."""
-    return (raw.distinct()
+    """Member and product present, valid service date (``raw`` holds each fill once)."""
+    return (raw
             .where(F.col("DESYNPUF_ID").isNotNull() & F.col("PROD_SRVC_ID").isNotNull())
             .withColumn("srvc_date", parse_packed_date("SRVC_DT"))
             .where(F.col("srvc_date").isNotNull()))
@@ -28,7 +28,7 @@ def clean_fills(raw: DataFrame) -> DataFrame:
 
 def drug_cost_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills, members, total cost and patient share per product and year."""
-    fills = (read_table(spark, data_dir, "drug_events").distinct()
+    fills = (unique_rows(spark, data_dir, "drug_events")
              .withColumn("d", parse_packed_date("SRVC_DT")).where(F.col("d").isNotNull()))
     return (fills.groupBy("PROD_SRVC_ID", F.year("d").alias("year"))
             .agg(F.count(F.lit(1)).alias("fills"),
@@ -62,7 +62,7 @@ def therapy_episodes(fills: DataFrame, grace_days: int = 30) -> DataFrame:
 
 
 def drug_therapy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return therapy_episodes(clean_fills(read_table(spark, data_dir, "drug_events")))
+    return therapy_episodes(clean_fills(unique_rows(spark, data_dir, "drug_events")))
 
 
 def covered_intervals(fills: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def adherence_pdc(fills: DataFrame) -> DataFrame:
 
 
 def drug_adherence_pdc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adherence_pdc(clean_fills(read_table(spark, data_dir, "drug_events")))
+    return adherence_pdc(clean_fills(unique_rows(spark, data_dir, "drug_events")))
 
 
 # --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---

@@ -34,6 +34,9 @@ MEMBER_RENAMES = (
     ("PLAN_CVRG_MOS_NUM", "part_d_months"),
 )
 
+# A member has one summary row per year; repeated rows of a member-year are copies.
+MEMBER_YEAR_KEY = ["beneficiary_id", "calendar_year"]
+
 # Chronic-condition indicators of the member summary and their staged flag names, in order.
 CONDITION_FLAGS = (
     ("SP_ALZHDMTA", "has_alzheimers"),

@@ -16,3 +16,25 @@ def member_years(spark: SparkSession, data_dir: str,
                  years: tuple[int, ...] = MEMBER_YEARS) -> dict[int, DataFrame]:
     """The yearly member summaries, keyed by calendar year."""
     return {y: read_table(spark, data_dir, f"beneficiary_{y}") for y in years}
+
+
+# Columns whose equality makes two rows of a raw table copies of each other.
+COPY_KEYS = {
+    "beneficiary_2008": ("DESYNPUF_ID",),
+    "beneficiary_2009": ("DESYNPUF_ID",),
+    "beneficiary_2010": ("DESYNPUF_ID",),
+    "inpatient_claims": ("CLM_ID", "RECEIVED_TS", "SEGMENT"),
+    "outpatient_claims": ("CLM_ID", "SEGMENT"),
+    "carrier_claims": ("CLM_ID",),
+    "drug_events": ("PDE_ID",),
+}
+
+
+def unique_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Raw table ``name`` with exact repeats counted once.
+
+    Rows that agree on the table's copy key are copies, so deduplicating on
+    the key gives the same rows as a full-row ``distinct`` while letting
+    Catalyst read only the columns the job uses, and hashing a short key.
+    """
+    return read_table(spark, data_dir, name).dropDuplicates(list(COPY_KEYS[name]))
