@@ -1,9 +1,13 @@
 """Marts: the member dimension, the admission fact and the readmission fact.
 
-Shuffle plan. The admission fact groups by (member, claim) and the
-readmission fact windows by member. Both are co-partitioned by
-``repartition(beneficiary_id)`` once, so the aggregation and the window
-reuse a single hash exchange on the member id instead of two.
+Shuffle plan. The admission fact groups by (member, claim), with map-side
+partial aggregation. The readmission fact finds each stay's next stay per
+(member, admission day) and links days through one head row per day, so no
+task ever holds a whole member: a member with a huge share of all stays is
+spread over as many tasks as it has admission days. For data known to be
+free of such members, ``admissions(co_partition=True)`` with
+``readmissions(skew_safe=False)`` share a single hash exchange on the member
+id instead.
 """
 
 from __future__ import annotations
@@ -18,7 +22,12 @@ from carelake.functions import (
     flag_readmission,
     gap_days,
 )
-from carelake.operators.relational import group_collapse, latest_per_key, next_event
+from carelake.operators.relational import (
+    group_collapse,
+    latest_per_key,
+    next_event,
+    next_event_by_block,
+)
 from carelake.plans.staging import (
     STAGED_INPATIENT_SQL,
     STAGED_MEMBERS_SQL,
@@ -61,7 +70,7 @@ ADMISSION_COLLAPSE = (
 )
 
 
-def admissions(segments: DataFrame, co_partition: bool = True) -> DataFrame:
+def admissions(segments: DataFrame, co_partition: bool = False) -> DataFrame:
     """Collapse dated claim segments to one row per member and claim.
 
     Each column is collapsed on its own, so one row may mix segments.
@@ -82,15 +91,26 @@ def admission_order() -> list:
     ]
 
 
-def readmissions(adm: DataFrame, window_days: int = 30, keep: tuple[str, ...] = ()) -> DataFrame:
+def readmissions(adm: DataFrame, window_days: int = 30, keep: tuple[str, ...] = (),
+                 skew_safe: bool = True) -> DataFrame:
     """Each admission with the member's next admission, the gap and both flags.
 
     Only the next admission counts: an overlapping next stay makes this stay a
     transfer even if a later admission falls inside the window. ``keep`` names
     extra admission columns to carry along (for reports that need them).
+
+    With ``skew_safe`` the next admission is found per (member, admission day)
+    and linked across days through one head row per day, so a member with an
+    enormous history is spread over many tasks; without it a single ``lead``
+    window per member is used (fewer shuffles, but one task per member).
     """
-    nxt = next_event(adm, ["beneficiary_id"], admission_order(),
-                     {"readmit_admission_date": "admission_date", "readmit_claim_id": "claim_id"})
+    targets = {"readmit_admission_date": "admission_date", "readmit_claim_id": "claim_id"}
+    if skew_safe:
+        nxt = next_event_by_block(adm, ["beneficiary_id"],
+                                  [("admission_date", False), ("discharge_date", True), ("claim_id", False)],
+                                  targets)
+    else:
+        nxt = next_event(adm, ["beneficiary_id"], admission_order(), targets)
     return nxt.select(
         "beneficiary_id",
         F.col("claim_id").alias("index_claim_id"),
