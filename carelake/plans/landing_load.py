@@ -11,6 +11,7 @@ loses nor duplicates rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +71,10 @@ def _write_batch(lines: DataFrame, out_dir: str, replace_all: bool = False) -> N
     """Parse ``lines`` and commit their rows into per-file partitions of the raw
     tables and the quarantine. Rewriting the same files replaces their rows;
     with ``replace_all`` the tables are replaced as a whole."""
-    inp = inpatient_bound(lines)
-    mem = member_bound(lines)
+    # Each parse feeds two writes (accepted rows and rejects); keep it once
+    # (memory, spilling to disk) instead of parsing every line twice.
+    inp = inpatient_bound(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    mem = member_bound(lines).persist(StorageLevel.MEMORY_AND_DISK)
     dyn = {"partitionOverwriteMode": "static" if replace_all else "dynamic"}
     accepted(inp).write.mode("overwrite").options(**dyn).partitionBy("FILE_NAME").parquet(
         f"{out_dir}/inpatient_claims")
@@ -79,6 +82,8 @@ def _write_batch(lines: DataFrame, out_dir: str, replace_all: bool = False) -> N
         f"{out_dir}/beneficiary")
     (rejected(inp).unionByName(rejected(mem)).write.mode("overwrite").options(**dyn)
      .partitionBy("FILE_NAME").parquet(f"{out_dir}/quarantine"))
+    inp.unpersist()
+    mem.unpersist()
 
 
 def _file_counts(spark: SparkSession, out_dir: str, files: DataFrame) -> DataFrame:
