@@ -44,6 +44,41 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_dat
     return j.drop("_lb", "_rb", *[f"_rk_{k}" for k in keys])
 
 
+_COMBINE = {
+    "sum": lambda prefix, inner: F.coalesce(prefix, F.lit(0)) + F.coalesce(inner, F.lit(0)),
+    "max": lambda prefix, inner: F.greatest(prefix, inner),
+}
+_AGG = {"sum": F.sum, "max": F.max}
+
+
+def running_by_block(df: DataFrame, keys: Sequence[str], block: str, within: Sequence[Column],
+                     specs: Sequence[tuple[str, str, Column, bool]]) -> DataFrame:
+    """Running aggregates per key over the order (block, *within), computed so
+    that no task holds a whole key.
+
+    ``specs`` holds (output, "sum" or "max", value, inclusive). Inside each
+    (key, block) group a windowed running aggregate is taken; the totals of
+    earlier blocks come from a per-key window over one row per block, whose
+    size is bounded by the number of distinct blocks (for dates, the days of
+    history), and are joined back on (key, block). ``inclusive`` says whether
+    a row's own value counts. ``block`` must not be NULL.
+    """
+    names = [f"_v{i}" for i in range(len(specs))]
+    base = df.select("*", *[value.alias(n) for n, (_, _, value, _) in zip(names, specs)])
+    w = Window.partitionBy(*keys, block).orderBy(*within)
+    inner = base.select("*", *[
+        _AGG[agg](F.col(n)).over(w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+        .alias(f"_in{i}") for i, (n, (_, agg, _, inclusive)) in enumerate(zip(names, specs))])
+    totals = base.groupBy(*keys, block).agg(
+        *[_AGG[agg](F.col(n)).alias(f"_t{i}") for i, (n, (_, agg, _, _)) in enumerate(zip(names, specs))])
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*keys, block, *[
+        _AGG[agg](F.col(f"_t{i}")).over(earlier).alias(f"_p{i}") for i, (_, agg, _, _) in enumerate(specs)])
+    j = inner.join(prefix, [*keys, block], "left")
+    return j.select(*df.columns, *[
+        _COMBINE[agg](F.col(f"_p{i}"), F.col(f"_in{i}")).alias(out) for i, (out, agg, _, _) in enumerate(specs)])
+
+
 def running_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], start: str,
                    end: str, gap_days: int = 0, name: str = "group_no") -> DataFrame:
     """Number islands of rows within a key: taken in ``order``, a row opens a new

@@ -1,17 +1,20 @@
 """Prescription fills: cost per product, therapy episodes and adherence.
 
-Episodes and coverage are computed per (member, product) with window
-functions over fill intervals: sort once inside each key, carry the running
-greatest end date, and cut where a gap appears. No day-by-day explosion of
-supplies is needed, so an unusual days' supply cannot blow up the row count.
+Episodes and coverage are computed per (member, product) over fill
+intervals: carry the running greatest end date and cut where a gap appears.
+Running values are taken per fill day and joined with the totals of earlier
+days (``running_by_block``), so one member-product with a huge number of
+fills is never held by one task, and no day-by-day explosion of supplies is
+needed, so an unusual days' supply cannot blow up the row count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import parse_packed_date, safe_rate
+from carelake.operators.intervals import running_by_block
 from carelake.plans.staging import packed_date_sql
 from carelake.sources.raw import unique_rows
 
@@ -49,14 +52,13 @@ def therapy_episodes(fills: DataFrame, grace_days: int = 30) -> DataFrame:
     """
     ends = fills.withColumn(
         "end_date", F.date_add("srvc_date", F.greatest(F.coalesce("DAYS_SUPLY_NUM", F.lit(1)), F.lit(1)) - 1))
-    w = Window.partitionBy(*KEY).orderBy("srvc_date", "PDE_ID")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = ends.withColumn("prev_end", F.max("end_date").over(prior)).withColumn(
-        "starts", F.when(F.col("prev_end").isNull()
-                         | (F.datediff("srvc_date", "prev_end") > grace_days), 1).otherwise(0))
-    numbered = flagged.withColumn("episode_no", F.sum("starts").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    return (numbered.groupBy(*KEY, "episode_no")
+    within = [F.col("PDE_ID")]
+    with_prior = running_by_block(ends, list(KEY), "srvc_date", within,
+                                  [("prev_end", "max", F.col("end_date"), False)])
+    starts = F.when(F.col("prev_end").isNull() | (F.datediff("srvc_date", "prev_end") > grace_days), 1).otherwise(0)
+    numbered = running_by_block(with_prior.withColumn("starts", starts), list(KEY), "srvc_date", within,
+                                [("episode_no", "sum", F.col("starts"), True)])
+    return (numbered.groupBy(*KEY, F.col("episode_no").cast("int").alias("episode_no"))
             .agg(F.min("srvc_date").alias("start_date"), F.max("end_date").alias("end_date"),
                  F.count(F.lit(1)).alias("fills")))
 
@@ -73,12 +75,10 @@ def covered_intervals(fills: DataFrame) -> DataFrame:
     iv = (fills.where(F.col("DAYS_SUPLY_NUM") >= 1)
           .select(*KEY, F.col("srvc_date").alias("s"),
                   F.date_add("srvc_date", F.col("DAYS_SUPLY_NUM") - 1).alias("e")))
-    w = Window.partitionBy(*KEY).orderBy("s", "e")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    islands = (iv.withColumn("prev_end", F.max("e").over(prior))
-               .withColumn("new", F.when(F.col("prev_end").isNull()
-                                         | (F.datediff("s", "prev_end") > 1), 1).otherwise(0))
-               .withColumn("island", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    with_prior = running_by_block(iv, list(KEY), "s", [F.col("e")], [("prev_end", "max", F.col("e"), False)])
+    new = F.when(F.col("prev_end").isNull() | (F.datediff("s", "prev_end") > 1), 1).otherwise(0)
+    islands = running_by_block(with_prior.withColumn("new", new), list(KEY), "s", [F.col("e")],
+                               [("island", "sum", F.col("new"), True)])
     return islands.groupBy(*KEY, "island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
 
 

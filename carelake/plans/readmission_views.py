@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import completed_years, count_when, parse_packed_date, safe_rate
-from carelake.operators.intervals import running_groups, window_join
+from carelake.operators.intervals import running_by_block, window_join
 from carelake.operators.relational import filter_eligible
 from carelake.plans.marts import (
     DIM_BENEFICIARY_SQL,
     FCT_ADMISSION_SQL,
     FCT_READMISSION_SQL,
     admission_fact,
-    admission_order,
     member_dimension,
     readmissions,
 )
@@ -164,15 +163,26 @@ def provider_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def episodes(adm: DataFrame) -> DataFrame:
-    """Merge transfers and overlapping stays into care episodes per member."""
+    """Merge transfers and overlapping stays into care episodes per member.
+
+    Stays are taken in admission order; a stay opens a new episode when it is
+    admitted after the greatest end (discharge, or admission when NULL) of
+    all earlier stays. Both running steps are computed per admission day
+    (``running_by_block``), so a member with a huge history is never held by
+    one task.
+    """
     staged = adm.withColumn("end", F.coalesce("discharge_date", "admission_date"))
-    w = Window.partitionBy("beneficiary_id").orderBy(*admission_order())
-    numbered = running_groups(staged.withColumn("_seq", F.row_number().over(w)),
-                              ["beneficiary_id"], [F.col("_seq")], "admission_date", "end",
-                              gap_days=0, name="episode_no")
-    return (numbered.groupBy("beneficiary_id", "episode_no")
-            .agg(F.min_by("claim_id", "_seq").alias("first_claim_id"),
-                 F.min_by("admission_date", "_seq").alias("admission_date"),
+    within = [F.col("discharge_date").asc_nulls_last(), F.col("claim_id").asc()]
+    with_prior = running_by_block(staged, ["beneficiary_id"], "admission_date", within,
+                                  [("_prior_end", "max", F.col("end"), False)])
+    opens = F.when(F.col("_prior_end").isNull() | (F.col("admission_date") > F.col("_prior_end")), 1).otherwise(0)
+    numbered = running_by_block(with_prior.withColumn("_opens", opens), ["beneficiary_id"], "admission_date",
+                                within, [("episode_no", "sum", F.col("_opens"), True)])
+    first = F.struct(F.col("admission_date"), F.col("discharge_date").isNull(), F.col("discharge_date"),
+                     F.col("claim_id"))
+    return (numbered.groupBy("beneficiary_id", F.col("episode_no").cast("int").alias("episode_no"))
+            .agg(F.min_by("claim_id", first).alias("first_claim_id"),
+                 F.min("admission_date").alias("admission_date"),
                  F.max("end").alias("discharge_date"),
                  F.count(F.lit(1)).alias("stays"),
                  F.sum("total_claim_payment").cast("decimal(32,2)").alias("total_payment")))
@@ -198,13 +208,16 @@ def readmission_on_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_lengths(readm: DataFrame) -> DataFrame:
-    """Longest run of back-to-back 30-day readmissions per member."""
-    order = [F.col("index_admission_date").asc(), F.col("index_discharge_date").asc_nulls_last(),
-             F.col("index_claim_id").asc()]
-    w = Window.partitionBy("beneficiary_id").orderBy(*order)
-    breaks = F.sum(F.when(~F.col("is_30d_readmit"), 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, -1))
-    chained = readm.withColumn("chain", F.coalesce(breaks, F.lit(0)))
+    """Longest run of back-to-back 30-day readmissions per member.
+
+    A chain ends after a stay that is not followed by a readmission, so a
+    stay's chain number is the count of such stays before it (a running sum
+    per admission day, see ``running_by_block``).
+    """
+    within = [F.col("index_discharge_date").asc_nulls_last(), F.col("index_claim_id").asc()]
+    breaks = F.when(~F.col("is_30d_readmit"), 1).otherwise(0)
+    chained = running_by_block(readm, ["beneficiary_id"], "index_admission_date", within,
+                               [("chain", "sum", breaks, False)])
     per_chain = chained.groupBy("beneficiary_id", "chain").agg(F.count(F.lit(1)).alias("len"))
     return per_chain.groupBy("beneficiary_id").agg(
         F.sum("len").cast("bigint").alias("stays"), F.max("len").cast("int").alias("longest_chain"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import parse_packed_date
+from carelake.operators.intervals import running_by_block
 from carelake.plans.claims import CURRENT_SEGMENTS_SQL, inpatient_current
 from carelake.plans.staging import packed_date_sql
 from carelake.sources.raw import read_table
@@ -40,30 +41,45 @@ def source_rank():
 
 
 def sequence(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("beneficiary_id").orderBy("service_date", source_rank(), "claim_id")
-    return rows.withColumn("seq", F.row_number().over(w).cast("bigint"))
+    """Number each member's rows from 1 by service date, source order, claim id.
+
+    The number is a running count per service day plus the count of the
+    member's rows on earlier days (``running_by_block``), so no task holds a
+    member's whole history.
+    """
+    within = [source_rank(), F.col("claim_id")]
+    return running_by_block(rows, ["beneficiary_id"], "service_date", within,
+                            [("seq", "sum", F.lit(1), True)]).withColumn("seq", F.col("seq").cast("bigint"))
 
 
 def member_claim_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence(timeline_rows(spark, data_dir))
 
 
-def sessions(timeline: DataFrame, gap_days: int = 3) -> DataFrame:
-    """Care sessions: a row opens a new session when it comes more than
-    ``gap_days`` after the previous row of the member."""
-    w = Window.partitionBy("beneficiary_id").orderBy("seq")
+def sessions(rows: DataFrame, gap_days: int = 3) -> DataFrame:
+    """Care sessions: in timeline order a row opens a new session when it comes
+    more than ``gap_days`` after the previous row of the member.
+
+    Rows of one day always share a session, so sessions are built from one
+    row per member and service day: the per-member step is bounded by the
+    days of history, not by the number of claims.
+    """
+    days = rows.groupBy("beneficiary_id", "service_date").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("source").alias("srcs"))
+    w = Window.partitionBy("beneficiary_id").orderBy("service_date")
     prev = F.lag("service_date").over(w)
     opens = F.when(prev.isNull() | (F.datediff("service_date", prev) > gap_days), 1).otherwise(0)
-    numbered = timeline.withColumn("_opens", opens).withColumn(
+    numbered = days.withColumn("_opens", opens).withColumn(
         "session_no", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     return (numbered.groupBy("beneficiary_id", "session_no")
             .agg(F.min("service_date").alias("start_date"), F.max("service_date").alias("end_date"),
-                 F.count(F.lit(1)).alias("claims"),
-                 F.array_join(F.array_sort(F.collect_set("source")), ",").alias("sources")))
+                 F.sum("n").cast("bigint").alias("claims"),
+                 F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("srcs")))), ",")
+                 .alias("sources")))
 
 
 def care_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions(member_claim_timeline(spark, data_dir))
+    return sessions(timeline_rows(spark, data_dir))
 
 
 # --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---

@@ -34,3 +34,23 @@ def test_block_lookup_equals_window_on_sample(spark, sf001):
     plain = marts.readmissions(marts.admissions(
         marts.stage_inpatient_claims(spark, sf001), co_partition=True), skew_safe=False)
     assert safe.exceptAll(plain).count() == 0 and plain.exceptAll(safe).count() == 0
+
+
+def test_running_by_block_equals_plain_windows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from carelake.operators.intervals import running_by_block
+
+    # Made-up events: one hot key with many rows per day, and a few small keys.
+    rnd = random.Random(11)
+    rows = [(k, dt.date(2009, 1, 1) + dt.timedelta(days=rnd.randrange(0, 60)), i, rnd.randrange(-5, 50))
+            for i, k in enumerate(["HOT"] * 3000 + ["x"] * 5 + ["y"] * 2)]
+    df = spark.createDataFrame(rows, "k string, d date, id int, v int")
+    got = running_by_block(df, ["k"], "d", [F.col("id")],
+                           [("s_in", "sum", F.col("v"), True), ("m_ex", "max", F.col("v"), False)])
+    w = Window.partitionBy("k").orderBy("d", "id")
+    exp = df.select("*", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s_in"),
+                    F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m_ex"))
+    got = got.select(*exp.columns)
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
