@@ -13,10 +13,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import count_when, normalize_code, safe_rate, safe_ratio
+from carelake.operators.intervals import running_by_block
 from carelake.operators.relational import filter_eligible
 from carelake.plans.marts import admissions, member_dimension, readmissions
 from carelake.plans.staging import stage_beneficiaries, stage_inpatient_claims
@@ -113,10 +114,10 @@ def risk_adjusted(readm_with_provider: DataFrame, members: DataFrame, model_dir:
     predicted probabilities, and its standardized rate is
     observed / expected x the overall rate.
     """
-    w = Window.partitionBy("beneficiary_id").orderBy(
-        "index_admission_date", F.col("index_discharge_date").asc_nulls_last(), "index_claim_id")
-    stays = readm_with_provider.withColumn(
-        "prior_stays", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, -1)).cast("double"))
+    stays = running_by_block(
+        readm_with_provider, ["beneficiary_id"], "index_admission_date",
+        [F.col("index_discharge_date").asc_nulls_last(), F.col("index_claim_id")],
+        [("prior_stays", "sum", F.lit(1.0), False)])
     eligible = filter_eligible(stays)
     m = members.select("beneficiary_id",
                        F.coalesce(F.col("age_at_2010").cast("double"), F.lit(0.0)).alias("age"),

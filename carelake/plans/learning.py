@@ -14,9 +14,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators.intervals import running_by_block
 from carelake.plans.costs import member_utilization_profile, member_year_costs
 from carelake.plans.marts import admission_fact, member_dimension, readmissions
 from carelake.plans.staging import stage_beneficiaries
@@ -61,20 +62,23 @@ def stay_features(readm: DataFrame, adm: DataFrame, members: DataFrame) -> DataF
     stays = readm.join(adm.select(F.col("beneficiary_id"), F.col("claim_id").alias("index_claim_id"),
                                   "total_claim_payment", "segment_count"),
                        ["beneficiary_id", "index_claim_id"])
-    w = Window.partitionBy("beneficiary_id").orderBy(
-        F.col("index_admission_date"), F.col("index_discharge_date").asc_nulls_last(), F.col("index_claim_id"))
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_discharge = F.lag("index_discharge_date").over(w)
-    feats = stays.select(
+    # Earlier stays in admission order, summed per admission day and joined
+    # with earlier days (no task holds a whole member).
+    history = running_by_block(
+        stays, ["beneficiary_id"], "index_admission_date",
+        [F.col("index_discharge_date").asc_nulls_last(), F.col("index_claim_id")],
+        [("_prior_stays", "sum", F.lit(1), False),
+         ("_prior_readmits", "sum", F.col("is_30d_readmit").cast("int"), False),
+         ("_prior_discharge", "max", F.col("index_discharge_date"), False)])
+    feats = history.select(
         "beneficiary_id", "index_claim_id", "index_admission_date", "is_transfer_or_overlap",
         F.col("is_30d_readmit").cast("double").alias("label"),
         _num("index_length_of_stay").alias("los"),
         F.log1p(F.greatest(_num("total_claim_payment"), F.lit(0.0))).alias("log_paid"),
         _num("segment_count").alias("segments"),
-        F.count(F.lit(1)).over(earlier).cast("double").alias("prior_stays"),
-        F.coalesce(F.sum(F.col("is_30d_readmit").cast("int")).over(earlier), F.lit(0)).cast("double")
-        .alias("prior_readmits"),
-        F.coalesce(F.datediff("index_admission_date", prev_discharge), F.lit(3650)).cast("double")
+        F.col("_prior_stays").cast("double").alias("prior_stays"),
+        F.col("_prior_readmits").cast("double").alias("prior_readmits"),
+        F.coalesce(F.datediff("index_admission_date", "_prior_discharge"), F.lit(3650)).cast("double")
         .alias("days_since_prior"),
     )
     m = members.select("beneficiary_id", _num("age_at_2010").alias("age"),
