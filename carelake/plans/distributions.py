@@ -45,7 +45,7 @@ def payment_values(spark: SparkSession, data_dir: str) -> DataFrame:
     op = read_table(spark, data_dir, "outpatient_claims").select(
         F.lit("outpatient").alias("claim_type"), parse_packed_date("CLM_FROM_DT").alias("d"),
         F.col("CLM_PMT_AMT").alias("amount"))
-    car = line_long_form(read_table(spark, data_dir, "carrier_claims")).select(
+    car = line_long_form(read_table(spark, data_dir, "carrier_claims"), fields=()).select(
         F.lit("carrier").alias("claim_type"), parse_packed_date("CLM_FROM_DT").alias("d"),
         F.col("paid").alias("amount"))
     rx = read_table(spark, data_dir, "drug_events").select(
