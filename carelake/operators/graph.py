@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.session import cut_lineage
+from carelake.session import cut_lineage, release
 
 
 def _both_directions(edges: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
@@ -49,6 +49,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         hop = cut_lineage(hop)
         changed = hop.join(labels.withColumnRenamed("label", "old"), "v").where(
             F.col("label") != F.col("old")).limit(1).count()
+        release(labels)
         labels = hop
         if changed == 0:
             break
@@ -88,6 +89,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         done += rounds_per_block
         moved = (new.join(scores.withColumnRenamed("score", "old"), "v")
                  .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
+        release(scores)
         scores = new
         if moved is not None and moved < rel_tol:
             break

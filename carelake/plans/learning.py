@@ -22,7 +22,7 @@ from carelake.plans.costs import member_utilization_profile, member_year_costs
 from carelake.plans.marts import admission_fact, member_dimension, readmissions
 from carelake.plans.staging import stage_beneficiaries
 from carelake.schemas import FLAG_COLUMNS
-from carelake.session import cut_lineage, output_path, write_table
+from carelake.session import cut_lineage, output_path, release, write_table
 
 
 def _num(c: str):
@@ -192,7 +192,7 @@ def lloyd_refine(assigned: DataFrame, k: int, max_rounds: int = 100) -> DataFram
     each round is one pass over the points plus an aggregation into k groups,
     with no shuffle of the points themselves.
     """
-    current = cut_lineage(assigned)
+    current = stage = cut_lineage(assigned)
     for _ in range(max_rounds):
         cents = current.groupBy().pivot("cluster", list(range(k))).agg(
             *[F.avg(c).alias(c) for c in UTILIZATION])
@@ -216,6 +216,8 @@ def lloyd_refine(assigned: DataFrame, k: int, max_rounds: int = 100) -> DataFram
                             .alias("cluster"))
         nxt = cut_lineage(nxt)
         moved = nxt.where(F.col("cluster") != F.col("old")).limit(1).count()
+        release(stage)
+        stage = nxt
         current = nxt.drop("old")
         if moved == 0:
             break

@@ -9,6 +9,8 @@ to every node.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,7 +48,30 @@ def write_table(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = (),
     return df.sparkSession.read.format(fmt).load(path)
 
 
+_STAGES: dict[int, str] = {}
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (to the shared checkpoint folder) of an iterative result."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store an intermediate result in the shared folder and continue from the
+    stored copy.
+
+    Writing Parquet computes the plan once (an RDD checkpoint would compute
+    it twice, once to count and once to save), cuts the lineage of iterative
+    jobs, and lets a lost executor's work be read back instead of recomputed.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, "_stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    staged = spark.read.parquet(path)
+    _STAGES[id(staged)] = path
+    return staged
+
+
+def release(df: DataFrame) -> None:
+    """Delete the stored copy behind a DataFrame returned by ``cut_lineage``
+    in this run, once nothing reads from it any more."""
+    path = _STAGES.pop(id(df), None)
+    if path is not None:
+        spark = df.sparkSession
+        p = spark._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
