@@ -11,7 +11,6 @@ same table.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans.claims import CURRENT_SEGMENTS_SQL, current_segments
 from carelake.session import output_path
-from carelake.sources.raw import read_table
+from carelake.sources.raw import data_key, read_table
 
 BUCKET = "_bucket"
 
@@ -81,11 +80,6 @@ def upsert_by_receipt_year(raw: DataFrame, target: str, quarantine: str) -> Data
     return read_current(spark, target, raw.columns)
 
 
-def data_key(data_dir: str) -> str:
-    """Short stable name of a data folder, so reruns over it reuse one target."""
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def incremental_segment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_path(spark, "current_segments", data_key(data_dir))
     return upsert_by_receipt_year(read_table(spark, data_dir, "inpatient_claims"),

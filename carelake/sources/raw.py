@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schemas import MEMBER_YEARS
@@ -12,6 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def data_key(data_dir: str) -> str:
+    """Short stable name of a data folder, so reruns over it reuse one output."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def member_years(spark: SparkSession, data_dir: str,
                  years: tuple[int, ...] = MEMBER_YEARS) -> dict[int, DataFrame]:
     """The yearly member summaries, keyed by calendar year."""
