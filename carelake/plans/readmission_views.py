@@ -498,3 +498,51 @@ SELECT a.beneficiary_id, a.claim_id, a.drg_cd, a.length_of_stay_days, CAST(p.p99
        p.n AS drg_admissions
 FROM a JOIN p ON a.drg_cd = p.drg_cd WHERE a.length_of_stay_days > p.p99
 """
+
+
+# --- further breakdowns -------------------------------------------------------------
+
+
+def readmission_by_admission_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible stays, readmissions, rate and mean days to readmission per year of index admission."""
+    eligible = filter_eligible(_readm(spark, data_dir))
+    return (eligible.groupBy(F.year("index_admission_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("eligible"), count_when(F.col("is_30d_readmit")).alias("readmissions"),
+                 F.avg(F.when(F.col("is_30d_readmit"), F.col("days_to_readmit"))).alias("avg_days_readmit"))
+            .select(F.col("year").cast("int"), F.col("eligible").cast("bigint"),
+                    F.col("readmissions").cast("bigint"), safe_rate("readmissions", "eligible").alias("rate"),
+                    F.col("avg_days_readmit").cast("double"))
+            .orderBy("year"))
+
+
+def provider_readmission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per discharging hospital: all stays, transfers or overlaps, eligible stays, readmissions, rate."""
+    readm = _readm(spark, data_dir, keep=("provider_id",))
+    transfer = F.col("is_transfer_or_overlap")
+    return (readm.groupBy("provider_id")
+            .agg(F.count(F.lit(1)).alias("stays"), count_when(transfer).alias("transfers"),
+                 count_when(~transfer).alias("eligible"),
+                 count_when(F.col("is_30d_readmit")).alias("readmissions"))
+            .select("provider_id", *[F.col(c).cast("bigint").alias(c)
+                                     for c in ("stays", "transfers", "eligible", "readmissions")],
+                    safe_rate("readmissions", "eligible").alias("rate")))
+
+
+BY_ADMISSION_YEAR_SQL = f"""
+SELECT CAST(year(index_admission_date) AS INTEGER) AS year, count(*) AS eligible,
+       count(*) FILTER (WHERE is_30d_readmit) AS readmissions,
+       100.0 * count(*) FILTER (WHERE is_30d_readmit) / count(*) AS rate,
+       avg(days_to_readmit) FILTER (WHERE is_30d_readmit) AS avg_days_readmit
+FROM ({_ELIGIBLE_SQL}) e GROUP BY 1 ORDER BY 1
+"""
+
+PROVIDER_FUNNEL_SQL = f"""
+SELECT a.provider_id, count(*) AS stays, count(*) FILTER (WHERE r.is_transfer_or_overlap) AS transfers,
+       count(*) FILTER (WHERE NOT r.is_transfer_or_overlap) AS eligible,
+       count(*) FILTER (WHERE r.is_30d_readmit) AS readmissions,
+       100.0 * count(*) FILTER (WHERE r.is_30d_readmit) / NULLIF(count(*) FILTER (WHERE NOT r.is_transfer_or_overlap), 0)
+         AS rate
+FROM ({FCT_READMISSION_SQL}) r
+JOIN ({FCT_ADMISSION_SQL}) a ON a.beneficiary_id = r.beneficiary_id AND a.claim_id = r.index_claim_id
+GROUP BY a.provider_id
+"""

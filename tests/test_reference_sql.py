@@ -75,6 +75,8 @@ CASES = [
     (warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
     (warehouse.export_snapshots, warehouse.EXPORT_SNAPSHOTS_SQL),
     (csv_extracts.csv_roundtrip_load, csv_extracts.CSV_ROUNDTRIP_SQL),
+    (readmission_views.readmission_by_admission_year, readmission_views.BY_ADMISSION_YEAR_SQL),
+    (readmission_views.provider_readmission_funnel, readmission_views.PROVIDER_FUNNEL_SQL),
 ]
 
 
