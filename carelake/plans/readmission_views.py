@@ -91,12 +91,18 @@ def readmission_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_within(adm: DataFrame, readm: DataFrame, window_days: int = 30) -> DataFrame:
     """Per admission: whether any other admission of the member starts 1 to
-    ``window_days`` days after its discharge, and the smallest such gap."""
+    ``window_days`` days after its discharge, and the smallest such gap.
+
+    Admissions are first reduced to one row per member and admission day (how
+    many, and one claim id), so each stay meets at most ``window_days`` day
+    rows whatever the member's volume. A day qualifies when it holds two or
+    more admissions or one that is not the stay itself.
+    """
     left = adm.select("beneficiary_id", "claim_id", "discharge_date")
-    right = adm.select("beneficiary_id", F.col("claim_id").alias("other_claim"),
-                       F.col("admission_date").alias("other_admission"))
+    right = (adm.groupBy("beneficiary_id", F.col("admission_date").alias("other_admission"))
+             .agg(F.count(F.lit(1)).alias("n_on_day"), F.max("claim_id").alias("other_claim")))
     pairs = window_join(left, right, ["beneficiary_id"], "discharge_date", "other_admission", 1, window_days)
-    first = (pairs.where(F.col("other_claim") != F.col("claim_id"))
+    first = (pairs.where((F.col("n_on_day") > 1) | (F.col("other_claim") != F.col("claim_id")))
              .groupBy("beneficiary_id", "claim_id")
              .agg(F.min(F.datediff("other_admission", "discharge_date")).alias("first_readmit_days")))
     base = readm.select("beneficiary_id", F.col("index_claim_id").alias("claim_id"), "is_transfer_or_overlap")
@@ -229,12 +235,17 @@ def readmission_chain_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def followups(readm: DataFrame, visits: DataFrame, days: int = 7) -> DataFrame:
-    """Per eligible stay with a discharge: visits 1 to ``days`` days after discharge."""
+    """Per eligible stay with a discharge: visits 1 to ``days`` days after discharge.
+
+    Visits are pre-aggregated to one row per member and day before the range
+    join, so a stay meets at most ``days`` rows however many visits a member has.
+    """
     stays = filter_eligible(readm).where(F.col("index_discharge_date").isNotNull()).select(
         "beneficiary_id", "index_claim_id", "index_discharge_date", "is_30d_readmit")
-    pairs = window_join(stays, visits, ["beneficiary_id"], "index_discharge_date", "visit_date", 1, days)
+    daily = visits.groupBy("beneficiary_id", "visit_date").agg(F.count(F.lit(1)).alias("n_visits"))
+    pairs = window_join(stays, daily, ["beneficiary_id"], "index_discharge_date", "visit_date", 1, days)
     found = pairs.groupBy("beneficiary_id", "index_claim_id").agg(
-        F.count(F.lit(1)).alias("visits"),
+        F.sum("n_visits").alias("visits"),
         F.min(F.datediff("visit_date", "index_discharge_date")).alias("first_followup_days"))
     return stays.join(found, ["beneficiary_id", "index_claim_id"], "left").select(
         "beneficiary_id", "index_claim_id", F.col("visits").isNotNull().alias("followed_up"),

@@ -54,3 +54,26 @@ def test_running_by_block_equals_plain_windows(spark):
                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m_ex"))
     got = got.select(*exp.columns)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_any_within_matches_brute_force(spark):
+    from carelake.plans import readmission_views
+
+    # Made-up admissions, some discharged before they were admitted and many
+    # sharing an admission day, to exercise the exclusion of the stay itself.
+    rnd = random.Random(23)
+    rows = []
+    for i in range(600):
+        member = f"M{rnd.randrange(0, 12)}"
+        adm = dt.date(2009, 1, 1) + dt.timedelta(days=rnd.randrange(0, 120))
+        dis = None if rnd.random() < 0.05 else adm + dt.timedelta(days=rnd.randrange(-8, 10))
+        rows.append((member, i, adm, dis, 1, "291", "4280"))
+    adm_df = spark.createDataFrame(rows, "beneficiary_id string, claim_id bigint, admission_date date, "
+                                         "discharge_date date, length_of_stay_days int, drg_cd string, "
+                                         "primary_dx string")
+    got = {r.index_claim_id: r.first_readmit_days
+           for r in readmission_views.any_within(adm_df, marts.readmissions(adm_df)).collect()}
+    for m, c, a, d, *_ in rows:
+        gaps = [(a2 - d).days for m2, c2, a2, *_ in rows
+                if d is not None and m2 == m and c2 != c and 1 <= (a2 - d).days <= 30]
+        assert got[c] == (min(gaps) if gaps else None), c
