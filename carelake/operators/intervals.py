@@ -77,16 +77,3 @@ def running_by_block(df: DataFrame, keys: Sequence[str], block: str, within: Seq
     j = inner.join(prefix, [*keys, block], "left")
     return j.select(*df.columns, *[
         _COMBINE[agg](F.col(f"_p{i}"), F.col(f"_in{i}")).alias(out) for i, (out, agg, _, _) in enumerate(specs)])
-
-
-def running_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], start: str,
-                   end: str, gap_days: int = 0, name: str = "group_no") -> DataFrame:
-    """Number islands of rows within a key: taken in ``order``, a row opens a new
-    group when its ``start`` is more than ``gap_days`` after the greatest
-    ``end`` of the rows before it; groups are numbered from 1."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prior_end = F.max(F.col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prior_end.isNull() | (F.datediff(F.col(start), prior_end) > gap_days), 1).otherwise(0)
-    return (df.withColumn("_opens", opens)
-            .withColumn(name, F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-            .drop("_opens"))

@@ -127,13 +127,3 @@ def stack_aggregates(row: DataFrame, label_col: str,
         for label, srcs in items
     ]
     return row.select(F.inline(F.array(*structs)))
-
-
-def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Exact distinct count per key, deduplicated on (key, value) first.
-
-    Deduplicating before counting hash-partitions on the pair, so one hot key
-    with many values is spread over many tasks instead of one.
-    """
-    return (df.select(*keys, col).where(F.col(col).isNotNull()).distinct()
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias(alias)))

@@ -27,13 +27,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), "carelake", *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at the configured checkpoint folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(output_path(spark, "_checkpoints"))
-
-
 def write_table(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = (),
                 fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 
 def _format_double(c):
-    # Rounded to 6 decimals, written without exponent and without trailing zeros.
+    # Rounded to 6 decimals, written without exponent and without trailing zeros; NULL stays NULL.
     txt = F.format_string("%.6f", F.round(c, 6))
     txt = F.regexp_replace(txt, "0+$", "")
-    return F.regexp_replace(txt, r"\.$", ".0")
+    return F.when(c.isNotNull(), F.regexp_replace(txt, r"\.$", ".0"))
 
 
 def snapshot_frame(report: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ def test_clean_build_publishes_and_reruns_identically(spark, raw_claims, raw_mem
     assert set(snaps) == {"headline.csv", "chronic.csv", "monthly.csv"}
     assert snaps["headline.csv"].splitlines()[0] == \
         "TOTAL_ADMISSIONS,TRANSFERS,ELIGIBLE,READMISSIONS,READMIT_RATE_PCT,AVG_DAYS_READMIT"
+    # The empty cohort comes first (NULL rate sorts first) and its rate is written empty.
+    assert snaps["chronic.csv"].splitlines()[1] == "Stroke/TIA,0.0,"
     marts = {t: spark.read.parquet(os.path.join(out, "marts", t)).collect()
              for t in ("dim_beneficiary", "fct_admission", "fct_readmission_30d")}
     second = sorted(map(tuple, warehouse.build(raw_members, clean, out).collect()))
