@@ -148,3 +148,17 @@ def test_models_beat_the_bar_on_held_out_year(spark, data_root, job, label, bar)
         learning.high_cost_member_model(spark, d)
     auc = spark.read.parquet(output_path(spark, "models", job, "metrics")).first().area_under_roc
     assert auc is not None and auc >= bar
+
+
+def test_drift_follows_the_quantiles(spark, sf001):
+    q = {(r.claim_type, r.year): r for r in distributions.approx_payment_quantiles(spark, sf001).collect()}
+    got = {(r.claim_type, r.year): r for r in distributions.payment_distribution_drift(spark, sf001).collect()}
+    expected = {k for k in q if (k[0], k[1] - 1) in q}
+    assert set(got) == expected
+    for (t, y), r in got.items():
+        prev, cur = q[(t, y - 1)], q[(t, y)]
+        for field, old, new in (("p50_change_pct", prev.p50, cur.p50), ("p90_change_pct", prev.p90, cur.p90)):
+            want = None if old == 0 else 100.0 * (new - old) / old
+            assert (getattr(r, field) is None and want is None) or math.isclose(getattr(r, field), want)
+        flags = [abs(v) > 20 for v in (r.p50_change_pct, r.p90_change_pct) if v is not None]
+        assert r.drifted == any(flags)

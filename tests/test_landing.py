@@ -197,3 +197,58 @@ def test_csv_roundtrip_is_exact(spark, request, folder):
     assert len(rows) == 7
     for r in rows:
         assert (r.loaded_rows, r.rejected_rows, r.changed_rows) == (r.source_rows, 0, 0), r
+
+
+def _infer(values):
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return "string"
+    if all(re.fullmatch(r"[+-]?[0-9]+", v) and -2**31 <= int(v) < 2**31 for v in vals):
+        return "int"
+    if all(re.fullmatch(r"[+-]?[0-9]+", v) and -2**63 <= int(v) < 2**63 for v in vals):
+        return "bigint"
+    if all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", v) for v in vals):
+        return "double"
+    return "string"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_schema_inference_and_positional_load_match_scanner(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    lines = [tuple(r) for r in read_table(spark, data_dir, "landing_lines").collect()]
+    by_file = {}
+    for f, n, line in lines:
+        by_file.setdefault(f, {})[n] = line
+    expected = {}
+    for f, rows in by_file.items():
+        header = [value_of(t, q) for t, q in split_line(rows[1])]
+        recs = [[value_of(t, q) for t, q in split_line(rows[n])] for n in rows if n != 1]
+        recs = [r for r in recs if len(r) == len(header)]
+        for i, h in enumerate(header):
+            expected[(f, i + 1)] = ((h or "").strip(), _infer([r[i] for r in recs]))
+    got = {(r.FILE_NAME, r.position): (r.column_name, r.inferred_type)
+           for r in landing_load.landing_schema_inference(spark, data_dir).collect()}
+    assert got == expected
+
+    ok = {}
+    for f, rows in by_file.items():
+        if not f.startswith("inpatient_extract_"):
+            continue
+        for n, line in rows.items():
+            if n == 1:
+                continue
+            vals = [value_of(t, q) for t, q in split_line(line)]
+            if len(vals) == len(LANDING_INPATIENT_COLUMNS) and all(
+                    typed_ok(v, kind) for v, (_, kind) in zip(vals, LANDING_INPATIENT_COLUMNS)):
+                ok[(f, n)] = vals
+    got = {(r.FILE_NAME, r.LINE_NO): r for r in landing_load.landing_positional_load(spark, data_dir).collect()}
+    assert set(got) == set(ok)
+    for key, vals in ok.items():
+        for v, (name, kind) in zip(vals, LANDING_INPATIENT_COLUMNS):
+            g = got[key][name]
+            if v is None or kind == "string":
+                assert g == v
+            elif kind == "decimal(12,2)":
+                assert float(g) == float(v)
+            else:
+                assert g == int(v)
