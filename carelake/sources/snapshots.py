@@ -2,8 +2,9 @@
 
 Spark writes a folder of part files; a snapshot is one named file. The report
 is written with one partition into a fresh folder beside the target, the one
-part file is renamed to the target name through the Hadoop file system API,
-and the folder this run created is removed. Only bounded reports (a headline
+part file is renamed onto the target name through the Hadoop file system API
+(an atomic replace of an earlier snapshot), and the staging folder this call
+created is removed. Only bounded reports (a headline
 row, six cohorts, one row per month) go through here.
 """
 
@@ -52,13 +53,19 @@ def write_csv_snapshot(report: DataFrame, path: str) -> str:
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path)
              if s.getPath().getName().startswith("part-")]
-    if fs.exists(target):
-        fs.delete(target, False)
-    if parts:
-        fs.rename(parts[0], target)
-    else:
-        out = fs.create(target, True)
+    if not parts:
+        # An empty report still gets its header line.
+        empty = jvm.org.apache.hadoop.fs.Path(f"{staging}/part-00000.csv")
+        out = fs.create(empty, True)
         out.write(bytearray((",".join(frame.columns) + "\n").encode("utf-8")))
         out.close()
+        parts = [empty]
+    # Atomic replace of an earlier snapshot: rename with the overwrite option.
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename_opts = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    opts = spark.sparkContext._gateway.new_array(rename_opts, 1)
+    opts[0] = rename_opts.OVERWRITE
+    context.rename(parts[0], target, opts)
+    # The staging folder was created by this call; remove it.
     fs.delete(staging_path, True)
     return ",".join(frame.columns)
