@@ -82,35 +82,28 @@ def next_event_by_block(df: DataFrame, keys: Sequence[str], order: Sequence[tupl
     ``order`` lists ascending sort columns as (name, nulls_last); its first
     column is the block (for instance the event date). The next row is looked
     up inside each (key, block) group; the last row of a group takes the first
-    row of the key's next block. Only one head row per block takes part in the
-    per-key step, so the work of one key is bounded by its number of distinct
-    blocks (days of history), not by its number of rows, and a key holding a
-    large share of all rows is spread over many tasks.
+    row of the key's next block. Only the first and last row of each block
+    take part in the per-key step, so the work of one key is bounded by its
+    number of distinct blocks (days of history), not by its number of rows,
+    and a key holding a large share of all rows is spread over many tasks.
+    Both branches read the same (key, block) exchange, which Spark reuses.
     """
     block = order[0][0]
     sort = [F.col(n).asc_nulls_last() if nl else F.col(n).asc_nulls_first() for n, nl in order[1:]]
-    within = Window.partitionBy(*keys, block).orderBy(*sort) if sort else \
-        Window.partitionBy(*keys, block).orderBy(F.lit(0))
-    x = df.select("*", F.lead(F.lit(1)).over(within).isNull().alias("_last_in_block"),
-                  *[F.lead(src).over(within).alias(f"_in_{out}") for out, src in cols.items()])
-    # Struct ordering is field by field with NULL first; an is-null flag in
-    # front of a NULLs-last column moves its NULLs to the end.
-    order_fields = []
-    for i, (name, nulls_last) in enumerate(order[1:]):
-        if nulls_last:
-            order_fields.append(F.col(name).isNull().alias(f"_n{i}"))
-        order_fields.append(F.col(name).alias(f"_v{i}"))
-    sources = sorted(set(cols.values()))
-    heads = df.groupBy(*keys, block).agg(F.min_by(
-        F.struct(*[F.col(s).alias(s) for s in sources]),
-        F.struct(*order_fields) if order_fields else F.lit(0)).alias("_head"))
-    by_block = Window.partitionBy(*keys).orderBy(block)
-    nxt = heads.select(*keys, block, *[F.lead(F.col(f"_head.{src}")).over(by_block).alias(f"_nb_{out}")
-                                        for out, src in cols.items()])
-    j = x.join(nxt, [*keys, block], "left")
-    return j.select(*df.columns, *[
-        F.when(F.col("_last_in_block"), F.col(f"_nb_{out}")).otherwise(F.col(f"_in_{out}")).alias(out)
-        for out in cols])
+    within = Window.partitionBy(*keys, block).orderBy(*(sort or [F.lit(0)]))
+    x = df.select("*",
+                  F.lag(F.lit(1)).over(within).isNull().alias("_first"),
+                  F.lead(F.lit(1)).over(within).isNull().alias("_last"),
+                  *[F.lead(src).over(within).alias(f"_next_{out}") for out, src in cols.items()])
+    inner = x.where(~F.col("_last"))
+    # Only the first and last row of each block go through the per-key step;
+    # after a block's last row comes the next block's first row.
+    across = Window.partitionBy(*keys).orderBy(block, F.col("_last").cast("int"))
+    edges = x.where(F.col("_first") | F.col("_last")).select(
+        *df.columns, "_last", *[F.lead(src).over(across).alias(f"_next_{out}") for out, src in cols.items()])
+    last = edges.where(F.col("_last"))
+    out_cols = [*df.columns, *[F.col(f"_next_{out}").alias(out) for out in cols]]
+    return inner.select(*out_cols).unionByName(last.select(*out_cols))
 
 
 def stack_aggregates(row: DataFrame, label_col: str,
