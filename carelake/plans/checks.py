@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.quality import Check, evaluate_checks
@@ -21,8 +20,6 @@ from carelake.plans.staging import (
     stage_inpatient_claims,
 )
 from carelake.schemas import MEMBER_YEARS
-from carelake.session import output_path, write_table
-from carelake.sources.raw import data_key
 
 
 def declared_checks(years: tuple[int, ...] = MEMBER_YEARS) -> list[Check]:
@@ -59,25 +56,20 @@ def run_declared_checks(tables: dict[str, DataFrame], years: tuple[int, ...] = M
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twenty checks on the five relations built from ``data_dir``.
 
-    Each relation feeds several checks, so it is kept once (memory, spilling
-    to disk) for the run instead of being rebuilt from the raw tables per
-    check; the twenty result rows are stored and the relations released.
+    The relations stay lazy: checks over the same relation share its scan and
+    shuffles through exchange reuse, and the fused row-level checks of a
+    relation run in one aggregation.
     """
-    stg_b = stage_beneficiaries(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    stg_i = stage_inpatient_claims(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    adm = admissions(stg_i).persist(StorageLevel.MEMORY_AND_DISK)
-    readm = readmissions(adm).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = [stg_b, stg_i, adm, readm]
-    suite = write_table(run_declared_checks({
+    stg_b = stage_beneficiaries(spark, data_dir)
+    stg_i = stage_inpatient_claims(spark, data_dir)
+    adm = admissions(stg_i)
+    return run_declared_checks({
         "stg_beneficiaries": stg_b,
         "stg_inpatient_claims": stg_i,
         "dim_beneficiary": dim_members(stg_b),
         "fct_admission": adm,
-        "fct_readmission_30d": readm,
-    }), output_path(spark, "checks", data_key(data_dir)))
-    for df in kept:
-        df.unpersist()
-    return suite.orderBy("model", "check", "columns")
+        "fct_readmission_30d": readmissions(adm),
+    })
 
 
 # --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
