@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,11 +38,18 @@ COPY_KEYS = {
 }
 
 
-def unique_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def unique_rows(spark: SparkSession, data_dir: str, name: str,
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Raw table ``name`` with exact repeats counted once.
 
     Rows that agree on the table's copy key are copies, so deduplicating on
     the key gives the same rows as a full-row ``distinct`` while letting
-    Catalyst read only the columns the job uses, and hashing a short key.
+    Catalyst read only the columns the job uses. When the job names its
+    ``columns``, a hash ``distinct`` over those columns plus the key does the
+    same work without the sort that key-only deduplication needs.
     """
-    return read_table(spark, data_dir, name).dropDuplicates(list(COPY_KEYS[name]))
+    df = read_table(spark, data_dir, name)
+    key = list(COPY_KEYS[name])
+    if columns is not None:
+        return df.select(*key, *[c for c in columns if c not in key]).distinct()
+    return df.dropDuplicates(key)
