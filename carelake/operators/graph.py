@@ -1,10 +1,10 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Both algorithms keep the vertex state as a DataFrame and advance it with a
-join against the edges plus an aggregation per vertex. The state is
-checkpointed to the shared checkpoint folder between convergence checks,
-which cuts the growing lineage and lets a lost executor's work be recovered
-from storage instead of replaying all rounds.
+join against the edges plus an aggregation per vertex. The state is stored
+as Parquet in the shared folder between convergence checks
+(``session.cut_lineage``), which cuts the growing lineage and lets a lost
+executor's work be read back from storage instead of replaying all rounds.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
     score(v) = (1 - d) / n + d * sum over neighbours u of score(u) * w(u, v) / W(u),
     W(u) being the total edge weight of u. Rounds are planned in blocks; each
-    block is checkpointed once, and iteration stops when no score moved by more
+    block is stored once, and iteration stops when no score moved by more
     than ``rel_tol`` (relative) over a block.
     """
     arcs = _both_directions(edges, src, dst, weight)
