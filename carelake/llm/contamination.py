@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.words import word_hashes
 from carelake.session import cut_lineage
 
 WINDOW = 13
@@ -28,17 +29,6 @@ GRAM = 7
 #: Words (of 64 bits) in the bit table of benchmark grams.
 TABLE_WORDS = 1 << 14
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-def word_hashes(text: str) -> Column:
-    """Hash of each word: runs of a-z, 0-9 and non-ASCII characters, A-Z lower-cased."""
-    ascii_only = F.octet_length(text) == F.length(text)
-    lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
-    words = F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
-    return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
-
 
 def _grams(length: int) -> Column:
     """Hash of every run of ``length`` words; none if the text is shorter."""
