@@ -18,6 +18,8 @@ repeated results. Everything runs as built-in Spark functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,36 +32,41 @@ GRAM = 7
 TABLE_WORDS = 1 << 14
 
 
-def _grams(length: int) -> Column:
-    """Hash of every run of ``length`` words; none if the text is shorter."""
-    last = F.size("hashes") - length + 1
-    return F.when(last >= 1, F.transform(
-        F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("hashes", i, length))))
+def _length(window: int) -> int:
+    return GRAM if window == WINDOW else window
+
+
+def _gram(at: Column | str, length: int) -> Column:
+    """Hash of the ``length`` words from place ``at`` (from 0); null past the end."""
+    at = F.col(at) if isinstance(at, str) else at
+    words = (F.get("hashes", at + i) for i in range(length))
+    return F.when(at + length <= F.size("hashes"), F.xxhash64(*words))
 
 
-def _kept(grams: Column, at: Column, span: int) -> Column:
-    """True if the gram ``at`` (from 1) is the least of any ``span`` neighbours around it."""
+def _is_least(length: int, window: int) -> Column:
+    """True if the gram at ``at`` has the least hash of any window around it."""
+    span = window - length + 1
     if span == 1:
         return F.lit(True)
-    first, last = F.greatest(F.lit(1), at - span + 1), F.least(at, F.size(grams) - span + 1)
-    return F.when(first <= last, F.exists(
-        F.sequence(first, last),
-        lambda j: F.array_min(F.slice(grams, j, span)) == F.get(grams, at - 1))).otherwise(False)
+    low = F.greatest(F.lit(0), F.col("at") - span + 1)
+    last = F.least(F.col("at"), F.size("hashes") - window)
+    near = F.transform(F.sequence(low, last + span - 1), lambda i: _gram(i, length))
+    return F.when(low <= last, F.exists(
+        F.sequence(F.lit(1), last - low + 1),
+        lambda j: F.array_min(F.slice(near, j, span)) == _gram("at", length))).otherwise(False)
 
 
-def _in_table(table: Column, gram: str) -> Column:
-    bits = F.get(table, F.col(gram).bitwiseAND(TABLE_WORDS - 1).cast("int"))
+def _in_table(table: Column, gram: Column) -> Column:
+    bits = F.get(table, gram.bitwiseAND(TABLE_WORDS - 1).cast("int"))
     place = F.shiftrightunsigned(gram, 14).bitwiseAND(63).cast("int")
     return F.call_function("getbit", bits, place) == 1
 
 
 def _around(length: int, window: int) -> list[Column]:
-    """The words around the gram ``at`` that a window can reach: ``left`` (nearest first), ``right``."""
-    reach = window - length
-    before = F.slice("hashes", F.greatest(F.lit(1), F.col("at") - reach),
-                     F.least(F.col("at") - 1, F.lit(reach)))
-    return [F.reverse(before).alias("left"),
-            F.slice("hashes", F.col("at") + length, F.lit(reach)).alias("right")]
+    """The words around the gram at ``at`` that a window can reach: ``left`` (nearest first), ``right``."""
+    reach = F.lit(window - length)
+    before = F.slice("hashes", F.greatest(F.lit(1), F.col("at") + 1 - reach), F.least(F.col("at"), reach))
+    return [F.reverse(before).alias("left"), F.slice("hashes", F.col("at") + length + 1, reach).alias("right")]
 
 
 def _bit_table(fingerprints: DataFrame) -> Column:
@@ -91,14 +98,13 @@ def _item_fingerprints(items: DataFrame) -> dict[int, DataFrame]:
     short = words.select(count).where(count.between(1, WINDOW - 1)).distinct().collect()  # < WINDOW rows
     prints = {}
     for window in [WINDOW, *sorted(r[0] for r in short)]:
-        length = GRAM if window == WINDOW else window
+        length = _length(window)
         grams = (words.where(count >= WINDOW if window == WINDOW else count == window)
-                 .withColumn("grams", _grams(length))
-                 .select("item", "hashes", "grams", F.posexplode("grams").alias("at", "gram"))
-                 .withColumn("at", F.col("at") + 1))
+                 .select("item", "hashes", F.posexplode("hashes").alias("at", "word"))
+                 .where(F.col("at") + length <= count))
         prints[window] = cut_lineage(
-            grams.where(_kept(F.col("grams"), F.col("at"), window - length + 1))
-            .select("item", "gram", *_around(length, window)))
+            grams.where(_is_least(length, window))
+            .select("item", _gram("at", length).alias("gram"), *_around(length, window)))
     return prints
 
 
@@ -112,46 +118,35 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     prints = _item_fingerprints(items)
     words = docs.select("doc_id", F.md5("text").alias("text_key"), word_hashes("text").alias("hashes"),
                         F.monotonically_increasing_id().alias("row"))
-    lengths = {window: GRAM if window == WINDOW else window for window in prints}
-    # All grams of a document in one array, window by window, after a first empty
-    # place that keeps the document when none of its grams passes.
-    for window, length in lengths.items():
-        words = words.withColumn(f"grams_{window}", F.coalesce(
-            _grams(length), F.array().cast("array<bigint>")))
-    every = F.concat(F.array(F.lit(None).cast("bigint")), *(f"grams_{w}" for w in prints))
-    tables = {window: _bit_table(rows) for window, rows in prints.items()}
-    rows = words.select("*", F.posexplode(every).alias("place", "gram"))
-    window, at, passes, offset = F.lit(0), F.col("place"), F.col("place") == 0, F.lit(0)
-    for w in prints:
-        here = (F.col("place") > offset) & (F.col("place") <= offset + F.size(f"grams_{w}"))
-        window = F.when(here, w).otherwise(window)
-        at = F.when(here, F.col("place") - offset).otherwise(at)
-        passes = passes | (here & _in_table(tables[w], "gram"))
-        offset = offset + F.size(f"grams_{w}")
-    passed = rows.where(passes).withColumns({"window": window, "at": at})
-    kept = passed.where((F.col("window") != WINDOW) | _kept(
-        F.col(f"grams_{WINDOW}"), F.col("at"), WINDOW - GRAM + 1))
-    spine = cut_lineage(kept.select(
-        "row", "window", "at", "gram", *(F.when(F.col("window") == WINDOW, c).alias(n)
-                                         for c, n in zip(_around(GRAM, WINDOW), ("left", "right"))),
-        *(F.when(F.col("window") == 0, F.col(c)).alias(c) for c in ("doc_id", "text_key")),
-        F.when(F.col("window") == 0, F.size("hashes")).cast("long").alias("n_words")))
+    places = words.select("*", F.posexplode_outer("hashes").alias("at", "word"))
+    # The first place of each text stays in any case and carries what is known of the document.
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    passes = {w: F.coalesce(_in_table(_bit_table(rows), _gram("at", _length(w))), F.lit(False))
+              for w, rows in prints.items()}
+    # Whether a gram is the least of a window is stored, not filtered on: as a filter it would
+    # be merged with this one, which would then copy a text's words for every place.
+    spine = cut_lineage(places.where(reduce(Column.__or__, passes.values(), first)).select(
+        "row", "at", first.alias("first"), *(F.when(first, F.col(c)).alias(c) for c in ("doc_id", "text_key")),
+        F.size("hashes").cast("long").alias("n_words"), _is_least(GRAM, WINDOW).alias("least"),
+        *_around(GRAM, WINDOW), *(_gram("at", _length(w)).alias(f"gram_{w}") for w in prints)))
 
     hits = None
-    for w, length in lengths.items():
-        reach = w - length
-        pairs = (spine.where(F.col("window") == w).alias("d").join(prints[w].alias("i"), "gram")
+    for window, rows in prints.items():
+        length = _length(window)
+        reach = window - length
+        chosen = spine.where("least") if window == WINDOW else spine
+        pairs = (chosen.alias("d").join(rows.alias("i"), F.col(f"d.gram_{window}") == F.col("i.gram"))
                  .select("row", "item", "at", _agreeing("d.left", "i.left", reach).alias("before"),
                          _agreeing("d.right", "i.right", reach).alias("after")))
-        whole = pairs.where(F.col("before") + F.col("after") + length >= w).select(
-            "row", "item", (F.col("at") - F.col("before")).alias("first"),
-            (F.col("at") + F.col("after") + length - 1).alias("last"))
+        whole = pairs.where(F.col("before") + F.col("after") + length >= window).select(
+            "row", "item", (F.col("at") - F.col("before")).alias("start"),
+            (F.col("at") + F.col("after") + length - 1).alias("end"))
         hits = whole if hits is None else hits.unionByName(whole)
-    places = F.flatten(F.transform(F.collect_set(F.struct("first", "last")),
-                                   lambda s: F.sequence(s["first"], s["last"])))
+    places = F.flatten(F.transform(F.collect_set(F.struct("start", "end")),
+                                   lambda s: F.sequence(s["start"], s["end"])))
     by_row = hits.groupBy("row").agg(F.size(F.array_distinct(places)).cast("long").alias("n_hit"),
                                      F.sort_array(F.collect_set("item")).alias("items"))
-    return spine.where(F.col("window") == 0).join(by_row, "row", "left").select(
+    return spine.where("first").join(by_row, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), "text_key")
 
