@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Most texts on one side of a block that is compared in full.
 BLOCK = 1024
+#: Words that a Python worker looks at together.
+SLICE = 500_000
 
 
 def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -46,13 +48,24 @@ def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return darts.regions(*darts.shingles(words, starts - starts[0], SHINGLE))
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE`` words, so that memory stays bounded."""
+    for batch in batches:
+        offsets = batch.column("hashes").offsets.to_numpy()
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE)) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _listed(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
 
 
 def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_slices(batches):
         n = batch.num_rows
         ids, rows = _runs(batch)
         marks = darts.bands(darts.signatures(ids, rows, n, BANDS * ROWS), ROWS)
@@ -63,7 +76,7 @@ def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_slices(batches):
         ids, rows = _runs(batch)
         runs = _listed((ids & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32),
                        np.bincount(rows, minlength=batch.num_rows), pa.int32())
