@@ -28,6 +28,7 @@ KINDS = ("email", "ip", "card", "phone")
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_DOTTED_DIGITS = re.compile(r"[0-9]\.[0-9]")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -49,6 +50,8 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _ips(text: str) -> Iterator[Span]:
+    if not _DOTTED_DIGITS.search(text):
+        return
     for m in _IP.finditer(text):
         parts = (p.lstrip("0") for p in m[0].split("."))
         if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
@@ -99,13 +102,23 @@ def _lookalikes() -> dict[int, str]:
 
 
 _LOOKALIKES = _lookalikes()
-_ANY_LOOKALIKE = re.compile("[" + "".join(map(re.escape, map(chr, sorted(_LOOKALIKES)))) + "]")
+_LOOKALIKE_CHARS = frozenset(map(chr, _LOOKALIKES))
+
+
+def _has_lookalikes(text: str) -> bool:
+    try:
+        text.encode("latin-1")  # quick, and no character of Latin-1 is a lookalike
+        return False
+    except UnicodeEncodeError:
+        return not _LOOKALIKE_CHARS.isdisjoint(text)
+
 
 _DIGIT_WORDS = {w: str(i) for i, w in enumerate(
     ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"))}
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
-_SIGNS = re.compile(
-    r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]|\sdot\s|" + _WORD + r"[\s,-]{1,3}" + _WORD)
+_BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]")
+_LATER_DIGIT = re.compile(rf"[\s,-]{_WORD}\b")
+_TWO_DIGITS = re.compile(rf"{_WORD}[\s,-]{{1,3}}{_WORD}")
 _SPELLED = re.compile(
     rf"\b(?:plus[\s-]{{1,3}})?{_WORD}(?:(?:[\s,-]{{1,3}}|\sdot\s)(?:{_WORD}|[0-9]+))+\b", re.I)
 _SPELLED_PART = re.compile(rf"plus|{_WORD}|dot|[0-9]", re.I)
@@ -115,6 +128,13 @@ _AT_OR_DOT = re.compile(
     r"|\s(?P<word_at>at)\s(?=[A-Za-z0-9-]+(?:\sdot\s[A-Za-z0-9-]+)+)"
     r"|\sdot\s)(?=[A-Za-z0-9])", re.I)
 
+
+def _has_signs(lower: str) -> bool:
+    """Whether a lower-case text may hold an identifier in disguise; the cheap tests come first."""
+    return bool("dot" in lower and re.search(r"\sdot\s", lower) or _BRACKETED.search(lower)
+                or _LATER_DIGIT.search(lower) and _TWO_DIGITS.search(lower))
+
+
 # What a transducer writes for a match: characters with their place in the match.
 Written = list[tuple[str, int, int]]
 
@@ -157,10 +177,8 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
 
 def find_disguised(text: str) -> list[tuple[str, int, int]]:
     """Identifiers of the normalised text, at their places in ``text``."""
-    folded = text
-    if not text.isascii() and _ANY_LOOKALIKE.search(text):
-        folded = text.translate(_LOOKALIKES)
-    signs = _SIGNS.search(folded.lower())
+    folded = text.translate(_LOOKALIKES) if _has_lookalikes(text) else text
+    signs = _has_signs(folded.lower())
     if folded is text and not signs:
         return []
     aligned = _Aligned(folded)
@@ -171,11 +189,14 @@ def find_disguised(text: str) -> list[tuple[str, int, int]]:
             for kind, a, b in find_plain(aligned.text)]
 
 
-def find_all(text: str) -> list[tuple[str, int, int]]:
-    """Open and disguised identifiers together, each span once."""
+def find_all(text: str | None) -> list[tuple[str, int, int, bool]]:
+    """Open and disguised identifiers together, each span once: (kind, start, end, open)."""
+    if not text:
+        return []
     plain = find_plain(text)
     extra = set(find_disguised(text)) - set(plain)
-    return sorted([*plain, *extra], key=lambda s: (KINDS.index(s[0]), *s[1:])) if extra else plain
+    found = [(*s, True) for s in plain] + [(*s, False) for s in extra]
+    return sorted(found, key=lambda s: (KINDS.index(s[0]), *s[1:3])) if extra else found
 
 
 _SPANS = T.ArrayType(T.StructType([
@@ -186,13 +207,8 @@ _SPANS = T.ArrayType(T.StructType([
 @F.pandas_udf(_SPANS)
 def personal_spans(texts: pd.Series) -> pd.Series:
     """Spans of personal data in each text; ``plain`` marks those written openly."""
-    def spans(text: str | None) -> list[dict]:
-        if not text:
-            return []
-        plain = set(find_plain(text))
-        return [{"kind": k, "start": a, "end": b, "plain": (k, a, b) in plain}
-                for k, a, b in find_all(text)]
-    return texts.map(spans)
+    names = ("kind", "start", "end", "plain")
+    return texts.map(lambda text: [dict(zip(names, span)) for span in find_all(text)])
 
 
 @F.pandas_udf(T.StringType())
@@ -202,10 +218,10 @@ def redacted(texts: pd.Series) -> pd.Series:
     Overlapping spans are replaced together, under the kind of the earliest.
     """
     def redact(text: str | None) -> str | None:
-        if not text or not (spans := find_all(text)):
+        if not (spans := find_all(text)):
             return text
         parts, last = [], 0
-        for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        for kind, start, end, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
             if start >= last:
                 parts += [text[last:start], f"[{kind.upper()}]"]
             last = max(last, end)
