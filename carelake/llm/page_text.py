@@ -19,12 +19,13 @@ nodes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.page_trees import Node, all_slots, blocks, match, parse
+from carelake.llm.page_trees import Node, all_slots, blocks, match, parse, slots
 from carelake.session import cut_lineage
 
 #: Different pages that must agree on a node before it counts as template.
@@ -36,8 +37,15 @@ def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
 
 
-def _text(slot: list[Node]) -> str:
-    return "\n".join(blocks(slot))
+def _may_be_template(slot: list[Node]) -> bool:
+    """Whether the slot has no parts of its own to look at, and isn't text of an article."""
+    kept = slot[0].inside_article and slot[0].tag in TEXT_TAGS | {"article", "main"}
+    return not kept and not slot[0].surrounds and (len(slot) > 1 or not slots(slot[0]))
+
+
+def _digest(slot: list[Node]) -> int:
+    text = "\n".join(blocks(slot)).encode("utf-8", "replace")
+    return int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True) if text else 0
 
 
 def _aligned(pattern: Node, page: Node) -> Iterator[tuple[int, list[Node]]]:
@@ -61,12 +69,12 @@ class _Patterns:
         return self.parsed[html]
 
 
-def _slot_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slot_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     patterns = _Patterns()
     for rows in batches:
-        found = [(host, number, _text(slot)) for host, html, pattern in zip(rows["host"], rows["html"], rows["pattern"])
-                 for number, slot in _aligned(patterns(pattern), parse(html))]
-        yield pd.DataFrame(found, columns=["host", "slot", "text"])
+        found = [(host, number, _digest(slot)) for host, html, pattern in zip(rows["host"], rows["html"], rows["pattern"])
+                 for number, slot in _aligned(patterns(pattern), parse(html)) if _may_be_template(slot)]
+        yield pd.DataFrame(found, columns=["host", "slot", "digest"])
 
 
 def _articles(page: Node) -> list[Node]:
@@ -93,7 +101,7 @@ def main_text(html: str | None, pattern: Node | None = None, template: frozenset
         for number, slot in _aligned(pattern, page):
             if number in template:
                 for node in slot:
-                    node.hidden = not (node.inside_article and node.tag in TEXT_TAGS | {"article", "main"})
+                    node.hidden = True
     return "\n".join(blocks(_articles(page) or [page]))
 
 
@@ -113,9 +121,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     rows = pages.select(host_of("url").alias("host"), "html").where("html != '' and host != ''")
     patterns = cut_lineage(rows.groupBy("host").agg(F.min_by("html", F.struct(
         F.length("html"), F.xxhash64("html"))).alias("pattern")))
-    texts = (rows.join(patterns, "host").mapInPandas(_slot_texts, "host string, slot int, text string"))
-    template = (texts.where("text != ''").groupBy("host", "slot")
-                .agg(F.count("*").alias("n"), F.min("text").alias("low"), F.max("text").alias("high")))
+    texts = (rows.join(patterns, "host").mapInPandas(_slot_digests, "host string, slot int, digest long"))
+    template = (texts.where("digest != 0").groupBy("host", "slot")
+                .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")))
     several = rows.groupBy("host").agg(F.approx_count_distinct(F.xxhash64("html")).alias("different"))
     fixed = (template.where((F.col("n") >= AGREEING) & (F.col("low") == F.col("high"))).join(several, "host")
              .where(F.col("different") >= AGREEING).groupBy("host").agg(F.collect_set("slot").alias("template")))
