@@ -35,6 +35,8 @@ from carelake.session import cut_lineage
 
 LENGTH = 100
 GRAM = 32
+#: Stands for a missing doc_id, after all others.
+NO_ID = 2**63 - 1
 
 
 def _doubled(values: np.ndarray, width: int, join) -> np.ndarray:
@@ -146,11 +148,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row (``doc_id, text``)."""
-    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
+    # Both joins with the texts read the same columns, so their shuffle is done once.
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
                         F.hash("text").alias("salt"), "text")
-    spans = repeated_spans(keyed.select("doc", "salt", "text")).groupBy("doc", "salt").agg(
+    spans = repeated_spans(keyed).groupBy("doc", "salt").agg(
         F.collect_set(F.struct("start", "size")).alias("spans"))
-    return (keyed.join(spans, ["doc", "salt"], "left").select("doc_id", "text", "spans")
+    return (keyed.join(spans, ["doc", "salt"], "left")
+            .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "spans")
             .mapInPandas(_results, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                                    "kept_sha256 string, kept binary"))
 
