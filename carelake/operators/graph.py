@@ -24,8 +24,7 @@ def _both_directions(edges: DataFrame, src: str, dst: str, weight: str | None =
     return edges.select(*cols).unionByName(edges.select(*rev))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
@@ -36,7 +35,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = (arcs.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
               .withColumnRenamed("src", "v"))
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         via_edges = (arcs.join(labels.withColumnRenamed("v", "dst"), "dst")
                      .groupBy("src").agg(F.min("label").alias("nl"))
                      .withColumnRenamed("src", "v"))
@@ -58,7 +57,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, rel_tol: float = 1e-10, max_rounds: int = 400,
+             damping: float = 0.85, rel_tol: float = 1e-10,
              rounds_per_block: int = 10) -> DataFrame:
     """Weighted PageRank of an undirected graph; scores sum to 1.
 
@@ -77,8 +76,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return vertices.select("v", F.lit(0.0).alias("score"))
     scores = cut_lineage(vertices.select("v", F.lit(1.0 / n).alias("score")))
     base = (1.0 - damping) / n
-    done = 0
-    while done < max_rounds:
+    while True:
         new = scores
         for _ in range(rounds_per_block):
             contrib = (arcs.join(new.withColumnRenamed("v", "src"), "src")
@@ -86,7 +84,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             new = vertices.join(contrib.withColumnRenamed("dst", "v"), "v", "left").select(
                 "v", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("score"))
         new = cut_lineage(new)
-        done += rounds_per_block
         moved = (new.join(scores.withColumnRenamed("score", "old"), "v")
                  .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
         release(scores)

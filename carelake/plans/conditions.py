@@ -79,10 +79,7 @@ def condition_flags_from_claims(tables: list[tuple[DataFrame, int]]) -> DataFram
 
     flagged = rows.select("beneficiary_id", "year",
                           *[has(p).alias(name) for name, p in CONDITION_PREFIXES])
-    any_flag = F.lit(False)
-    for name, _ in CONDITION_PREFIXES:
-        any_flag = any_flag | F.col(name)
-    return (flagged.where(any_flag).groupBy("beneficiary_id", "year")
+    return (flagged.groupBy("beneficiary_id", "year")
             .agg(*[F.bool_or(name).alias(name) for name, _ in CONDITION_PREFIXES])
             .select("beneficiary_id", F.col("year").cast("int"),
                     *[name for name, _ in CONDITION_PREFIXES]))
@@ -207,7 +204,7 @@ f AS (SELECT DESYNPUF_ID AS beneficiary_id, CAST(year AS INTEGER) AS year,
              {", ".join(f"coalesce(bool_or(substr(code, 1, 3) IN ({', '.join(repr(p) for p in prefixes)})), false) AS {name}"
                         for name, prefixes in CONDITION_PREFIXES)}
       FROM c GROUP BY 1, 2)
-SELECT * FROM f WHERE {" OR ".join(name for name, _ in CONDITION_PREFIXES)}
+SELECT * FROM f
 """
 
 _MEMBER_CONDITIONS_SQL = f"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carelake.schemas import LANDING_INPATIENT_COLUMNS, LANDING_MEMBER_COLUMNS
 from carelake.session import output_path
 from carelake.sources.landing import accepted, bind_records, infer_types, rejected
-from carelake.sources.raw import read_table
+from carelake.sources.raw import data_key, read_table
 
 INPATIENT_FILES = r"^inpatient_extract_"
 MEMBER_FILES = r"^beneficiary_summary_([0-9]{4})_"
@@ -89,11 +89,9 @@ def _write_batch(lines: DataFrame, out_dir: str, replace_all: bool = False) -> N
 def _file_counts(spark: SparkSession, out_dir: str, files: DataFrame) -> DataFrame:
     """Per file: record lines, loaded and rejected rows, read back from the written tables."""
     def per_file(path: str, alias: str) -> DataFrame:
-        try:
-            df = spark.read.parquet(path)
-        except Exception:
+        if not _has_rows(spark, path):
             return spark.createDataFrame([], f"FILE_NAME string, {alias} bigint")
-        return df.groupBy("FILE_NAME").agg(F.count(F.lit(1)).alias(alias))
+        return spark.read.parquet(path).groupBy("FILE_NAME").agg(F.count(F.lit(1)).alias(alias))
 
     loaded = per_file(f"{out_dir}/inpatient_claims", "loaded").unionByName(
         per_file(f"{out_dir}/beneficiary", "loaded"))
@@ -140,9 +138,9 @@ def load_with_ledger(lines: DataFrame, out_dir: str, files_per_batch: int = 16,
     spark = lines.sparkSession
     ledger_path = f"{out_dir}/ledger"
     files = _landing_files(lines)
-    try:
+    if _exists(spark, ledger_path):
         done = spark.read.parquet(ledger_path).select("FILE_NAME")
-    except Exception:
+    else:
         done = spark.createDataFrame([], "FILE_NAME string")
     # File names are metadata (one row per landing file), small enough to list.
     pending = sorted(r.FILE_NAME for r in files.join(done, "FILE_NAME", "left_anti")
@@ -167,5 +165,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a table partitioned by file holds any partition yet."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/*=*")
+    return len(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p) or []) > 0
+
+
 def landing_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_with_ledger(read_table(spark, data_dir, "landing_lines"), output_path(spark, "landing_ledger"))
+    return load_with_ledger(read_table(spark, data_dir, "landing_lines"), output_path(spark, "landing_ledger", data_key(data_dir)))

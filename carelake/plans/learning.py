@@ -183,7 +183,7 @@ def utilization_features(profile: DataFrame, costs: DataFrame) -> DataFrame:
     return z
 
 
-def lloyd_refine(assigned: DataFrame, k: int, max_rounds: int = 100) -> DataFrame:
+def lloyd_refine(assigned: DataFrame, k: int) -> DataFrame:
     """Move each point to its nearest centroid (the mean of its cluster) until no
     point moves, so every member ends at least as close to its own centroid
     as to any other.
@@ -193,7 +193,7 @@ def lloyd_refine(assigned: DataFrame, k: int, max_rounds: int = 100) -> DataFram
     with no shuffle of the points themselves.
     """
     current = stage = cut_lineage(assigned)
-    for _ in range(max_rounds):
+    while True:
         cents = current.groupBy().pivot("cluster", list(range(k))).agg(
             *[F.avg(c).alias(c) for c in UTILIZATION])
         cents = cents.select(*[F.col(f"{j}_{c}").alias(f"c{j}_{c}") for j in range(k) for c in UTILIZATION])

@@ -20,7 +20,7 @@ from carelake.plans.marts import (
     readmission_fact,
     readmissions,
 )
-from carelake.plans.reports import COHORTS, MONTHLY_RATES_SQL, cohorts, headline, monthly
+from carelake.plans.reports import COHORTS, cohorts, headline, monthly
 from carelake.plans.staging import publish_view, stage_inpatient, stage_members
 from carelake.schemas import MEMBER_YEARS
 from carelake.session import output_path, write_table
@@ -88,11 +88,3 @@ def export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reference SQL (DuckDB) over the raw tables, used to test the jobs above ---
 
 BUILD_WAREHOUSE_SQL = DATA_TEST_SUITE_SQL
-
-EXPORT_SNAPSHOTS_SQL = f"""
-SELECT 'headline' AS name, CAST(1 AS BIGINT) AS row_count,
-       'TOTAL_ADMISSIONS,TRANSFERS,ELIGIBLE,READMISSIONS,READMIT_RATE_PCT,AVG_DAYS_READMIT' AS header
-UNION ALL SELECT 'chronic', {len(COHORTS)}, 'COHORT,ADMISSIONS,RATE'
-UNION ALL SELECT 'monthly', (SELECT count(*) FROM ({MONTHLY_RATES_SQL}) m),
-                 'MONTH,ADMISSIONS,READMISSIONS,READMIT_RATE_PCT'
-"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.schemas import MEMBER_YEARS
 
@@ -50,6 +52,10 @@ def unique_rows(spark: SparkSession, data_dir: str, name: str,
     """
     df = read_table(spark, data_dir, name)
     key = list(COPY_KEYS[name])
+    keyed = reduce(Column.__and__, (F.col(c).isNotNull() for c in key))
+    # Rows without a full key are copies only if they agree in every column.
+    unkeyed = df.where(~keyed).distinct()
     if columns is not None:
-        return df.select(*key, *[c for c in columns if c not in key]).distinct()
-    return df.dropDuplicates(key)
+        wanted = [*key, *[c for c in columns if c not in key]]
+        return df.where(keyed).select(*wanted).distinct().unionByName(unkeyed.select(*wanted))
+    return df.where(keyed).dropDuplicates(key).unionByName(unkeyed)

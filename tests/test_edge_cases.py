@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from carelake.plans.conditions import condition_flags_from_claims
+from carelake.sources.landing import accepted, bind_records, rejected
 from carelake.plans import checks, marts, reports, staging
 from tests.edge_rows import EXPECTED_READMISSIONS
 
@@ -82,3 +84,20 @@ def test_check_suite_on_edge_cases(raw_claims, raw_members):
     assert suite.count() == 20
     assert [(r.model, r.check, r.columns, r.failures) for r in failed] == [
         ("stg_inpatient_claims", "not_null", "admission_date", 2)]
+
+
+def test_chronic_flags_keep_years_without_a_condition(spark):
+    # Made-up claims: one year with a heart-failure code, one with another code, one with none.
+    rows = [("A", 20080105, "428.0"), ("A", 20090105, "V22"), ("B", 20080105, None), (None, 20080105, "4280")]
+    claims = spark.createDataFrame(rows, "DESYNPUF_ID string, CLM_FROM_DT int, ICD9_DGNS_CD_1 string")
+    found = {(r.beneficiary_id, r.year): (r.chf, r.diabetes)
+             for r in condition_flags_from_claims([(claims, 1)]).collect()}
+    assert found == {("A", 2008): (True, False), ("A", 2009): (False, False), ("B", 2008): (False, False)}
+
+
+def test_records_of_a_file_without_header_are_rejected(spark):
+    lines = spark.createDataFrame([("f", 1, "A"), ("f", 2, "x"), ("g", 2, "y")],
+                                  "FILE_NAME string, LINE_NO long, LINE string")
+    bound = bind_records(lines, [("A", "string")])
+    assert [(r.FILE_NAME, r.A) for r in accepted(bound).collect()] == [("f", "x")]
+    assert [(r.FILE_NAME, r.reason) for r in rejected(bound).collect()] == [("g", "no_header")]
