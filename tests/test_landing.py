@@ -252,3 +252,13 @@ def test_schema_inference_and_positional_load_match_scanner(spark, request, fold
                 assert float(g) == float(v)
             else:
                 assert g == int(v)
+
+
+def test_extracts_keep_line_breaks_and_quotes(spark, tmp_path):
+    # Deliberately awkward values, made up for the test.
+    values = ["a\nb", 'say "hi"\n, then\n"go"', "NA", None, "x,y", " padded ", "null", "r\r\nn", 'one"quote', "plain"]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v string")
+    csv_extracts.write_extract(table, f"{tmp_path}/t")
+    loaded, rejected = csv_extracts.load_extract(spark, f"{tmp_path}/t", table.schema)
+    assert sorted((tuple(r) for r in loaded.collect()), key=lambda r: r[0]) == list(enumerate(values))
+    assert rejected.count() == 0
