@@ -150,6 +150,31 @@ def test_page_text_without_template_and_surroundings(spark):
     assert (found[9], found[10], found[11]) == ("", "alone", "")
 
 
+def test_repeated_strings_at_copied_edges_and_in_periods(spark):
+    # Made-up texts: passages copied at random cuts, with single changed letters, and periodic runs.
+    draw = np.random.default_rng(5)
+    base = "".join(draw.choice(list("abcdefgh "), 3000))
+    rows = []
+    for i in range(60):
+        start = int(draw.integers(0, 2500))
+        copy = list(base[start:start + int(draw.integers(90, 500))])
+        copy[int(draw.integers(0, len(copy)))] = "#"
+        fill = str(draw.choice(["", "-" * 150, "ab" * 90, "xyz-" * 40 + "q" + "xyz-" * 40]))
+        own = "".join(draw.choice(list("ijklmnop"), int(draw.integers(0, 150))))
+        rows.append((i, own + "".join(copy) + fill + base[start:start + 120]))
+    seen, expected = set(), []
+    for i, text in rows:
+        gone = np.zeros(len(text), bool)
+        for j in range(len(text) - 99):
+            if text[j:j + 100] in seen:
+                gone[j:j + 100] = True
+            seen.add(text[j:j + 100])
+        expected.append((i, "".join(np.array(list(text))[~gone]).encode()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, bytes(r.kept)) for r in repeated_text.remove_repeated(docs).collect())
+    assert got == expected
+
+
 def test_repeated_strings_keep_their_first_place(spark):
     import random
     rng = random.Random(1)
