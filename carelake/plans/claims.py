@@ -22,19 +22,23 @@ def current_segments(raw_inpatient: DataFrame) -> DataFrame:
     ``max_by`` is a regular aggregate, so each task first keeps only its own
     newest version per key (map-side partial aggregation) and a claim with many
     copies cannot overload the reducer that owns it. Rows with a NULL claim id
-    are not merged.
+    are not merged; a row without a receipt time is older than any other.
     """
     cols = raw_inpatient.columns
     payload = [c for c in cols if c not in ("CLM_ID", "SEGMENT")]
     newest = (raw_inpatient.where(F.col("CLM_ID").isNotNull())
               .groupBy("CLM_ID", "SEGMENT")
-              .agg(F.max_by(F.struct(*payload), F.col("RECEIVED_TS")).alias("_row")))
+              .agg(F.max_by(F.struct(*payload), F.struct(F.col("RECEIVED_TS").isNotNull(), "RECEIVED_TS")).alias("_row")))
     return newest.select(*[F.col(c) if c in ("CLM_ID", "SEGMENT") else F.col(f"_row.{c}").alias(c)
                            for c in cols])
 
 
-def inpatient_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_segments(read_table(spark, data_dir, "inpatient_claims"))
+def inpatient_current(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """Current inpatient rows. Naming the ``columns`` a job uses keeps the others out of
+    the scan and the shuffle, as Catalyst can't prune the versions' fields."""
+    if columns != ("*",):
+        columns = ("CLM_ID", "SEGMENT", "RECEIVED_TS", *columns)
+    return current_segments(read_table(spark, data_dir, "inpatient_claims").select(*columns))
 
 
 def carrier_paid(df: DataFrame):
@@ -48,20 +52,21 @@ def service_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Per claim table: (beneficiary_id, claim_id, service_date, paid), with
     inpatient reduced to current rows and exact repeats of the others once.
     Rows with an invalid or NULL service date or member id are left out."""
-    ip = inpatient_current(spark, data_dir).select(
+    ip = inpatient_current(spark, data_dir, ("DESYNPUF_ID", "CLM_FROM_DT", "CLM_PMT_AMT")).select(
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
         parse_packed_date("CLM_FROM_DT").alias("service_date"),
         F.col("CLM_PMT_AMT").alias("paid"), F.col("SEGMENT").alias("segment"))
-    op = unique_rows(spark, data_dir, "outpatient_claims").select(
+    op = unique_rows(spark, data_dir, "outpatient_claims", ("DESYNPUF_ID", "CLM_FROM_DT", "CLM_PMT_AMT")).select(
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
         parse_packed_date("CLM_FROM_DT").alias("service_date"),
         F.col("CLM_PMT_AMT").alias("paid"), F.col("SEGMENT").alias("segment"))
-    car_raw = unique_rows(spark, data_dir, "carrier_claims")
+    car_raw = unique_rows(spark, data_dir, "carrier_claims",
+                          ("DESYNPUF_ID", "CLM_FROM_DT", *[f"LINE_NCH_PMT_AMT_{k}" for k in (1, 2, 3)]))
     car = car_raw.select(
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
         parse_packed_date("CLM_FROM_DT").alias("service_date"),
         carrier_paid(car_raw).alias("paid"), F.lit(None).cast("int").alias("segment"))
-    rx = unique_rows(spark, data_dir, "drug_events").select(
+    rx = unique_rows(spark, data_dir, "drug_events", ("DESYNPUF_ID", "SRVC_DT", "TOT_RX_CST_AMT")).select(
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("PDE_ID").alias("claim_id"),
         parse_packed_date("SRVC_DT").alias("service_date"),
         F.col("TOT_RX_CST_AMT").alias("paid"), F.lit(None).cast("int").alias("segment"))

@@ -1,18 +1,15 @@
 """Current inpatient segments: batch upserts and version history.
 
-The current-segments table is partitioned by a hash bucket of the claim id.
-A batch merge touches only the buckets its rows fall into: it reads those
-buckets, keeps the newest receipt per (claim, segment) with a partial
-``max_by`` aggregate, stages the result, and replaces exactly those buckets
-with dynamic partition overwrite. Newest-receipt-wins is commutative and
-idempotent, so replaying a batch or applying batches out of order leaves the
-same table.
+The segment table is a log of batches, one folder ``batch_id=<id>`` each. An
+upsert writes the newest versions within its own batch and nothing else, so
+its cost follows the batch, not the table. Readers take the newest receipt per
+(claim, segment) over all batches. As the newest receipt wins in any order and
+a replayed batch replaces only its own folder, a stop at any point, a replay or
+a late batch leaves the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,51 +17,21 @@ from carelake.plans.claims import CURRENT_SEGMENTS_SQL, current_segments
 from carelake.session import output_path
 from carelake.sources.raw import data_key, read_table
 
-BUCKET = "_bucket"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    # Removes a staging folder created by this run, never a caller's path.
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
 
-def merge_batch(batch: DataFrame, target: str, quarantine: str, batch_id: str,
-                buckets: int = 64) -> None:
-    """Upsert ``batch`` into the current-segments table at ``target``.
+def merge_batch(batch: DataFrame, target: str, quarantine: str, batch_id: str) -> None:
+    """Upsert ``batch`` into the segment table at ``target``.
 
     Rows with a NULL claim id are not merged; they are written to
-    ``quarantine`` under ``batch_id`` (a replay rewrites the same rows).
+    ``quarantine``. A replay under the same ``batch_id`` rewrites the same rows.
     """
-    spark = batch.sparkSession
-    dyn = {"partitionOverwriteMode": "dynamic"}
-    (batch.where(F.col("CLM_ID").isNull()).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").options(**dyn).partitionBy("batch_id").parquet(quarantine))
-    keyed = batch.where(F.col("CLM_ID").isNotNull()).withColumn(
-        BUCKET, F.pmod(F.xxhash64("CLM_ID"), F.lit(buckets)).cast("int"))
-    cols = batch.columns
-    if _exists(spark, target):
-        touched = keyed.select(BUCKET).distinct()
-        current = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-        rows = current.unionByName(keyed.select(*cols, BUCKET))
-    else:
-        rows = keyed.select(*cols, BUCKET)
-    merged = current_segments(rows.drop(BUCKET)).withColumn(
-        BUCKET, F.pmod(F.xxhash64("CLM_ID"), F.lit(buckets)).cast("int"))
-    staging = f"{target}.staging-{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").options(**dyn)
-     .partitionBy(BUCKET).parquet(target))
-    _remove_own(spark, staging)
+    (batch.where(F.col("CLM_ID").isNull())
+     .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+    current_segments(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 
 def read_current(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+    """The newest version of every (claim, segment) in the table at ``target``."""
+    return current_segments(spark.read.parquet(target).select(*columns))
 
 
 def upsert_by_receipt_year(raw: DataFrame, target: str, quarantine: str) -> DataFrame:

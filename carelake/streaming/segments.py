@@ -6,9 +6,9 @@ Every job keeps its progress in a checkpoint folder below the shared output
 folder, so a stopped job resumes after the last committed micro-batch; each
 sink is idempotent per batch, so a replayed batch has no further effect.
 
-- segment ingest: ``foreachBatch`` upsert into the bucketed current-segments table;
+- segment ingest: ``foreachBatch`` upsert into the segment table;
 - readmission refresh: upsert, then recompute admissions and readmissions for
-  the members a batch touched and replace only their rows;
+  the members a batch touched and append them as those members' newest rows;
 - admissions by month: a running aggregation with state kept for every
   month, so late rows update their month whenever they arrive;
 - late-claim alerts: a stateless filter appended to a file sink, which is
@@ -17,21 +17,18 @@ sink is idempotent per batch, so a replayed batch has no further effect.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import month_bucket, parse_packed_date
 from carelake.plans.audits import utc_date
-from carelake.plans.claims import CURRENT_SEGMENTS_SQL
+from carelake.plans.claims import CURRENT_SEGMENTS_SQL, current_segments
 from carelake.plans.marts import FCT_READMISSION_SQL, admissions, readmissions
-from carelake.plans.segments import _exists, _remove_own, data_key, merge_batch
+from carelake.plans.segments import merge_batch, read_current
 from carelake.plans.staging import packed_date_sql, stage_inpatient
 from carelake.schemas import INPATIENT_RAW_SCHEMA
-from carelake.session import output_path
-
-MEMBER_BUCKET = "_member_bucket"
+from carelake.session import cut_lineage, output_path, release
+from carelake.sources.raw import data_key
 
 
 def segment_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,66 +62,53 @@ def ingest_segments(stream: DataFrame, out_dir: str) -> None:
 def streaming_segment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_path(spark, "stream_segments", data_key(data_dir))
     ingest_segments(segment_stream(spark, source_glob(data_dir)), out)
-    return spark.read.parquet(f"{out}/table").select(*INPATIENT_RAW_SCHEMA.fieldNames())
+    return read_current(spark, f"{out}/table", INPATIENT_RAW_SCHEMA.fieldNames())
 
 
 # --- readmission fact kept current per member ---------------------------------
 
 
-def _member_bucket(buckets: int = 64):
-    return F.pmod(F.xxhash64("beneficiary_id"), F.lit(buckets)).cast("int")
-
-
 def refresh_readmissions(stream: DataFrame, out_dir: str) -> None:
+    """Keep the readmission fact of ``stream`` below ``out_dir``; see ``read_readmissions``.
+
+    Each epoch writes the rows of the members it touched into a folder of its
+    own, so a replay replaces exactly what the stopped try wrote.
+    """
     segments, quarantine = f"{out_dir}/segments", f"{out_dir}/quarantine"
-    fact = f"{out_dir}/readmissions"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        keys = batch.where(F.col("CLM_ID").isNotNull()).select("CLM_ID", "SEGMENT").distinct()
-        touched = batch.select(F.col("DESYNPUF_ID").alias("beneficiary_id"))
-        if _exists(spark, segments):
-            # Members who owned the replaced versions are affected as well.
-            before = spark.read.parquet(segments).join(keys, ["CLM_ID", "SEGMENT"], "left_semi")
-            touched = touched.unionByName(before.select(F.col("DESYNPUF_ID").alias("beneficiary_id")))
-        touched = touched.where(F.col("beneficiary_id").isNotNull()).distinct()
-        staged_members = f"{out_dir}/touched-{uuid.uuid4().hex}"
-        touched.write.parquet(staged_members)
-        touched = spark.read.parquet(staged_members)
         merge_batch(batch, segments, quarantine, f"epoch_{epoch_id}")
-        current = spark.read.parquet(segments).select(*INPATIENT_RAW_SCHEMA.fieldNames())
-        mine = current.join(touched.withColumnRenamed("beneficiary_id", "DESYNPUF_ID"), "DESYNPUF_ID",
-                            "left_semi")
-        fresh = readmissions(admissions(stage_inpatient(mine))).withColumn(MEMBER_BUCKET, _member_bucket())
-        buckets = touched.select(_member_bucket().alias(MEMBER_BUCKET)).distinct()
-        # One marker row (NULL member) per touched bucket, so a bucket whose
-        # members all lost their stays is still rewritten; readers skip markers.
-        markers = buckets.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                   for f in fresh.schema.fields if f.name != MEMBER_BUCKET], MEMBER_BUCKET)
-        if _exists(spark, fact):
-            kept = (spark.read.parquet(fact).join(buckets, MEMBER_BUCKET, "left_semi")
-                    .where(F.col("beneficiary_id").isNotNull())
-                    .join(touched, "beneficiary_id", "left_anti"))
-            rows = kept.unionByName(fresh).unionByName(markers)
-        else:
-            rows = fresh.unionByName(markers)
-        staging = f"{fact}.staging-{uuid.uuid4().hex}"
-        rows.write.parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(MEMBER_BUCKET).parquet(fact))
-        _remove_own(spark, staging)
-        _remove_own(spark, staged_members)
-        batch.unpersist()
+        log = batch.sparkSession.read.parquet(segments)
+        # The log keeps replaced versions. So members who lost a claim to another are found
+        # here as well, on a replay as on the first try.
+        claims = log.where(F.col("batch_id") == f"epoch_{epoch_id}").select("CLM_ID").distinct()
+        touched = cut_lineage(log.join(claims, "CLM_ID", "left_semi").select("DESYNPUF_ID")
+                              .where(F.col("DESYNPUF_ID").isNotNull()).distinct())
+        theirs = log.join(touched, "DESYNPUF_ID", "left_semi").select("CLM_ID").distinct()
+        versions = log.join(theirs, "CLM_ID", "left_semi").select(*INPATIENT_RAW_SCHEMA.fieldNames())
+        current = current_segments(versions).join(touched, "DESYNPUF_ID", "left_semi")
+        fresh = readmissions(admissions(stage_inpatient(current))).withColumn("has_stay", F.lit(True))
+        # A row without a stay per touched member outdates the rows of one who lost all stays.
+        members = touched.select(F.col("DESYNPUF_ID").alias("beneficiary_id"), F.lit(False).alias("has_stay"))
+        (fresh.unionByName(members, allowMissingColumns=True)
+         .write.mode("overwrite").parquet(f"{out_dir}/readmissions/epoch={epoch_id}"))
+        release(touched)
 
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
 
 
+def read_readmissions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fact as of the last epoch: every member's rows from the newest epoch that touched the member."""
+    log = spark.read.parquet(f"{out_dir}/readmissions")
+    newest = log.groupBy("beneficiary_id").agg(F.max("epoch").alias("epoch"))
+    return (log.join(newest, ["beneficiary_id", "epoch"]).where("has_stay")
+            .select(*[c for c in log.columns if c not in ("has_stay", "epoch")]))
+
+
 def streaming_readmission_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_path(spark, "stream_readmissions", data_key(data_dir))
     refresh_readmissions(segment_stream(spark, source_glob(data_dir)), out)
-    return (spark.read.parquet(f"{out}/readmissions").where(F.col("beneficiary_id").isNotNull())
-            .drop(MEMBER_BUCKET))
+    return read_readmissions(spark, out)
 
 
 # --- running admissions per month ---------------------------------------------

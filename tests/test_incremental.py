@@ -74,12 +74,10 @@ def test_streams_survive_restarts(spark, raw, tmp_path):
 
     cols = raw.columns
     current = current_segments(raw)
-    assert same_rows(spark.read.parquet(outs["ingest"] + "/table").select(*cols), current)
+    assert same_rows(read_current(spark, outs["ingest"] + "/table", cols), current)
 
     expect_readm = readmissions(admissions(stage_inpatient(current)))
-    got_readm = (spark.read.parquet(outs["readm"] + "/readmissions")
-                 .where("beneficiary_id IS NOT NULL").drop(streams.MEMBER_BUCKET))
-    assert same_rows(got_readm, expect_readm)
+    assert same_rows(streams.read_readmissions(spark, outs["readm"]), expect_readm)
 
     month = month_bucket(parse_packed_date("CLM_ADMSN_DT"))
     expect_months = (raw.where(month.isNotNull()).groupBy(month.alias("admission_month"))
@@ -94,3 +92,33 @@ def test_streams_survive_restarts(spark, raw, tmp_path):
         .where("lag_days > 90")
     got_alerts = spark.read.parquet(outs["alerts"] + "/alerts")
     assert same_rows(got_alerts, expect_alerts)
+
+
+@pytest.mark.parametrize("step", ["merge_batch", "current_segments", "release"])
+def test_refresh_replays_after_a_stop_at_any_step(spark, raw, tmp_path, monkeypatch, step):
+    src, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(src)
+    stay = raw.where("CLM_ID IS NOT NULL AND DESYNPUF_ID IS NOT NULL AND RECEIVED_TS IS NOT NULL").limit(1).cache()
+    # Made-up correction: the claim belongs to another member.
+    moved = (stay.withColumn("DESYNPUF_ID", F.lit("OTHERMEMBER00000"))
+             .withColumn("RECEIVED_TS", F.col("RECEIVED_TS") + F.expr("INTERVAL 1 DAY")))
+
+    def run():
+        streams.refresh_readmissions(streams.segment_stream(spark, streams.source_glob(src), 1), out)
+
+    _drop_file(stay, src, "inpatient_claims_0.parquet")
+    run()
+    _drop_file(moved, src, "inpatient_claims_1.parquet")
+
+    def stop(*args):
+        if step == "merge_batch":
+            merge_batch(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(streams, step, stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    expected = readmissions(admissions(stage_inpatient(moved)))
+    assert same_rows(streams.read_readmissions(spark, out), expected)
