@@ -3,14 +3,16 @@
 Inpatient extracts (``inpatient_extract_*``) load into ``inpatient_claims``;
 yearly member summaries (``beneficiary_summary_<year>_*``) into
 ``beneficiary_<year>``. Bad lines go to a quarantine table with their reason.
-Loading is restartable file by file: rows are written into per-file
-partitions with dynamic partition overwrite, and a file is recorded in the
-ledger only after its rows are committed, so a rerun after a stop neither
-loses nor duplicates rows.
+Each load writes into a folder ``load=<n>`` of every table, and its files enter
+the ledger only after all their rows are written. A rerun after a stop takes the
+same number and replaces what the stopped load left, so rows are neither lost
+nor doubled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,36 +69,31 @@ def landing_positional_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(bind_records(lines, LANDING_INPATIENT_COLUMNS, by_position=True))
 
 
-def _write_batch(lines: DataFrame, out_dir: str, replace_all: bool = False) -> None:
-    """Parse ``lines`` and commit their rows into per-file partitions of the raw
-    tables and the quarantine. Rewriting the same files replaces their rows;
-    with ``replace_all`` the tables are replaced as a whole."""
-    # Each parse feeds two writes (accepted rows and rejects); keep it once
-    # (memory, spilling to disk) instead of parsing every line twice.
-    inp = inpatient_bound(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    mem = member_bound(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    dyn = {"partitionOverwriteMode": "static" if replace_all else "dynamic"}
-    accepted(inp).write.mode("overwrite").options(**dyn).partitionBy("FILE_NAME").parquet(
-        f"{out_dir}/inpatient_claims")
-    accepted(mem).write.mode("overwrite").options(**dyn).partitionBy("calendar_year", "FILE_NAME").parquet(
-        f"{out_dir}/beneficiary")
-    (rejected(inp).unionByName(rejected(mem)).write.mode("overwrite").options(**dyn)
-     .partitionBy("FILE_NAME").parquet(f"{out_dir}/quarantine"))
-    inp.unpersist()
-    mem.unpersist()
-
-
-def _file_counts(spark: SparkSession, out_dir: str, files: DataFrame) -> DataFrame:
-    """Per file: record lines, loaded and rejected rows, read back from the written tables."""
-    def per_file(path: str, alias: str) -> DataFrame:
-        if not _has_rows(spark, path):
-            return spark.createDataFrame([], f"FILE_NAME string, {alias} bigint")
-        return spark.read.parquet(path).groupBy("FILE_NAME").agg(F.count(F.lit(1)).alias(alias))
-
-    loaded = per_file(f"{out_dir}/inpatient_claims", "loaded").unionByName(
-        per_file(f"{out_dir}/beneficiary", "loaded"))
-    rej = per_file(f"{out_dir}/quarantine", "rejected")
-    return (files.join(loaded, "FILE_NAME", "left").join(rej, "FILE_NAME", "left")
+def _write_load(lines: DataFrame, out_dir: str, load: int) -> DataFrame:
+    """Write the rows and rejects of ``lines`` as load number ``load``. Returns, per
+    file, its target and its numbers of record lines, loaded and rejected rows."""
+    spark = lines.sparkSession
+    # Each parse feeds several writes; keep it once (memory, spilling to disk).
+    inpatient = inpatient_bound(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    members = member_bound(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # One table per calendar year: a short list, whatever the number of files.
+    years = sorted(r[0] for r in members.select("calendar_year").distinct().collect())
+    tables = {"inpatient_claims": accepted(inpatient)}
+    for year in years:
+        tables[f"beneficiary_{year}"] = accepted(members).where(F.col("calendar_year") == year)
+    tables["quarantine"] = rejected(inpatient).unionByName(rejected(members))
+    counts = []
+    for name, rows in tables.items():
+        path = f"{out_dir}/{name}/load={load}"
+        rows.write.mode("overwrite").parquet(path)
+        kind = "rejected" if name == "quarantine" else "loaded"
+        counts.append(spark.read.parquet(path).select("FILE_NAME", F.lit(kind).alias("kind")))
+    inpatient.unpersist()
+    members.unpersist()
+    per_file = (reduce(DataFrame.unionByName, counts).groupBy("FILE_NAME")
+                .agg(F.count_if(F.col("kind") == "loaded").alias("loaded"),
+                     F.count_if(F.col("kind") == "rejected").alias("rejected")))
+    return (_landing_files(lines).join(per_file, "FILE_NAME", "left")
             .select("FILE_NAME", "target", "record_lines",
                     F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
                     F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
@@ -111,11 +108,7 @@ def _landing_files(lines: DataFrame) -> DataFrame:
 
 def load_landing(lines: DataFrame, out_dir: str) -> DataFrame:
     """Whole raw load of ``lines`` into ``out_dir``; loaded and rejected counts per target."""
-    spark = lines.sparkSession
-    _write_batch(lines.where(_target().isNotNull()), out_dir, replace_all=True)
-    files = _landing_files(lines)
-    per_file = _file_counts(spark, out_dir, files)
-    return (per_file.groupBy("target")
+    return (_write_load(lines, out_dir, 0).groupBy("target")
             .agg(F.count(F.lit(1)).cast("bigint").alias("files"),
                  F.sum("loaded").cast("bigint").alias("loaded"),
                  F.sum("rejected").cast("bigint").alias("rejected"))
@@ -123,40 +116,24 @@ def load_landing(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def raw_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_landing(read_table(spark, data_dir, "landing_lines"), output_path(spark, "raw_landing"))
-
+    return load_landing(read_table(spark, data_dir, "landing_lines"), 
+                        output_path(spark, "raw_landing", data_key(data_dir)))
 
-def load_with_ledger(lines: DataFrame, out_dir: str, files_per_batch: int = 16,
-                     max_batches: int | None = None) -> DataFrame:
-    """Restartable file-by-file load. Files already in the ledger are skipped;
-    new files are parsed and committed in batches, and each batch's files are
-    appended to the ledger only after their rows are written.
 
-    ``max_batches`` stops early (as an interrupted run would); a later call
-    finishes the rest.
-    """
+def load_with_ledger(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load the files of ``lines`` that the ledger doesn't list yet, in one pass, and
+    return the ledger: one row per file with its counts."""
     spark = lines.sparkSession
-    ledger_path = f"{out_dir}/ledger"
-    files = _landing_files(lines)
-    if _exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).select("FILE_NAME")
-    else:
-        done = spark.createDataFrame([], "FILE_NAME string")
-    # File names are metadata (one row per landing file), small enough to list.
-    pending = sorted(r.FILE_NAME for r in files.join(done, "FILE_NAME", "left_anti")
-                     .select("FILE_NAME").collect())
-    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
-    for n, batch in enumerate(batches):
-        if max_batches is not None and n >= max_batches:
-            break
-        chosen = lines.where(F.col("FILE_NAME").isin(batch))
-        _write_batch(chosen, out_dir)
-        counts = _file_counts(spark, out_dir, files.where(F.col("FILE_NAME").isin(batch)))
-        counts.write.mode("append").parquet(ledger_path)
-    if _exists(spark, ledger_path):
-        return spark.read.parquet(ledger_path)
-    return spark.createDataFrame([], "FILE_NAME string, target string, record_lines bigint, "
-                                     "loaded bigint, rejected bigint")
+    ledger, load = f"{out_dir}/ledger", 0
+    if _exists(spark, ledger):
+        done = spark.read.parquet(ledger)
+        load = done.agg(F.max("load")).first()[0] + 1
+        lines = lines.join(done.select("FILE_NAME"), "FILE_NAME", "left_anti").select(*lines.columns)
+    if not lines.where(_target().isNotNull()).isEmpty():
+        _write_load(lines, out_dir, load).write.mode("overwrite").parquet(f"{ledger}/load={load}")
+    elif load == 0:
+        return _landing_files(lines).withColumns({k: F.lit(0).cast("bigint") for k in ("loaded", "rejected")})
+    return spark.read.parquet(ledger).drop("load")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -165,12 +142,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    """Whether a table partitioned by file holds any partition yet."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/*=*")
-    return len(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p) or []) > 0
-
-
 def landing_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_with_ledger(read_table(spark, data_dir, "landing_lines"), output_path(spark, "landing_ledger", data_key(data_dir)))
+    return load_with_ledger(read_table(spark, data_dir, "landing_lines"),
+                            output_path(spark, "landing_ledger", data_key(data_dir)))

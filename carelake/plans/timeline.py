@@ -17,7 +17,7 @@ SOURCES = ("inpatient", "outpatient", "carrier", "drug")
 
 def timeline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """(beneficiary_id, source, claim_id, service_date) of every claim and fill."""
-    ip = inpatient_current(spark, data_dir).where(F.col("SEGMENT") == 1).select(
+    ip = inpatient_current(spark, data_dir, ("DESYNPUF_ID", "CLM_FROM_DT")).where(F.col("SEGMENT") == 1).select(
         "DESYNPUF_ID", F.lit("inpatient").alias("source"), F.col("CLM_ID").alias("claim_id"), "CLM_FROM_DT")
     op = read_table(spark, data_dir, "outpatient_claims").where(F.col("SEGMENT") == 1).select(
         "DESYNPUF_ID", F.lit("outpatient").alias("source"), F.col("CLM_ID").alias("claim_id"), "CLM_FROM_DT")

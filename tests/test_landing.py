@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carelake.plans import landing_load
@@ -152,21 +153,35 @@ def test_raw_landing_load_counts_every_line(spark, sf001):
     assert again == {t: tuple(r) for t, r in report.items()}
 
 
-def test_ledger_survives_a_stop(spark, sf001, tmp_path):
+@pytest.mark.parametrize("table", ["inpatient_claims", "quarantine", "ledger"])
+def test_ledger_survives_a_stop(spark, sf001, tmp_path, monkeypatch, table):
     lines = read_table(spark, sf001, "landing_lines")
     out = str(tmp_path / "ledger_run")
-    first = landing_load.load_with_ledger(lines, out, files_per_batch=1, max_batches=2)
+    names = sorted(r[0] for r in lines.select("FILE_NAME").distinct().collect())
+    first = landing_load.load_with_ledger(lines.where(F.col("FILE_NAME").isin(names[:2])), out)
     assert first.count() == 2
-    final = landing_load.load_with_ledger(lines, out, files_per_batch=1)
-    again = landing_load.load_with_ledger(lines, out, files_per_batch=1)
-    files = lines.select("FILE_NAME").distinct().count()
-    assert final.count() == files and again.count() == files
+    # The load of the other files stops before this table is written; those before it are.
+    parquet = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if f"/{table}/" in path:
+            raise RuntimeError("stopped")
+        return parquet(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            landing_load.load_with_ledger(lines, out)
+    final = landing_load.load_with_ledger(lines, out)
+    again = landing_load.load_with_ledger(lines, out)
+    assert final.count() == len(names) and again.count() == len(names)
     for r in final.collect():
         assert r.loaded + r.rejected == r.record_lines
     clean = str(tmp_path / "clean_run")
-    landing_load.load_landing(lines, clean)
-    for t in ("inpatient_claims", "beneficiary", "quarantine"):
-        a = spark.read.parquet(f"{out}/{t}")
+    targets = [r.target for r in landing_load.load_landing(lines, clean).collect()]
+    assert len(targets) > 1
+    for t in (*targets, "quarantine"):
+        a = spark.read.parquet(f"{out}/{t}").drop("load")
         b = spark.read.parquet(f"{clean}/{t}").select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
