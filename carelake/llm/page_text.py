@@ -30,6 +30,8 @@ from carelake.session import cut_lineage
 
 #: Different pages that must agree on a node before it counts as template.
 AGREEING = 3
+#: Stands for the text of a slot that can't be template on a page.
+VARIES = -1
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th dd dt".split())
 
 
@@ -72,8 +74,9 @@ class _Patterns:
 def _slot_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     patterns = _Patterns()
     for rows in batches:
-        found = [(host, number, _digest(slot)) for host, html, pattern in zip(rows["host"], rows["html"], rows["pattern"])
-                 for number, slot in _aligned(patterns(pattern), parse(html)) if _may_be_template(slot)]
+        found = [(host, number, _digest(slot) if _may_be_template(slot) else VARIES)
+                 for host, html, pattern in zip(rows["host"], rows["html"], rows["pattern"])
+                 for number, slot in _aligned(patterns(pattern), parse(html))]
         yield pd.DataFrame(found, columns=["host", "slot", "digest"])
 
 
@@ -125,7 +128,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     template = (texts.where("digest != 0").groupBy("host", "slot")
                 .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")))
     several = rows.groupBy("host").agg(F.approx_count_distinct(F.xxhash64("html")).alias("different"))
-    fixed = (template.where((F.col("n") >= AGREEING) & (F.col("low") == F.col("high"))).join(several, "host")
+    fixed = (template.where((F.col("n") >= AGREEING) & (F.col("low") == F.col("high")) & (F.col("low") != VARIES))
+             .join(several, "host")
              .where(F.col("different") >= AGREEING).groupBy("host").agg(F.collect_set("slot").alias("template")))
     return cut_lineage(patterns.join(fixed, "host", "left"))
 

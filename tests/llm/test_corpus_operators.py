@@ -150,6 +150,15 @@ def test_page_text_without_template_and_surroundings(spark):
     assert (found[9], found[10], found[11]) == ("", "alone", "")
 
 
+def test_stub_pages_do_not_hide_the_text_of_others(spark):
+    stub = "<html><head><title>{}</title></head><body><div id=content>This page was removed</div></body></html>"
+    page = "<html><body><div id=content><h1>Title {0}</h1><p>Text of page {0}</p></div></body></html>"
+    rows = [(i, f"http://h.example.com/{i}", (stub if i < 3 else page).format(i)) for i in range(8)]
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(3, 8)] == [f"Title {i}\nText of page {i}" for i in range(3, 8)]
+
+
 def test_repeated_strings_at_copied_edges_and_in_periods(spark):
     # Made-up texts: passages copied at random cuts, with single changed letters, and periodic runs.
     draw = np.random.default_rng(5)
