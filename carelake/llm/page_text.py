@@ -1,83 +1,53 @@
-"""Extract the main text of web pages by wrapper induction.
+"""Extract the main text of web pages by what the pages of a host have in common.
 
-Pages of one host share a template. One page of each host serves as its
-pattern; every other page of the host is aligned with it by simple tree
-matching. A node whose text is the same wherever it aligns belongs to the
-template; nodes that vary are slots for content. What is found for single
-pages is brought together by grouped aggregation, so a host may have any
-number of pages.
+Pages of one host share a template. Every element of a page has a place, the
+way down to it from the root. An element whose text stands at the same place
+on ``SHARE`` of the host's pages that have text there belongs to the template,
+and is left out of just those pages; where the text differs, it is content.
+Each page counts for the places it has, so pages of several layouts, stubs and
+broken pages don't disturb each other. Pages are brought together by grouped
+aggregation, so a host may have any number of them.
 
 The text of a page is then that of its article (or of the whole body, if
-nothing is marked as one), without template nodes and without elements that
+nothing is marked as one), without template elements and without elements that
 their tag or name marks as menu, header, footer, sidebar, notice, advert, form
 or comments. Paragraphs and headings inside an article are never taken for
 template, so an article that a site repeats is kept. Null and empty pages have
-an empty text. A host with fewer than three different pages has no template
-nodes.
+an empty text. Pages with the same text count once; a host with fewer than
+``AGREEING`` different texts has no template.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.page_trees import Node, all_slots, blocks, match, parse, slots
+from carelake.llm.page_trees import Node, blocks, parse, placed_slots
 from carelake.session import cut_lineage
 
-#: Different pages that must agree on a node before it counts as template.
-AGREEING = 3
-#: Stands for the text of a slot that can't be template on a page.
-VARIES = -1
-TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th dd dt".split())
+#: Different pages that must agree on an element before it counts as template, and
+#: their least share of the pages that have text at its place.
+AGREEING, SHARE = 3, 0.5
+#: Instead of a digest: the page has some text at the place.
+ANY_TEXT = 0
 
 
 def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
 
 
-def _may_be_template(slot: list[Node]) -> bool:
-    """Whether the slot has no parts of its own to look at, and isn't text of an article."""
-    kept = slot[0].inside_article and slot[0].tag in TEXT_TAGS | {"article", "main"}
-    return not kept and not slot[0].surrounds and (len(slot) > 1 or not slots(slot[0]))
-
-
-def _digest(slot: list[Node]) -> int:
-    text = "\n".join(blocks(slot)).encode("utf-8", "replace")
-    return int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True) if text else 0
-
-
-def _aligned(pattern: Node, page: Node) -> Iterator[tuple[int, list[Node]]]:
-    """Slots of ``page`` with the number of the pattern's slot that each aligns with."""
-    numbers = {id(slot[0]): i for i, slot in enumerate(all_slots(pattern))}
-    for ours, theirs in match(pattern, page)[1]:
-        yield numbers[id(ours[0])], theirs
-
-
-class _Patterns:
-    """Parsed patterns, the latest few kept."""
-
-    def __init__(self) -> None:
-        self.parsed: dict[str, Node] = {}
-
-    def __call__(self, html: str) -> Node:
-        if html not in self.parsed:
-            if len(self.parsed) >= 64:
-                self.parsed.clear()
-            self.parsed[html] = parse(html)
-        return self.parsed[html]
-
-
-def _slot_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    patterns = _Patterns()
+def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = [(host, number, _digest(slot) if _may_be_template(slot) else VARIES)
-                 for host, html, pattern in zip(rows["host"], rows["html"], rows["pattern"])
-                 for number, slot in _aligned(patterns(pattern), parse(html))]
-        yield pd.DataFrame(found, columns=["host", "slot", "digest"])
+        found = []
+        for host, html in zip(rows["host"], rows["html"]):
+            own, slots = placed_slots(parse(html))
+            placed = {(place, text) for _, place, text in slots}
+            found += [(host, place, text, own) for place, text in placed if text is not None]
+            found += [(host, place, ANY_TEXT, own) for place in {place for place, _ in placed}]
+        yield pd.DataFrame(found, columns=["host", "place", "text", "page"])
 
 
 def _articles(page: Node) -> list[Node]:
@@ -95,49 +65,42 @@ def _articles(page: Node) -> list[Node]:
     return []
 
 
-def main_text(html: str | None, pattern: Node | None = None, template: frozenset[int] = frozenset()) -> str:
-    """Text of the article in ``html``; ``template`` numbers the pattern's slots that belong to the template."""
+def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
+    """Text of the article in ``html``; ``template`` has the digests of the host's template elements."""
     if not html:
         return ""
     page = parse(html)
-    if pattern is not None and template:
-        for number, slot in _aligned(pattern, page):
-            if number in template:
+    if template:
+        for slot, _, text in placed_slots(page)[1]:
+            if text in template:
                 for node in slot:
                     node.hidden = True
     return "\n".join(blocks(_articles(page) or [page]))
 
 
 def _main_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    patterns = _Patterns()
     for rows in batches:
-        texts = []
-        for html, pattern, template in zip(rows["html"], rows["pattern"], rows["template"]):
-            known = template is not None and len(template) > 0
-            texts.append(main_text(html, patterns(pattern) if known else None,
-                                   frozenset(template) if known else frozenset()))
+        texts = [main_text(html, frozenset() if template is None else frozenset(template))
+                 for html, template in zip(rows["html"], rows["template"])]
         yield rows[["page_id", "url"]].assign(text=texts)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, pattern, template``: each host's pattern page and the slots of its template."""
+    """``host, template``: digests of the elements in each host's template."""
     rows = pages.select(host_of("url").alias("host"), "html").where("html != '' and host != ''")
-    patterns = cut_lineage(rows.groupBy("host").agg(F.min_by("html", F.struct(
-        F.length("html"), F.xxhash64("html"))).alias("pattern")))
-    texts = (rows.join(patterns, "host").mapInPandas(_slot_digests, "host string, slot int, digest long"))
-    template = (texts.where("digest != 0").groupBy("host", "slot")
-                .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")))
-    several = rows.groupBy("host").agg(F.approx_count_distinct(F.xxhash64("html")).alias("different"))
-    fixed = (template.where((F.col("n") >= AGREEING) & (F.col("low") == F.col("high")) & (F.col("low") != VARIES))
-             .join(several, "host")
-             .where(F.col("different") >= AGREEING).groupBy("host").agg(F.collect_set("slot").alias("template")))
-    return cut_lineage(patterns.join(fixed, "host", "left"))
+    votes = rows.mapInPandas(_votes, "host string, place long, text long, page long")
+    often = cut_lineage(votes.groupBy("host", "place", "text").agg(F.count_distinct("page").alias("n"))
+                        .where(F.col("n") >= AGREEING))
+    places = often.where(F.col("text") == ANY_TEXT).select("host", "place", F.col("n").alias("pages"))
+    fixed = (often.where(F.col("text") != ANY_TEXT).join(places, ["host", "place"])
+             .where(F.col("n") >= SHARE * F.col("pages")))
+    return cut_lineage(fixed.groupBy("host").agg(F.collect_set("text").alias("template")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page."""
     rows = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    return (rows.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "pattern", "template")
+    return (rows.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "template")
             .mapInPandas(_main_texts, "page_id long, url string, text string"))
 
 

@@ -159,6 +159,20 @@ def test_stub_pages_do_not_hide_the_text_of_others(spark):
     assert [found[i] for i in range(3, 8)] == [f"Title {i}\nText of page {i}" for i in range(3, 8)]
 
 
+def test_template_outlasts_stubs_layouts_and_changed_footers(spark):
+    def page(i):
+        footer = f"All rights reserved {2020 if i == 4 else 2021}"
+        deep = "<div>" * 15 + "Site name" + "</div>" * 15
+        extra = "<section><h2>Gallery</h2></section>" if i % 3 == 0 else ""
+        return (f"<html><body class='page-{i}'>{deep}<div>Home Products About</div>{extra}"
+                f"<div><h1>Title {i}</h1><p>Text of page {i}</div><div>{footer}</div></body></html>")
+    rows = [(i, f"http://h.example.com/{i}", page(i)) for i in range(12)] + [(20, "http://h.example.com/x", "<p>Oops")]
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Title {i}\nText of page {i}" for i in range(12) if i != 4)
+    assert found[4] == "Title 4\nText of page 4\nAll rights reserved 2020" and found[20] == "Oops"
+
+
 def test_repeated_strings_at_copied_edges_and_in_periods(spark):
     # Made-up texts: passages copied at random cuts, with single changed letters, and periodic runs.
     draw = np.random.default_rng(5)
