@@ -10,12 +10,15 @@ token per run of such characters.
 Texts are counted word by word, which is exact as long as no piece reaches
 over the start of a word; vocabularies that have such pieces are counted text
 by text. Null and empty texts have no tokens.
+
+The vocabulary is fitted on the word counts of all texts, of which the
+``FITTED_WORDS`` most frequent words are used.
 """
 
 from __future__ import annotations
 
+import io
 import math
-import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,8 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.session import cut_lineage, release
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Pieces of a fitted vocabulary, and the words that it is fitted on.
+PIECES, FITTED_WORDS = 32_000, 200_000
 #: Words whose counts a Python worker remembers, and the longest of them.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
 
@@ -118,15 +125,50 @@ class UnigramVocabulary:
         return sum(map(self._counts.__getitem__, self._segments.findall(" " + text))) if text else 0
 
 
-def load_vocabulary(path: str) -> UnigramVocabulary:
-    """The ordinary pieces of a SentencePiece model file, with their scores."""
+def _frequent_words(texts: DataFrame, text: str) -> list[tuple[str, int]]:
+    """About the ``FITTED_WORDS`` most frequent words with their counts, in a fixed order."""
+    words = cut_lineage(texts.select(F.explode(F.regexp_extract_all(text, F.lit(r"\S{1,64}"), F.lit(0))).alias("word"))
+                        .groupBy("word").agg(F.count("*").alias("n")))
+    least, share, room = 1, 1.0, FITTED_WORDS
+    for n, size in sorted(words.groupBy("n").agg(F.count("*")).collect(), reverse=True):
+        least, share = n, min(1.0, room / size)
+        room -= size
+        if room <= 0:
+            break
+    # Of the words that are just frequent enough, as many as there is room for.
+    picked = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))
+    rows = words.where((F.col("n") > least) | (F.col("n") == least) & picked).collect()
+    release(words)
+    return sorted((r.word, r.n) for r in rows)
+
+
+def fit_tokenizer(texts: DataFrame, text: str = "text", pieces: int = PIECES) -> bytes | None:
+    """A SentencePiece unigram model of the text column ``text``; None if there are no words."""
+    from sentencepiece import SentencePieceTrainer
+
+    words = _frequent_words(texts, text)
+    if not words:
+        return None
+    model = io.BytesIO()
+    SentencePieceTrainer.train(
+        sentence_iterator=(f"{word}\t{n}" for word, n in words), input_format="tsv", model_writer=model,
+        model_type="unigram", vocab_size=pieces, hard_vocab_limit=False, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, num_threads=4, minloglevel=2)
+    return model.getvalue()
+
+
+def load_vocabulary(model: bytes) -> UnigramVocabulary:
+    """The ordinary pieces of a SentencePiece unigram model, with their scores."""
     from sentencepiece import SentencePieceProcessor
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-    model = SentencePieceProcessor(model_file=path)
-    ids = range(model.get_piece_size())
-    plain = (i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
-    return UnigramVocabulary({model.id_to_piece(i): model.get_score(i) for i in plain},
-                             byte_pieces=any(map(model.is_byte, ids)))
+    if ModelProto.FromString(model).trainer_spec.model_type != TrainerSpec.UNIGRAM:
+        raise ValueError("not a unigram model: its scores are no log-probabilities")
+    pieces = SentencePieceProcessor(model_proto=model)
+    ids = range(pieces.get_piece_size())
+    plain = (i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i)))
+    return UnigramVocabulary({pieces.id_to_piece(i): pieces.get_score(i) for i in plain},
+                             byte_pieces=any(map(pieces.is_byte, ids)))
 
 
 _LOADED: dict[str, UnigramVocabulary] = {}
@@ -148,9 +190,9 @@ def token_count(text: str, vocabulary: UnigramVocabulary) -> Column:
     return count(text)
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Tokens of every document under the vocabulary in ``model_path``
-    (default: ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names)."""
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary fitted on all documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return docs.select("doc_id", token_count("text", load_vocabulary(path)).alias("n_tokens"))
+    model = fit_tokenizer(docs)
+    vocabulary = load_vocabulary(model) if model else UnigramVocabulary({}, byte_pieces=True)
+    return docs.select("doc_id", token_count("text", vocabulary).alias("n_tokens"))

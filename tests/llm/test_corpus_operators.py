@@ -128,6 +128,18 @@ def test_token_counts_follow_the_tokenizer():
     assert counts.count(None) == counts.count("") == 0
 
 
+def test_fitted_vocabulary_counts_as_its_tokenizer(spark, sf001):
+    from sentencepiece import SentencePieceProcessor
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = token_counts.fit_tokenizer(docs)
+    tokenizer = SentencePieceProcessor(model_proto=model)
+    texts = [r.text for r in docs.where("text != ''").limit(300).collect()]
+    counts = token_counts.load_vocabulary(model)
+    assert [counts.count(t) for t in texts] == [len(tokenizer.encode(t)) for t in texts]
+    got = {r.doc_id: r.n_tokens for r in token_counts.document_token_counts(spark, sf001).collect()}
+    assert all(got[r.doc_id] == len(tokenizer.encode(r.text or "")) for r in docs.limit(100).collect())
+
+
 def test_licenses_on_one_line_or_wrapped():
     from carelake.llm.license_templates import TEMPLATES
     matcher = licenses.LicenseMatcher(TEMPLATES)
