@@ -1,14 +1,16 @@
 """Find licence texts and notices in documents by the Dice coefficient of word bigrams.
 
-A text is compared line by line, and by runs of neighbouring lines that share
-words pairs with a template, so that a licence is found on one line, wrapped
-over many, or as the whole text. Case, punctuation and white space don't count.
+A licence is found wherever it stands: on one line, wrapped over many, inside a
+paragraph, or next to others. For each template, passages grow and shrink at both
+ends until their coefficient is furthest above the limit for their size. Where
+passages overlap, the one furthest above it is kept. Case, punctuation and white
+space don't count.
 
 Two bounds spare most comparisons, and neither changes a result. A template
-is only compared with passages whose number of bigrams allows the required
-coefficient. And a matching passage must hold at least one of a few telling
-words of the template: those whose bigrams are so many that a passage without
-them can't reach the coefficient.
+is only looked for in texts that share enough bigrams with it. And a matching
+passage must hold at least one of a few telling words of the template: those
+whose bigrams are so many that a passage without them can't reach the
+coefficient.
 
 Null and empty texts have no licence. Ties go to the licence that is first by name.
 """
@@ -16,6 +18,7 @@ Null and empty texts have no licence. Ties go to the licence that is first by na
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
@@ -30,6 +33,7 @@ from carelake.llm.license_templates import TEMPLATES
 SIMILARITY = 0.85
 
 _WORD = re.compile(r"[^\W_]+")
+_REST_OF_LINE = re.compile(r"(?:[^\w\n]|_)*(?:\n|\Z)")
 Bigrams = frozenset[tuple[str, str]]
 
 
@@ -43,6 +47,13 @@ def dice(a: Bigrams, b: Bigrams) -> float:
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
 
 
+def _whole_lines(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the rest of its first and last line, where that holds no words."""
+    line = text.rfind("\n", 0, start) + 1
+    rest = _REST_OF_LINE.match(text, end)
+    return start if _WORD.search(text, line, start) else line, rest.end() if rest else end
+
+
 class LicenseMatcher:
     """Licence templates, indexed for comparison with passages."""
 
@@ -69,43 +80,59 @@ class LicenseMatcher:
         finder.make_automaton()
         return finder
 
-    @cached_property
-    def _known(self) -> Bigrams:
-        return frozenset().union(*(t for _, t in self.templates))
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """The closest template of allowed size, if it is close enough."""
-        own = bigrams(passage)
-        low, high = (len(own) * x for x in (self.similarity / (2 - self.similarity),
-                                            (2 - self.similarity) / self.similarity))
-        found = [(-dice(own, t), name) for name, t in self.templates if low <= len(t) <= high]
-        score, name = min(found, default=(0.0, ""))
-        return (-score, name) if -score >= self.similarity else None
-
-    def _passages(self, text: str) -> Iterator[tuple[int, int]]:
-        # Lines that share half their bigrams with templates, and runs of such lines.
-        start, end, lines, run = 0, 0, 0, None
-        for line in text.splitlines(keepends=True):
-            start, end = end, end + len(line)
-            own = bigrams(line)
-            if not own:
-                continue
-            if 2 * len(own & self._known) >= len(own):
-                yield start, end
-                run, lines = (run[0], end) if run else (start, end), lines + 1
+    def _reach(self, pairs: Sequence[tuple[str, str]], start: int, step: int, template: Bigrams) -> int:
+        """Where a passage from ``start`` in direction ``step`` is furthest above the required coefficient."""
+        longest = len(template) * (2 - self.similarity) / self.similarity
+        seen: set[tuple[str, str]] = set()
+        best, margin, most = start, 0.0, 0.0
+        for k in range(start, len(pairs) if step > 0 else -1, step):
+            pair = pairs[k]
+            if pair not in seen:
+                if len(seen) >= longest:
+                    break
+                seen.add(pair)
+                margin += (2 if pair in template else 0) - self.similarity
+                if margin > most:
+                    best, most = k, margin
+        return best
+
+    def _matches(self, pairs: Sequence[tuple[str, str]], template: Bigrams) -> Iterator[tuple[float, float, int, int]]:
+        """(margin, similarity, first, last pair) of the passages that match ``template``."""
+        hits = [k for k, pair in enumerate(pairs) if pair in template]
+        at = 0
+        while at < len(hits):
+            last = self._reach(pairs, hits[at], 1, template)
+            first = self._reach(pairs, last, -1, template)
+            last = self._reach(pairs, first, 1, template)
+            own = frozenset(pairs[first:last + 1])
+            score = dice(own, template)
+            if score >= self.similarity:
+                yield (score - self.similarity) * (len(own) + len(template)), score, first, last
+                at = max(at + 1, bisect_right(hits, last))
             else:
-                if run and lines > 1:
-                    yield run
-                run, lines = None, 0
-        if run and lines > 1:
-            yield run
+                at = max(at + 1, bisect_right(hits, first))
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, similarity, start, end) of every passage that matches, in order."""
         if not text or next(self._finder.iter(text.lower()), None) is None:
             return []
-        return [(match[1], match[0], *span) for span in self._passages(text)
-                if (match := self.best(text[slice(*span)]))]
+        # In lower case only after the split, so that the words stay those of the text.
+        words = "\n".join(_WORD.findall(text)).lower().split("\n")
+        pairs = list(zip(words, words[1:]))
+        own = frozenset(pairs)
+        needed = self.similarity / (2 - self.similarity)
+        found = [(-margin, name, score, first, last) for name, template in self.templates
+                 if len(own & template) >= needed * len(template)
+                 for margin, score, first, last in self._matches(pairs, template)]
+        if not found:
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        kept: list[tuple[str, float, int, int]] = []
+        for _, name, score, first, last in sorted(found):
+            start, end = _whole_lines(text, places[first][0], places[last + 1][1])
+            if all(end <= a or start >= b for _, _, a, b in kept):
+                kept.append((name, score, start, end))
+        return sorted(kept, key=lambda match: match[2])
 
 
 _FOUND = T.ArrayType(T.StructType([

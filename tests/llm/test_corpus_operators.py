@@ -149,6 +149,21 @@ def test_licenses_on_one_line_or_wrapped():
     assert matcher.find("The driver's license was issued.") == matcher.find(None) == []
 
 
+def test_complete_licenses_in_a_row_and_notices_in_paragraphs():
+    from carelake.llm.license_templates import TEMPLATES
+    matcher = licenses.LicenseMatcher(TEMPLATES)
+    full = {name: max(texts, key=len) for name, texts in TEMPLATES.items()}
+    assert "DISCLAIMED" in full["BSD-3-Clause"] and "DISCLAIMS" in full["ISC"]
+    wrapped = {name: re.sub(r"(.{60}\S*) ", r"\1\n", text) for name, text in full.items()}
+    for name in full:
+        assert [m[0] for m in matcher.find(full[name])] == [m[0] for m in matcher.find(wrapped[name])] == [name]
+    row = [wrapped[name] for name in ("BSD-3-Clause", "ISC", "ISC", "MIT")]
+    assert [m[0] for m in matcher.find("\n\n".join(row))] == ["BSD-3-Clause", "ISC", "ISC", "MIT"]
+    text = "We wrote this over many years. It is " + full["CC-BY-4.0"][13:] + " Write to us about anything else you need."
+    (name, _, start, end), = matcher.find(text.replace("It is", "This work is"))
+    assert name == "CC-BY-4.0" and text.replace("It is", "This work is")[start:end].startswith("This work is licensed")
+
+
 def test_page_text_without_template_and_surroundings(spark):
     def page(i):
         return (f"<html><head><title>t{i}</title></head><body><div class=top>Site name</div><nav><a>m{i}</a></nav>"
