@@ -9,7 +9,8 @@ Bayes' rule combines
   documents follows its suffix. The counts behind the priors come from grouped
   aggregation over all documents.
 
-The trigram models are fitted on about ``TRAINING_ROWS`` labelled documents;
+The trigram models are fitted on about ``TRAINING_ROWS`` labelled documents of
+each language, so that rare languages have a model in tables of any size;
 everything else covers all rows. One more hypothesis, ``und``, stands for text
 in none of the languages. A document is accepted when a language reaches
 ``CONFIDENT`` of the posterior. Null and empty texts have no language and are
@@ -104,10 +105,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_models(labelled: DataFrame, rows: int = TRAINING_ROWS) -> TrigramModels:
-    """Models of the languages in ``lang``, from about ``rows`` rows picked by the hash of their text."""
+    """Models of all languages in ``lang``, each from about ``rows`` rows picked by the hash of their text."""
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     labelled = labelled.select("text", "lang").where("text != '' and lang is not null")
-    share = min(1.0, rows / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # At least the text that comes first, however few different texts a language has.
+    limits = labelled.groupBy("lang").agg(F.greatest(
+        F.min(place), (F.lit(float(rows << 30)) / F.count("*")).cast("long")).alias("limit"))
+    sample = (labelled.join(F.broadcast(limits), "lang").where(place <= F.col("limit"))
+              .select("text", "lang"))
     counts = (sample.mapInArrow(_counted, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())  # at most FEATURES a language
     languages = tuple(sorted(counts["lang"].unique()))

@@ -118,6 +118,14 @@ def test_language_from_text_alone(spark):
     assert kept.count() == 200 and kept.columns == documents(spark, rows[:1]).columns
 
 
+def test_rare_language_has_a_model(spark):
+    rows = [(i, f"the house number {i} stands near water", "aa", "h") for i in range(3000)]
+    rows += [(5000 + i, f"zug {i} fährt über brücke nacht", "bb", "h") for i in range(3)]
+    models = language.fit_models(documents(spark, rows), rows=20)
+    assert models.languages == ("aa", "bb")
+    assert models.log_likelihoods(pa.array(["brücke über nacht"])).argmax() == 1
+
+
 def test_token_counts_follow_the_tokenizer():
     from tokenizers import Tokenizer, models
     pieces = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -4.0, "▁a": -5.0, "ba": -3.5, "bab": -5.5, "▁▁": -4.0}
