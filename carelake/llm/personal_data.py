@@ -117,8 +117,7 @@ _DIGIT_WORDS = {w: str(i) for i, w in enumerate(
     ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"))}
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
 _BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]")
-_LATER_DIGIT = re.compile(rf"[\s,-]{_WORD}\b")
-_TWO_DIGITS = re.compile(rf"{_WORD}[\s,-]{{1,3}}{_WORD}")
+_TWO_DIGITS = re.compile(rf"{_WORD}[\s,-]{{1,3}}(?:{_WORD}|[0-9])")
 _SPELLED = re.compile(
     rf"\b(?:plus[\s-]{{1,3}})?{_WORD}(?:(?:[\s,-]{{1,3}}|\sdot\s)(?:{_WORD}|[0-9]+))+\b", re.I)
 _SPELLED_PART = re.compile(rf"plus|{_WORD}|dot|[0-9]", re.I)
@@ -132,7 +131,7 @@ _AT_OR_DOT = re.compile(
 def _has_signs(lower: str) -> bool:
     """Whether a lower-case text may hold an identifier in disguise; the cheap tests come first."""
     return bool("dot" in lower and re.search(r"\sdot\s", lower) or _BRACKETED.search(lower)
-                or _LATER_DIGIT.search(lower) and _TWO_DIGITS.search(lower))
+                or _TWO_DIGITS.search(lower))
 
 
 # What a transducer writes for a match: characters with their place in the match.

@@ -82,6 +82,12 @@ def test_disguised_identifiers_keep_their_place():
     assert personal_data.find_all("meet me at noon. dot the i, one of two") == []
 
 
+def test_spelled_digits_between_figures():
+    # Made-up number.
+    text = "Call +49 one 7 two 5 three 4 six 0 nine today"
+    assert [text[a:b] for _, a, b, _ in personal_data.find_all(text)] == ["+49 one 7 two 5 three 4 six 0 nine"]
+
+
 def test_redaction_leaves_other_text(spark):
     docs = documents(spark, [(1, "mail a.b@example.com now", "en", "s"), (2, None, "en", "s"), (3, "", "en", "s")])
     assert [(r.text, r.n_chars) for r in personal_data.redact_personal_data(docs).orderBy("doc_id").collect()] == [
