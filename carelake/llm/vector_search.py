@@ -3,8 +3,8 @@
 Vectors are cut into two halves and each half is quantised by its own
 codebook, so ``k`` centroids a side make ``k * k`` cells. A query walks the
 pairs of centroids in the order of their summed distance, with a heap, until
-the cells it has seen hold ``PROBED`` of all vectors; those are ranked by their
-exact inner product. To make distance agree with inner product for vectors of
+the cells it has seen hold ``PROBED`` of all vectors, and enough for a full
+answer; those are ranked by their exact inner product. To make distance agree with inner product for vectors of
 any length, each half is given one more component that brings it to the
 longest half's length.
 
@@ -150,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probed: float = P
                           .mapInPandas(with_cell, "vec_id long, vector array<float>, cell int"))
     for cell, size in entries.groupBy("cell").count().collect():  # at most CENTROIDS ** 2 cells
         index.sizes[divmod(cell, CENTROIDS)] = size
-    total = int(index.sizes.sum())
+    wanted = max(int(np.ceil(probed * index.sizes.sum())), k + 1)
     by_group = np.bincount(np.arange(len(index.sizes)) % GROUPS, index.sizes.sum(axis=1), GROUPS)
     parts = np.maximum(np.ceil(by_group / BLOCK), 1).astype(int).tolist()
     queries = usable.where("is_query").select("vec_id", "vector")
@@ -161,7 +161,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probed: float = P
             probes = []
             for vector in rows["vector"]:
                 groups: dict[int, list[int]] = {}
-                for i, j in index.probe(vector.astype(np.float64), int(np.ceil(probed * total))):
+                for i, j in index.probe(vector.astype(np.float64), wanted):
                     groups.setdefault(i % GROUPS, []).append(i * CENTROIDS + j)
                 probes.append([{"group": g, "cells": c} for g, c in groups.items()])
             yield rows.assign(probes=probes)

@@ -274,6 +274,13 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert sum(hits) >= 0.9 * 5 * len(hits)
 
 
+def test_vector_search_fills_answers_of_small_tables(spark):
+    points = np.random.default_rng(4).normal(size=(25, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<float>")
+    found = vector_search.nearest(table, F.lit(True), k=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 25
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
