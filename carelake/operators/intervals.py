@@ -44,6 +44,23 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_dat
     return j.drop("_lb", "_rb", *[f"_rk_{k}" for k in keys])
 
 
+def latest_value(points: DataFrame, changes: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
+    """``points`` with ``value`` as the key's latest row of ``changes`` on or before ``date`` has it.
+
+    Both sides have the column ``date``; ``changes`` holds one row per key and day.
+    Only distinct days are put in order, so one key's work is bounded by its days
+    of history, and its points are spread over as many tasks. NULL without a match.
+    """
+    asked = points.where(F.col(date).isNotNull()).select(*keys, date).distinct()
+    days = (asked.select("*", F.lit(True).alias("_asked"), F.lit(None).alias("_change"))
+            .unionByName(changes.select(*keys, date, F.lit(None).alias("_asked"), F.struct(value).alias("_change")))
+            .groupBy(*keys, date).agg(F.max("_asked").alias("_asked"), F.max("_change").alias("_change")))
+    latest = F.last("_change", ignorenulls=True).over(Window.partitionBy(*keys).orderBy(date))
+    found = days.select(*keys, date, "_asked", latest.alias("_latest")).where("_asked")
+    return points.join(found.drop("_asked"), [*keys, date], "left").select(
+        *points.columns, F.col(f"_latest.{value}").alias(value))
+
+
 _COMBINE = {
     "sum": lambda prefix, inner: F.coalesce(prefix, F.lit(0)) + F.coalesce(inner, F.lit(0)),
     "max": lambda prefix, inner: F.greatest(prefix, inner),
