@@ -2,68 +2,53 @@
 
 For every member-year of the summaries and each of the eleven conditions, the
 indicator is true when, within the condition's reference period ending with
-that year, the member has at least one inpatient claim or at least two other
-(outpatient or physician) claims carrying one of the condition's diagnosis
-codes. Codes are matched by prefix through an equi-join on the code's 3, 4
-and 5 character prefixes against the small (fixed-size, broadcast) code
-table, so no code is compared against every pattern.
+that year, the member has at least one inpatient claim, or at least two other
+claims or prescription fills, with a code that shows the condition. Codes,
+conditions and reference periods come from a table; diagnosis codes match
+without regard to case, spaces and dots.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import normalize_code, parse_packed_date
 from carelake.plans.staging import stage_beneficiaries
-from carelake.schemas import MEMBER_YEAR_KEY
-from carelake.sources.raw import unique_rows
-
-# Condition, reference period in years, and ICD-9 diagnosis code prefixes (no dots).
-CONDITION_ALGORITHMS = (
-    ("has_alzheimers", 3, ("3310", "3311", "3312", "3317", "2900", "2901", "2902", "2903", "2904",
-                           "2941", "2948", "797")),
-    ("has_chf", 2, ("428", "39891", "40201", "40211", "40291", "40401", "40403", "40411", "40413",
-                    "40491", "40493")),
-    ("has_ckd", 2, ("585", "586", "403", "404", "5939")),
-    ("has_cancer", 1, ("174", "175", "153", "154", "162", "185", "2330", "2331", "2332")),
-    ("has_copd", 1, ("490", "491", "492", "494", "496")),
-    ("has_depression", 1, ("2962", "2963", "2965", "3004", "309", "311")),
-    ("has_diabetes", 2, ("250", "3572", "36201", "36202", "36641")),
-    ("has_ischemic_heart", 2, ("410", "411", "412", "413", "414")),
-    ("has_osteoporosis", 1, ("7330",)),
-    ("has_ra_oa", 2, ("714", "715")),
-    ("has_stroke_tia", 1, ("430", "431", "433", "434", "435", "436")),
-)
+from carelake.schemas import CONDITION_FLAGS, MEMBER_YEAR_KEY
+from carelake.sources.raw import read_table, unique_rows
 
-# Claim tables scanned, with their number of diagnosis columns and whether they are inpatient.
-CLAIM_SOURCES = (("inpatient_claims", 10, True), ("outpatient_claims", 6, False), ("carrier_claims", 4, False))
+# Per table: service date, claim id, kind of its codes, code columns.
+CLAIM_SOURCES = {
+    "inpatient_claims": ("CLM_FROM_DT", "CLM_ID", "DX", [f"ICD9_DGNS_CD_{k}" for k in range(1, 11)]),
+    "outpatient_claims": ("CLM_FROM_DT", "CLM_ID", "DX", [f"ICD9_DGNS_CD_{k}" for k in range(1, 7)]),
+    "carrier_claims": ("CLM_FROM_DT", "CLM_ID", "DX", [f"ICD9_DGNS_CD_{k}" for k in range(1, 5)]),
+    "drug_events": ("SRVC_DT", "PDE_ID", "NDC", ["PROD_SRVC_ID"]),
+}
 
 
-def code_table(spark: SparkSession) -> DataFrame:
-    rows = [(cond, years, prefix) for cond, years, prefixes in CONDITION_ALGORITHMS for prefix in prefixes]
-    return spark.createDataFrame(rows, "condition string, lookback int, prefix string")
+def coded_claims(table: str, claims: DataFrame) -> DataFrame:
+    """``beneficiary_id, year, source, claim_id, kind, code`` of every code on the claims of ``table``."""
+    date, claim_id, kind, columns = CLAIM_SOURCES[table]
+    return claims.select(
+        F.col("DESYNPUF_ID").alias("beneficiary_id"), F.year(parse_packed_date(date)).alias("year"),
+        F.lit(table).alias("source"), F.col(claim_id).alias("claim_id"), F.lit(kind).alias("kind"),
+        F.explode(F.array_distinct(F.array(*map(normalize_code, columns)))).alias("code")).where(
+        F.col("beneficiary_id").isNotNull() & F.col("year").isNotNull() & F.col("code").isNotNull())
 
 
-def qualifying_claims(claims: list[tuple[DataFrame, int, bool]], codes: DataFrame) -> DataFrame:
-    """(beneficiary_id, condition, year, inpatient claims, other claims) with a matching code."""
-    parts = []
-    for df, n, inpatient in claims:
-        parts.append(df.select(
-            F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
-            F.lit(inpatient).alias("inpatient"),
-            F.year(parse_packed_date("CLM_FROM_DT")).alias("year"),
-            F.explode(F.array(*[normalize_code(f"ICD9_DGNS_CD_{k}") for k in range(1, n + 1)])).alias("code")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = rows.where(F.col("beneficiary_id").isNotNull() & F.col("year").isNotNull() & F.col("code").isNotNull())
-    prefixed = rows.select("*", F.explode(F.array(*[F.substring("code", 1, k) for k in (3, 4, 5)])).alias("prefix"))
-    # The code table has a fixed, small number of rows: a bounded broadcast.
-    hits = prefixed.join(F.broadcast(codes), "prefix").select(
-        "beneficiary_id", "condition", "lookback", "year", "inpatient", "claim_id").distinct()
+def qualifying_claims(coded: DataFrame, codes: DataFrame) -> DataFrame:
+    """``beneficiary_id, condition, lookback, year`` with the numbers of inpatient claims (``ip``)
+    and of other claims and fills (``other``) that show the condition."""
+    shows = codes.select(F.col("CODE_KIND").alias("kind"), normalize_code("CODE").alias("code"),
+                         F.col("CONDITION").alias("condition"), F.col("LOOKBACK_YEARS").alias("lookback")).distinct()
+    hits = coded.join(shows, ["kind", "code"]).select(
+        "beneficiary_id", "condition", "lookback", "year", "source", "claim_id").distinct()
+    inpatient = F.col("source") == "inpatient_claims"
     return hits.groupBy("beneficiary_id", "condition", "lookback", "year").agg(
-        F.count(F.when(F.col("inpatient"), 1)).alias("ip"), F.count(F.when(~F.col("inpatient"), 1)).alias("other"))
+        F.count_if(inpatient).alias("ip"), F.count_if(~inpatient).alias("other"))
 
 
 def derive_indicators(members: DataFrame, claim_counts: DataFrame) -> DataFrame:
@@ -73,16 +58,16 @@ def derive_indicators(members: DataFrame, claim_counts: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.col("year"), F.col("year") + F.col("lookback") - 1)).alias("calendar_year"))
     met = (spread.groupBy("beneficiary_id", "condition", "calendar_year")
            .agg(F.sum("ip").alias("ip"), F.sum("other").alias("other"))
-           .where((F.col("ip") >= 1) | (F.col("other") >= 2)))
-    conditions = [c for c, _, _ in CONDITION_ALGORITHMS]
-    wide = met.groupBy("beneficiary_id", "calendar_year").pivot("condition", conditions).agg(F.count(F.lit(1)))
-    base = members.dropDuplicates(MEMBER_YEAR_KEY).select("beneficiary_id", "calendar_year")
-    j = base.join(wide, ["beneficiary_id", "calendar_year"], "left")
-    return j.select("beneficiary_id", "calendar_year",
-                    *[F.coalesce(F.col(c) > 0, F.lit(False)).alias(c) for c in conditions])
+           .where((F.col("ip") >= 1) | (F.col("other") >= 2))
+           .groupBy(*MEMBER_YEAR_KEY).agg(F.collect_set("condition").alias("met")))
+    base = members.select(*MEMBER_YEAR_KEY).distinct()
+    return base.join(met, MEMBER_YEAR_KEY, "left").select(*MEMBER_YEAR_KEY, *(
+        F.coalesce(F.array_contains("met", raw), F.lit(False)).alias(flag) for raw, flag in CONDITION_FLAGS))
 
 
 def claims_chronic_condition_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
-    claims = [(unique_rows(spark, data_dir, t), n, ip) for t, n, ip in CLAIM_SOURCES]
-    counts = qualifying_claims(claims, code_table(spark))
+    coded = reduce(DataFrame.unionByName, (
+        coded_claims(table, unique_rows(spark, data_dir, table, ("DESYNPUF_ID", date, claim_id, *columns)))
+        for table, (date, claim_id, _, columns) in CLAIM_SOURCES.items()))
+    counts = qualifying_claims(coded, read_table(spark, data_dir, "condition_codes"))
     return derive_indicators(stage_beneficiaries(spark, data_dir), counts)

@@ -135,15 +135,18 @@ def readmission_censored(spark: SparkSession, data_dir: str, data_end: str = "20
     ).select("*", safe_rate("readmissions", "kept").alias("rate"))
 
 
+def fully_enrolled(member_years: DataFrame) -> DataFrame:
+    """``beneficiary_id, year`` with parts A and B in all months and no HMO."""
+    return (member_years.where((F.col("part_a_months") == 12) & (F.col("part_b_months") == 12)
+                               & (F.col("hmo_months") == 0))
+            .select("beneficiary_id", F.col("calendar_year").alias("year")).distinct())
+
+
 def readmission_continuous_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline rate over stays of members fully enrolled in parts A and B,
     outside HMOs, in the admission year."""
     eligible = filter_eligible(_readm(spark, data_dir)).withColumn("year", F.year("index_admission_date"))
-    enrolled = (stage_beneficiaries(spark, data_dir)
-                .where((F.col("part_a_months") == 12) & (F.col("part_b_months") == 12)
-                       & (F.col("hmo_months") == 0))
-                .select("beneficiary_id", F.col("calendar_year").alias("year")).distinct()
-                .withColumn("_enrolled", F.lit(True)))
+    enrolled = fully_enrolled(stage_beneficiaries(spark, data_dir)).withColumn("_enrolled", F.lit(True))
     j = eligible.join(enrolled, ["beneficiary_id", "year"], "left")
     ok = F.col("_enrolled").isNotNull()
     return j.agg(
@@ -506,6 +509,12 @@ FROM a JOIN p ON a.drg_cd = p.drg_cd WHERE a.length_of_stay_days > p.p99
 # --- further breakdowns -------------------------------------------------------------
 
 
+def readmission_by_discharge_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate by weekday of discharge, 1 Monday to 7 Sunday; NULL without a discharge date."""
+    weekday = (F.weekday("index_discharge_date") + 1).cast("int")
+    return _rate_table(filter_eligible(_readm(spark, data_dir)).withColumn("weekday", weekday), ["weekday"])
+
+
 def readmission_by_admission_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible stays, readmissions, rate and mean days to readmission per year of index admission."""
     eligible = filter_eligible(_readm(spark, data_dir))

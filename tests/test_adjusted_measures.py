@@ -1,37 +1,56 @@
-"""Planned-readmission exclusion, plan breakdown, risk adjustment and claims-based conditions."""
+"""Planned readmissions, plans, risk adjustment and claims-based conditions."""
 
 import math
+import os
+from collections import defaultdict
 from decimal import Decimal
 
-import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from carelake.functions import normalize_code, parse_packed_date
-from carelake.plans import adjusted, condition_algorithms, reports
-from carelake.plans.marts import admissions, member_dimension, readmissions
-from carelake.plans.staging import stage_beneficiaries, stage_inpatient, stage_inpatient_claims
-from carelake.schemas import INPATIENT_RAW_SCHEMA
-from carelake.session import output_path
+from carelake.functions import parse_packed_date
+from carelake.plans import adjusted, condition_algorithms, readmission_views, reports
+from carelake.plans.marts import admissions, readmissions
+from carelake.plans.staging import stage_beneficiaries, stage_inpatient
+from carelake.schemas import CONDITION_FLAGS, INPATIENT_RAW_SCHEMA
 from carelake.sources.raw import read_table
 
 
-def test_planned_readmission_on_hand_made_stays(spark):
-    # Made-up stays: member P is readmitted for a kidney transplant (planned),
-    # member Q is readmitted with an ordinary diagnosis (unplanned).
-    names = [f.name for f in INPATIENT_RAW_SCHEMA.fields]
+def _segments(spark, stays):
+    """Made-up stays: member, claim, admission, discharge, diagnoses, procedure."""
     rows = []
-    for m, c, adm, dis, dx, proc in [("P", 1, 20090101, 20090105, "4280", None),
-                                     ("P", 2, 20090110, 20090120, "5859", "5569"),
-                                     ("Q", 3, 20090101, 20090105, "4280", None),
-                                     ("Q", 4, 20090110, 20090112, "486", "9904")]:
-        r = dict.fromkeys(names)
-        r.update(DESYNPUF_ID=m, CLM_ID=c, SEGMENT=1, CLM_ADMSN_DT=adm, NCH_BENE_DSCHRG_DT=dis,
-                 ICD9_DGNS_CD_1=dx, ICD9_PRCDR_CD_1=proc, CLM_PMT_AMT=Decimal("1.00"))
-        rows.append(tuple(r[n] for n in names))
-    seg = stage_inpatient(spark.createDataFrame(rows, INPATIENT_RAW_SCHEMA))
-    out = adjusted.planned_exclusion(readmissions(admissions(seg)), adjusted.planned_claims(seg)).first()
-    assert (out.eligible, out.readmissions, out.planned_readmissions, out.unplanned_readmissions) == (4, 2, 1, 1)
-    assert out.rate == 25.0
+    for member, claim, start, end, diagnoses, procedure in stays:
+        r = dict.fromkeys(f.name for f in INPATIENT_RAW_SCHEMA.fields)
+        r.update(DESYNPUF_ID=member, CLM_ID=claim, SEGMENT=1, CLM_ADMSN_DT=start, NCH_BENE_DSCHRG_DT=end,
+                 ICD9_PRCDR_CD_1=procedure, PRVDR_NUM="H" + member, CLM_PMT_AMT=Decimal("1.00"))
+        r.update({f"ICD9_DGNS_CD_{k}": code for k, code in enumerate(diagnoses, 1)})
+        rows.append(tuple(r.values()))
+    return stage_inpatient(spark.createDataFrame(rows, INPATIENT_RAW_SCHEMA))
+
+
+@pytest.mark.parametrize("diagnosis, procedure, planned", [
+    ("4280", "55.69", 1), ("v58.11", None, 1), ("4280", "3961", 0), ("7862", "3961", 1), ("7862", "9904", 0),
+    ("5569", None, 0), (None, None, 0)])
+def test_planned_readmissions(spark, diagnosis, procedure, planned):
+    segments = _segments(spark, [("P", 1, 20090101, 20090105, ["4280"], None),
+                                 ("P", 2, 20090110, 20090120, [diagnosis], procedure)])
+    lists = spark.createDataFrame([("5569", "planned_procedure"), ("V5811", "planned_diagnosis"),
+                                   ("3961", "possible_procedure"), ("428.0", "acute_diagnosis")] * 2,
+                                  "CODE string, CODE_LIST string")
+    out = adjusted.planned_exclusion(readmissions(admissions(segments)), adjusted.planned_claims(segments, lists)).first()
+    assert (out.eligible, out.readmissions, out.planned_readmissions, out.unplanned_readmissions) == (
+        2, 1, planned, 1 - planned)
+
+
+def test_only_the_worst_category_of_a_family_counts(spark):
+    segments = _segments(spark, [("A", 1, 20090101, 20090105, ["428.0", "4281", "25000", "999"], None),
+                                 ("B", 2, 20090101, 20090105, ["4280", "4280"], None),
+                                 ("C", 3, 20090101, 20090105, ["999"], None)])
+    categories = spark.createDataFrame([("4280", "C1", "F1", 0.2), ("4281", "C2", "F1", 0.5), ("250.00", "C3", "F2", 0.1),
+                                        ("4280", "C1", "F1", 0.2)],
+                                       "DGNS_CD string, CATEGORY_CD string, FAMILY_CD string, RISK_WEIGHT double")
+    risks = {r.beneficiary_id: float(r.risk) for r in adjusted.stay_risks(segments, categories).collect()}
+    assert risks == {"A": 0.6, "B": 0.2}
 
 
 def test_measure_laws(spark, sf001):
@@ -39,43 +58,49 @@ def test_measure_laws(spark, sf001):
     p = adjusted.planned_readmission_exclusion(spark, sf001).first()
     assert p.eligible == h.eligible and p.readmissions == h.readmissions
     assert p.planned_readmissions + p.unplanned_readmissions == p.readmissions
-    plans = adjusted.readmission_by_plan(spark, sf001).collect()
-    assert sum(r.eligible for r in plans) == h.eligible
-    assert sum(r.readmissions for r in plans) == h.readmissions
+    for job in (adjusted.readmission_by_plan, readmission_views.readmission_by_discharge_weekday):
+        rows = job(spark, sf001).collect()
+        assert (sum(r.eligible for r in rows), sum(r.readmissions for r in rows)) == (h.eligible, h.readmissions)
     risk = adjusted.risk_adjusted_readmission(spark, sf001).collect()
-    assert sum(r.eligible for r in risk) == h.eligible
-    assert sum(r.observed for r in risk) == h.readmissions
-    # A logistic model with an intercept is calibrated in the large.
-    assert math.isclose(sum(r.expected for r in risk), h.readmissions, rel_tol=0.05)
-
-
-def test_condition_algorithms_brute_force(spark, sf0001):
-    got = condition_algorithms.claims_chronic_condition_algorithms(spark, sf0001).toPandas()
-    members = stage_beneficiaries(spark, sf0001).select("beneficiary_id", "calendar_year").distinct().toPandas()
-    claims = []
-    for t, n, ip in condition_algorithms.CLAIM_SOURCES:
-        df = read_table(spark, sf0001, t).distinct()
-        claims.append(df.select(F.col("DESYNPUF_ID").alias("m"), F.col("CLM_ID").alias("c"), F.lit(ip).alias("ip"),
-                                F.year(parse_packed_date("CLM_FROM_DT")).alias("y"),
-                                F.array(*[normalize_code(f"ICD9_DGNS_CD_{k}") for k in range(1, n + 1)]).alias("codes"))
-                      .toPandas())
-    claims = pd.concat(claims)
-    expected = {}
-    for cond, lookback, prefixes in condition_algorithms.CONDITION_ALGORITHMS:
-        hit = {}
-        for r in claims.itertuples():
-            if r.m is None or pd.isna(r.y):
-                continue
-            if any(code is not None and code.startswith(prefixes) for code in r.codes):
-                hit.setdefault((r.m, int(r.y)), set()).add((r.c, r.ip))
-        for mem in members.itertuples():
-            found = set()
-            for y in range(mem.calendar_year - lookback + 1, mem.calendar_year + 1):
-                found |= hit.get((mem.beneficiary_id, y), set())
-            ip = sum(1 for _, i in found if i)
-            other = sum(1 for _, i in found if not i)
-            expected[(mem.beneficiary_id, mem.calendar_year, cond)] = ip >= 1 or other >= 2
-    for r in got.itertuples():
-        for cond, _, _ in condition_algorithms.CONDITION_ALGORITHMS:
-            assert bool(getattr(r, cond)) == expected[(r.beneficiary_id, r.calendar_year, cond)], (r, cond)
-    assert len(got) == len(members)
+    assert (sum(r.eligible for r in risk), sum(r.observed for r in risk)) == (h.eligible, h.readmissions)
+    assert math.isclose(sum(r.expected for r in risk), h.readmissions, rel_tol=1e-9)
+
+
+def test_full_measure_expects_what_it_observes(spark, sf001):
+    rows = adjusted.full_readmission_measure(spark, sf001).collect()
+    enrolled = readmission_views.readmission_continuous_enrollment(spark, sf001).first()
+    assert 0 < sum(r.index_stays for r in rows) <= enrolled.enrolled
+    assert 0 < sum(r.observed for r in rows) <= enrolled.readmissions
+    assert math.isclose(sum(r.expected for r in rows), sum(r.observed for r in rows), rel_tol=1e-9)
+    assert {r.age_band for r in rows} <= {label for label, _ in readmission_views.AGE_BANDS[1:]}
+
+
+def test_condition_algorithms_brute_force(spark, odd_dir, sf0001):
+    for folder in (sf0001, odd_dir):
+        if os.path.isdir(folder):
+            _compare_conditions(spark, folder)
+
+
+def _plain(code):
+    return (code or "").upper().replace(" ", "").replace(".", "")
+
+
+def _compare_conditions(spark, folder):
+    shown = defaultdict(set)
+    for r in read_table(spark, folder, "condition_codes").collect():
+        shown[r.CODE_KIND, _plain(r.CODE)].add((r.CONDITION, r.LOOKBACK_YEARS))
+    claims = defaultdict(set)
+    for table, (date, claim_id, kind, columns) in condition_algorithms.CLAIM_SOURCES.items():
+        rows = read_table(spark, folder, table).select(
+            "DESYNPUF_ID", F.year(parse_packed_date(date)).alias("year"), claim_id, *columns).collect()
+        for member, year, claim, *codes in rows:
+            for code in codes:
+                for condition, years in shown.get((kind, _plain(code)), ()) if year and _plain(code) else ():
+                    for y in range(year, year + years):
+                        claims[member, y, condition].add((table, year, claim))
+    got = condition_algorithms.claims_chronic_condition_algorithms(spark, folder).collect()
+    assert len(got) == stage_beneficiaries(spark, folder).select("beneficiary_id", "calendar_year").distinct().count()
+    for r in got:
+        for raw, flag in CONDITION_FLAGS:
+            found = claims[r.beneficiary_id, r.calendar_year, raw]
+            assert r[flag] == (len(found) >= 2 or any(t == "inpatient_claims" for t, *_ in found)), (r, flag)
