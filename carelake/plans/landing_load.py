@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.schemas import LANDING_INPATIENT_COLUMNS, LANDING_MEMBER_COLUMNS
-from carelake.session import output_path
+from carelake.session import matching_paths, output_path
 from carelake.sources.landing import accepted, bind_records, infer_types, rejected
 from carelake.sources.raw import data_key, read_table
 
@@ -125,7 +125,7 @@ def load_with_ledger(lines: DataFrame, out_dir: str) -> DataFrame:
     return the ledger: one row per file with its counts."""
     spark = lines.sparkSession
     ledger, load = f"{out_dir}/ledger", 0
-    if _exists(spark, ledger):
+    if matching_paths(spark, ledger):
         done = spark.read.parquet(ledger)
         load = done.agg(F.max("load")).first()[0] + 1
         lines = lines.join(done.select("FILE_NAME"), "FILE_NAME", "left_anti").select(*lines.columns)
@@ -136,12 +136,6 @@ def load_with_ledger(lines: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(ledger).drop("load")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def landing_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_with_ledger(read_table(spark, data_dir, "landing_lines"),
                             output_path(spark, "landing_ledger", data_key(data_dir)))

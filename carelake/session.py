@@ -41,6 +41,13 @@ def write_table(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = (),
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, in any store that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath()) for status in found or ()]
+
+
 _STAGES: dict[int, str] = {}
 
 

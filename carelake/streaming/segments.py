@@ -24,7 +24,7 @@ from carelake.functions import month_bucket, parse_packed_date
 from carelake.plans.audits import utc_date
 from carelake.plans.claims import CURRENT_SEGMENTS_SQL, current_segments
 from carelake.plans.marts import FCT_READMISSION_SQL, admissions, readmissions
-from carelake.plans.segments import merge_batch, read_current
+from carelake.plans.segments import merge_batch, read_current, stored_versions
 from carelake.plans.staging import packed_date_sql, stage_inpatient
 from carelake.schemas import INPATIENT_RAW_SCHEMA
 from carelake.session import cut_lineage, output_path, release
@@ -78,8 +78,8 @@ def refresh_readmissions(stream: DataFrame, out_dir: str) -> None:
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         merge_batch(batch, segments, quarantine, f"epoch_{epoch_id}")
-        log = batch.sparkSession.read.parquet(segments)
-        # The log keeps replaced versions. So members who lost a claim to another are found
+        log = stored_versions(batch.sparkSession, segments)
+        # The table keeps what this batch replaced. So members who lost a claim to another are found
         # here as well, on a replay as on the first try.
         claims = log.where(F.col("batch_id") == f"epoch_{epoch_id}").select("CLM_ID").distinct()
         touched = cut_lineage(log.join(claims, "CLM_ID", "left_semi").select("DESYNPUF_ID")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelake.functions import month_bucket, parse_packed_date
 from carelake.plans.claims import current_segments
 from carelake.plans.marts import admissions, readmissions
-from carelake.plans.segments import merge_batch, read_current
+from carelake.plans.segments import FOLD_AFTER, apply_delivery, merge_batch, read_current, stored_versions
 from carelake.plans.staging import stage_inpatient
 from carelake.sources.raw import read_table
 from carelake.streaming import segments as streams
@@ -49,6 +49,26 @@ def test_upsert_order_and_replay_do_not_matter(spark, raw, tmp_path):
         assert spark.read.parquet(back + "/q").count() == nulls
 
 
+def test_deliveries_of_one_year_add_up(spark, raw, tmp_path):
+    year = raw.where(F.year("RECEIVED_TS") == 2009)
+    part = F.pmod(F.xxhash64(*raw.columns), F.lit(3))
+    expected = current_segments(year).persist()
+    for name, order in (("a", [0, 1, 2, 1]), ("b", [2, 1, 0])):
+        for i in order:
+            got = apply_delivery(year.where(part == i), f"{tmp_path}/{name}/t", f"{tmp_path}/{name}/q")
+        assert same_rows(got, expected)
+        assert spark.read.parquet(f"{tmp_path}/{name}/q").count() == year.where("CLM_ID IS NULL").count()
+
+
+def test_reads_stay_bounded_over_many_batches(spark, raw, tmp_path):
+    target, part = f"{tmp_path}/t", F.pmod(F.xxhash64("CLM_ID", "RECEIVED_TS"), F.lit(20))
+    rows = raw.where("CLM_ID IS NOT NULL").limit(400).persist()
+    for i in [*range(20), 19, 3]:
+        merge_batch(rows.where(part == i), target, f"{tmp_path}/q", f"b{i}")
+        assert stored_versions(spark, target).select("batch_id").distinct().count() <= FOLD_AFTER + 1
+    assert same_rows(read_current(spark, target, raw.columns), current_segments(rows))
+
+
 def test_streams_survive_restarts(spark, raw, tmp_path):
     src = str(tmp_path / "landing")
     os.makedirs(src)
