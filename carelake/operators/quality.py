@@ -1,15 +1,16 @@
 """Data-quality checks as DataFrames of failures.
 
-Row-level checks (not-null, accepted range) of one table are fused into a
-single aggregation; key checks (unique, unique combination, accepted values)
-are one ``groupBy`` each. All of them return counts, never rows on the
-driver, so they scale with the table.
+A suite reads each table once: its key checks (unique, unique combination,
+accepted values) are the grouping sets of one aggregation, which also counts the
+rows that fail row-level checks (not-null, accepted range). Nothing but counts
+leaves the executors, so a suite scales with its tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ def _out_of_range(c: Column, lo, hi, inclusive: bool) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+# Checks that count rows per key; all others look at single rows.
+KEY_KINDS = ("unique", "unique_combination", "accepted_values")
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared data check on a model."""
@@ -67,6 +72,38 @@ class Check:
         return ",".join(self.columns)
 
 
+def _model_failures(df: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame:
+    """``_order, failures`` of all checks of one model, from a single pass over it.
+
+    Every set of key columns is a grouping set, and the empty set carries the
+    row-level checks, so each task reduces its rows to one count per key.
+    """
+    columns = sorted({c for _, chk in checks if chk.kind in KEY_KINDS for c in chk.columns})
+    sets = sorted({tuple(sorted(chk.columns)) if chk.kind in KEY_KINDS else () for _, chk in checks})
+
+    def level(of: Sequence[str]) -> int:  # as grouping_id numbers it: a bit per column left out
+        return sum(1 << i for i, c in enumerate(reversed(columns)) if c not in of)
+
+    row_checks = [(i, chk) for i, chk in checks if chk.kind not in KEY_KINDS]
+    bad_rows = [F.count_if(F.col(chk.columns[0]).isNull() if chk.kind == "not_null"
+                           else _out_of_range(F.col(chk.columns[0]), chk.lo, chk.hi, True)).alias(f"_bad{i}")
+                for i, chk in row_checks]
+    counted = [F.count(F.lit(1)).alias("_n"), *bad_rows]
+    groups = df.groupingSets(sets, *columns).agg(F.grouping_id().alias("_level"), *counted) \
+        if columns else df.agg(F.lit(0).alias("_level"), *counted)
+    failures = []
+    for i, chk in checks:
+        if chk.kind not in KEY_KINDS:
+            failed = F.sum(F.when(F.col("_level") == level(()), F.col(f"_bad{i}")))
+        else:
+            value = F.col(chk.columns[0])
+            bad = {"unique": value.isNotNull() & (F.col("_n") > 1), "unique_combination": F.col("_n") > 1,
+                   "accepted_values": value.isNotNull() & ~value.isin(*chk.values)}[chk.kind]
+            failed = F.count_if((F.col("_level") == level(chk.columns)) & bad)
+        failures.append(F.struct(F.lit(i).alias("_order"), F.coalesce(failed, F.lit(0)).alias("failures")))
+    return groups.agg(F.array(*failures).alias("_all")).select(F.inline("_all"))
+
+
 def evaluate_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate every check and report (model, check, columns, failures, passed).
 
@@ -75,43 +112,11 @@ def evaluate_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Da
     combinations (NULL equal to NULL); accepted_values counts distinct
     non-NULL values outside the list.
     """
-    parts = []
-    order = {id(c): i for i, c in enumerate(checks)}
-    by_model: dict[str, list[Check]] = {}
-    for chk in checks:
-        by_model.setdefault(chk.model, []).append(chk)
-    for model, model_checks in by_model.items():
-        df = tables[model]
-        row_checks = [c for c in model_checks if c.kind in ("not_null", "accepted_range")]
-        if row_checks:
-            aggs = []
-            for i, c in enumerate(row_checks):
-                col = F.col(c.columns[0])
-                bad = col.isNull() if c.kind == "not_null" else _out_of_range(col, c.lo, c.hi, True)
-                aggs.append(F.count(F.when(bad, 1)).alias(f"f{i}"))
-            wide = df.agg(*aggs)
-            parts.append(wide.select(F.inline(F.array(*[
-                F.struct(F.lit(c.model).alias("model"), F.lit(c.kind).alias("check"),
-                         F.lit(c.columns_text).alias("columns"),
-                         F.col(f"f{i}").cast("bigint").alias("failures"),
-                         F.lit(order[id(c)]).alias("_order"))
-                for i, c in enumerate(row_checks)]))))
-        for c in model_checks:
-            if c.kind == "unique":
-                bad = check_unique(df, c.columns[0])
-            elif c.kind == "unique_combination":
-                bad = check_unique_combination(df, c.columns)
-            elif c.kind == "accepted_values":
-                bad = check_accepted_values(df, c.columns[0], c.values)
-            else:
-                continue
-            parts.append(bad.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-                F.lit(c.model).alias("model"), F.lit(c.kind).alias("check"),
-                F.lit(c.columns_text).alias("columns"), "failures",
-                F.lit(order[id(c)]).alias("_order")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.orderBy("_order")
-            .select("model", "check", "columns", "failures",
-                    (F.col("failures") == 0).alias("passed")))
+    by_model: dict[str, list[tuple[int, Check]]] = {}
+    for i, chk in enumerate(checks):
+        by_model.setdefault(chk.model, []).append((i, chk))
+    failures = reduce(DataFrame.unionByName, (_model_failures(tables[m], own) for m, own in by_model.items()))
+    declared = F.array(*(F.struct(F.lit(c.model).alias("model"), F.lit(c.kind).alias("check"),
+                                  F.lit(c.columns_text).alias("columns")) for c in checks))
+    return (failures.withColumn("_check", F.get(declared, F.col("_order"))).orderBy("_order")
+            .select("_check.*", "failures", (F.col("failures") == 0).alias("passed")))
