@@ -11,31 +11,38 @@ Texts are counted word by word, which is exact as long as no piece reaches
 over the start of a word; vocabularies that have such pieces are counted text
 by text. Null and empty texts have no tokens.
 
-The vocabulary is fitted on the word counts of all texts, of which the
-``FITTED_WORDS`` most frequent words are used.
+Where a tokenizer comes without such scores, they are estimated: its pieces
+stay as published, and each piece's probability follows from how often the
+tokenizer uses it in all texts. Tasks count pieces, so whatever the size of the
+corpus, one number per piece is shuffled and collected.
 """
 
 from __future__ import annotations
 
-import io
 import math
+import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-
-from carelake.session import cut_lineage, release
+from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-#: Pieces of a fitted vocabulary, and the words that it is fitted on.
-PIECES, FITTED_WORDS = 32_000, 200_000
+#: File of the tokenizer whose pieces are scored.
+PIECES_FILE = "piece_bpe_32k.model"
+SCORE_STEP = 2.0**-12
+#: Different words that a task gathers before it splits them into pieces.
+GATHERED = 500_000
 #: Words whose counts a Python worker remembers, and the longest of them.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
 
@@ -125,50 +132,56 @@ class UnigramVocabulary:
         return sum(map(self._counts.__getitem__, self._segments.findall(" " + text))) if text else 0
 
 
-def _frequent_words(texts: DataFrame, text: str) -> list[tuple[str, int]]:
-    """About the ``FITTED_WORDS`` most frequent words with their counts, in a fixed order."""
-    words = cut_lineage(texts.select(F.explode(F.regexp_extract_all(text, F.lit(r"\S{1,64}"), F.lit(0))).alias("word"))
-                        .groupBy("word").agg(F.count("*").alias("n")))
-    least, share, room = 1, 1.0, FITTED_WORDS
-    for n, size in sorted(words.groupBy("n").agg(F.count("*")).collect(), reverse=True):
-        least, share = n, min(1.0, room / size)
-        room -= size
-        if room <= 0:
-            break
-    # Of the words that are just frequent enough, as many as there is room for.
-    picked = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))
-    rows = words.where((F.col("n") > least) | (F.col("n") == least) & picked).collect()
-    release(words)
-    return sorted((r.word, r.n) for r in rows)
-
-
-def fit_tokenizer(texts: DataFrame, text: str = "text", pieces: int = PIECES) -> bytes | None:
-    """A SentencePiece unigram model of the text column ``text``; None if there are no words."""
-    from sentencepiece import SentencePieceTrainer
-
-    words = _frequent_words(texts, text)
-    if not words:
-        return None
-    model = io.BytesIO()
-    SentencePieceTrainer.train(
-        sentence_iterator=(f"{word}\t{n}" for word, n in words), input_format="tsv", model_writer=model,
-        model_type="unigram", vocab_size=pieces, hard_vocab_limit=False, byte_fallback=True,
-        normalization_rule_name="identity", remove_extra_whitespaces=False, num_threads=4, minloglevel=2)
-    return model.getvalue()
+def _ordinary_pieces(tokenizer: SentencePieceProcessor) -> list[int]:
+    return [i for i in range(tokenizer.get_piece_size())
+            if not (tokenizer.is_byte(i) or tokenizer.is_control(i) or tokenizer.is_unknown(i))]
 
 
 def load_vocabulary(model: bytes) -> UnigramVocabulary:
     """The ordinary pieces of a SentencePiece unigram model, with their scores."""
-    from sentencepiece import SentencePieceProcessor
     from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
     if ModelProto.FromString(model).trainer_spec.model_type != TrainerSpec.UNIGRAM:
         raise ValueError("not a unigram model: its scores are no log-probabilities")
-    pieces = SentencePieceProcessor(model_proto=model)
-    ids = range(pieces.get_piece_size())
-    plain = (i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i)))
-    return UnigramVocabulary({pieces.id_to_piece(i): pieces.get_score(i) for i in plain},
-                             byte_pieces=any(map(pieces.is_byte, ids)))
+    tokenizer = SentencePieceProcessor(model_proto=model)
+    return UnigramVocabulary({tokenizer.id_to_piece(i): tokenizer.get_score(i) for i in _ordinary_pieces(tokenizer)},
+                             byte_pieces=any(map(tokenizer.is_byte, range(tokenizer.get_piece_size()))))
+
+
+def score_pieces(texts: DataFrame, model: bytes, text: str = "text") -> UnigramVocabulary:
+    """The pieces of any SentencePiece ``model``, scored by their use in the column ``text``.
+
+    Each piece counts once more than it occurs, so pieces without any use, and
+    tables without any word, still give a vocabulary. Scores are rounded to
+    multiples of ``SCORE_STEP``: their sums are then exact, and so are ties.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = SentencePieceProcessor(model_proto=model)
+        used, words = np.zeros(tokenizer.get_piece_size(), dtype="int64"), Counter()
+
+        def split_words() -> None:
+            for ids, n in zip(tokenizer.encode(list(words), num_threads=1), words.values()):
+                for i in ids:
+                    used[i] += n
+            words.clear()
+
+        for batch in batches:
+            for value in batch.column(0):
+                words.update((value.as_py() or "").split())
+                if len(words) >= GATHERED:
+                    split_words()
+        split_words()
+        pieces = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pieces, used[pieces]], ["piece", "n"])
+
+    rows = texts.select(text).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    used = {r.piece: r.n for r in rows.collect()}  # at most one row per piece
+    tokenizer = SentencePieceProcessor(model_proto=model)
+    pieces = _ordinary_pieces(tokenizer)
+    total = sum(used.get(i, 0) + 1 for i in pieces)
+    return UnigramVocabulary({
+        tokenizer.id_to_piece(i): round(math.log((used.get(i, 0) + 1) / total) / SCORE_STEP) * SCORE_STEP
+        for i in pieces}, byte_pieces=True)
 
 
 _LOADED: dict[str, UnigramVocabulary] = {}
@@ -190,9 +203,12 @@ def token_count(text: str, vocabulary: UnigramVocabulary) -> Column:
     return count(text)
 
 
-def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document under a unigram vocabulary fitted on all documents."""
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under a public vocabulary scored on all documents.
+
+    ``tokenizer_dir`` holds the tokenizer's files; by default the folder named by TOKENIZER_DIR.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = fit_tokenizer(docs)
-    vocabulary = load_vocabulary(model) if model else UnigramVocabulary({}, byte_pieces=True)
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as file:
+        vocabulary = score_pieces(docs, file.read())
     return docs.select("doc_id", token_count("text", vocabulary).alias("n_tokens"))
