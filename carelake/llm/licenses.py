@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 from carelake.llm.license_templates import TEMPLATES
 
 SIMILARITY = 0.85
+#: How many times longer than its different bigrams a passage may be.
+REPEATING = 4
 
 _WORD = re.compile(r"[^\W_]+")
 _REST_OF_LINE = re.compile(r"(?:[^\w\n]|_)*(?:\n|\Z)")
@@ -85,7 +87,8 @@ class LicenseMatcher:
         longest = len(template) * (2 - self.similarity) / self.similarity
         seen: set[tuple[str, str]] = set()
         best, margin, most = start, 0.0, 0.0
-        for k in range(start, len(pairs) if step > 0 else -1, step):
+        end = start + step * int(REPEATING * longest)
+        for k in range(start, min(end, len(pairs)) if step > 0 else max(end, -1), step):
             pair = pairs[k]
             if pair not in seen:
                 if len(seen) >= longest:
@@ -127,12 +130,13 @@ class LicenseMatcher:
         if not found:
             return []
         places = [m.span() for m in _WORD.finditer(text)]
-        kept: list[tuple[str, float, int, int]] = []
+        kept: list[tuple[str, float, int, int]] = []  # in order of their starts
         for _, name, score, first, last in sorted(found):
             start, end = _whole_lines(text, places[first][0], places[last + 1][1])
-            if all(end <= a or start >= b for _, _, a, b in kept):
-                kept.append((name, score, start, end))
-        return sorted(kept, key=lambda match: match[2])
+            i = bisect_right(kept, start, key=lambda match: match[2])
+            if (i == 0 or kept[i - 1][3] <= start) and (i == len(kept) or end <= kept[i][2]):
+                kept.insert(i, (name, score, start, end))
+        return kept
 
 
 _FOUND = T.ArrayType(T.StructType([
