@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import sys
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -142,16 +143,40 @@ def test_token_counts_follow_the_tokenizer():
     assert counts.count(None) == counts.count("") == 0
 
 
-def test_fitted_vocabulary_counts_as_its_tokenizer(spark, sf001):
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder")
+def test_scored_pieces_count_as_a_unigram_tokenizer(spark, sf001):
     from sentencepiece import SentencePieceProcessor
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    model = token_counts.fit_tokenizer(docs)
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    texts = [r.text for r in docs.where("text != ''").limit(300).collect()]
-    counts = token_counts.load_vocabulary(model)
-    assert [counts.count(t) for t in texts] == [len(tokenizer.encode(t)) for t in texts]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.PIECES_FILE), "rb") as file:
+        published = file.read()
+    counts = token_counts.score_pieces(docs, published)
+    # The same pieces and scores as a model of the library itself.
+    model = ModelProto.FromString(published)
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    model.normalizer_spec.name, model.normalizer_spec.precompiled_charsmap = "identity", b""
+    model.normalizer_spec.remove_extra_whitespaces = False
+    for piece in model.pieces:
+        piece.score = counts.scores.get(piece.piece, piece.score)
+    tokenizer = SentencePieceProcessor(model_proto=model.SerializeToString())
+    own = token_counts.load_vocabulary(model.SerializeToString())
+    assert own.scores == counts.scores
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    # The library adds up scores in single precision, which is exact for short texts only.
+    words = sorted({word for text in texts.values() for word in (text or "").split(" ") if len(word) < 100})
+    for phrase in [*words, *map(" ".join, zip(words[::50], words[1::50], words[2::50]))]:
+        assert own.count(phrase) == len(tokenizer.encode(phrase)), phrase
     got = {r.doc_id: r.n_tokens for r in token_counts.document_token_counts(spark, sf001).collect()}
-    assert all(got[r.doc_id] == len(tokenizer.encode(r.text or "")) for r in docs.limit(100).collect())
+    assert got == {doc_id: own.count(text) for doc_id, text in texts.items()}
+    assert sum(got.values()) == pytest.approx(sum(len(tokenizer.encode(t or "")) for t in texts.values()), rel=1e-3)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder")
+def test_tables_without_words_have_no_tokens(spark, tmp_path):
+    for name, rows in (("blank", [(1, None), (2, "")]), ("empty", [])):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        got = token_counts.document_token_counts(spark, f"{tmp_path}/{name}").collect()
+        assert [r.n_tokens for r in got] == [0] * len(rows)
 
 
 def test_licenses_on_one_line_or_wrapped():
@@ -178,6 +203,17 @@ def test_complete_licenses_in_a_row_and_notices_in_paragraphs():
     assert name == "CC-BY-4.0" and text.replace("It is", "This work is")[start:end].startswith("This work is licensed")
 
 
+def test_long_repetitive_texts_take_seconds():
+    from carelake.llm.license_templates import TEMPLATES
+    notice = TEMPLATES["MIT"][0] + "\n"
+    started = time.process_time()
+    found = licenses.LicenseMatcher(TEMPLATES).find(notice * (1_000_000 // len(notice)))
+    assert len(found) == 1_000_000 // len(notice)
+    for part in ("<b></i>", "<b><li></li>", "<ul><li><b></ul></p>", "<td><p></div>"):
+        page_text.main_text(part * (1_000_000 // len(part)) + "end")
+    assert time.process_time() - started < 60
+
+
 def test_page_text_without_template_and_surroundings(spark):
     def page(i):
         return (f"<html><head><title>t{i}</title></head><body><div class=top>Site name</div><nav><a>m{i}</a></nav>"
