@@ -10,7 +10,8 @@ Inside a task, pairs are counted by direct addressing: the most frequent
 symbols are ranked, and the square of their ranks is split into tiles. A tile
 that receives many pairs is a dense array filled by ``bincount``. Pairs in thin
 tiles, or with an unranked symbol, are sorted and counted as coordinates.
-Only these partial counts are shuffled.
+Only these partial counts are shuffled, each under one hash; the parts of the
+few frequent pairs are looked up afterwards.
 
 Symbols are 64-bit hashes of a language and its words, so no vocabulary is
 sent to the tasks; what they receive has a fixed size: the ranked symbols, and a
@@ -41,7 +42,7 @@ LEAST_COUNT, LONGEST_PHRASE, BEST = 100, 5, 2000
 TILE, TILES, DENSE_FROM = 512, 4, 4096
 #: Bits of the table of frequent symbols, and pairs that a task collects before it sorts them.
 TABLE_BITS, SORTED_AT_ONCE = 1 << 25, 2_000_000
-_PAIRS = pa.schema([("symbol", pa.int64()), ("left", pa.int64()), ("right", pa.int64()), ("n", pa.int64())])
+_COUNTS = ["symbol", "n"]
 
 
 def _pair_symbols(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -61,7 +62,7 @@ class PairCounter:
         self._order = np.argsort(ranked)
         self._sorted = ranked[self._order]
         self._dense: dict[int, np.ndarray] = {}
-        self._thin: list[tuple[np.ndarray, np.ndarray]] = []
+        self._thin: list[np.ndarray] = []
         self._waiting = 0
 
     def _ranks(self, symbols: np.ndarray) -> np.ndarray:
@@ -82,16 +83,15 @@ class PairCounter:
                 cells = np.bincount(a[inside] % TILE * TILE + b[inside] % TILE, minlength=TILE * TILE)
                 self._dense[t] = self._dense[t] + cells if t in self._dense else cells
                 thin &= ~inside
-        self._thin.append((left[thin], right[thin]))
+        self._thin.append(_pair_symbols(left[thin], right[thin]))
         self._waiting += int(thin.sum())
         if self._waiting >= SORTED_AT_ONCE:
             yield self._count_thin()
 
     def _count_thin(self) -> pa.RecordBatch:
-        left, right = (np.concatenate(side) for side in zip(*self._thin))
+        symbols, n = np.unique(np.concatenate(self._thin), return_counts=True)
         self._thin, self._waiting = [], 0
-        symbols, first, n = np.unique(_pair_symbols(left, right), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([symbols, left[first], right[first], n], schema=_PAIRS)
+        return pa.RecordBatch.from_arrays([symbols, n], _COUNTS)
 
     def finish(self) -> Iterator[pa.RecordBatch]:
         if self._thin:
@@ -101,7 +101,7 @@ class PairCounter:
             used = np.flatnonzero(cells)
             left = self.ranked[row * TILE + used // TILE]
             right = self.ranked[column * TILE + used % TILE]
-            yield pa.RecordBatch.from_arrays([_pair_symbols(left, right), left, right, cells[used]], schema=_PAIRS)
+            yield pa.RecordBatch.from_arrays([_pair_symbols(left, right), cells[used]], _COUNTS)
 
 
 def _in_table(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -109,34 +109,65 @@ def _in_table(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (bit & 7).astype("uint8") & 1).astype(bool)
 
 
-def _frequent_only(symbols: np.ndarray, at: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    kept = _in_table(table, symbols)
-    return symbols[kept], at[kept]
+def frequent_runs(words: DataFrame, table: np.ndarray) -> DataFrame:
+    """The word hashes ``words.words`` without rare ones. Rows are joined to long ones; a 0
+    stands wherever words don't follow each other."""
+    shared = SparkSession.active().sparkContext.broadcast(table)
 
-
-def count_neighbours(runs: DataFrame, tables: list[np.ndarray], ranked: np.ndarray) -> DataFrame:
-    """``symbol, left, right, n``: how often two symbols of the level that ``tables`` lead
-    to follow each other in the word hashes ``runs.words``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.diff(batch.column(0).offsets.to_numpy())
+            symbols = batch.column(0).flatten().to_numpy()
+            at = np.arange(len(symbols)) + np.repeat(np.arange(len(lengths)), lengths)
+            kept = _in_table(shared.value, symbols)
+            symbols, at = symbols[kept], at[kept]
+            run = np.append(np.insert(symbols, np.flatnonzero(np.diff(at) > 1) + 1, 0), 0)
+            yield pa.RecordBatch.from_arrays([pa.array([run], pa.list_(pa.int64()))], names=["symbols"])
+
+    return words.select("words").mapInArrow(keep, "symbols array<long>")
+
+
+def _neighbours(runs: pa.Array, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Left and right symbols of all pairs at the level that ``tables`` lead to."""
+    symbols = runs.flatten().to_numpy()
+    at = np.flatnonzero(symbols)
+    symbols = symbols[at]
+    for table in tables:
+        follows = np.flatnonzero(np.diff(at) == 1)
+        symbols, at = _pair_symbols(symbols[follows], symbols[follows + 1]), at[follows]
+        kept = _in_table(table, symbols)
+        symbols, at = symbols[kept], at[kept]
+    follows = np.flatnonzero(np.diff(at) == 1)
+    return symbols[follows], symbols[follows + 1]
+
+
+def count_pairs(runs: DataFrame, tables: list[np.ndarray], ranked: np.ndarray) -> DataFrame:
+    """``symbol, n``: how often each pair of neighbouring symbols occurs, as partial counts."""
     shared = SparkSession.active().sparkContext.broadcast((tables, ranked))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, ranked = shared.value
         counter = PairCounter(ranked)
         for batch in batches:
-            words = batch.column(0)
-            # A gap in the numbering after each run keeps its last word from the next run's first.
-            lengths = np.diff(words.offsets.to_numpy())
-            symbols = words.flatten().to_numpy()
-            at = np.arange(len(symbols)) + np.repeat(np.arange(len(lengths)), lengths)
-            symbols, at = _frequent_only(symbols, at, tables[0])
-            for table in tables[1:]:
-                follows = np.flatnonzero(np.diff(at) == 1)
-                symbols, at = _frequent_only(_pair_symbols(symbols[follows], symbols[follows + 1]), at[follows], table)
-            follows = np.flatnonzero(np.diff(at) == 1)
-            yield from counter.add(symbols[follows], symbols[follows + 1])
+            yield from counter.add(*_neighbours(batch.column(0), tables))
         yield from counter.finish()
 
-    return runs.select("words").mapInArrow(count, "symbol long, left long, right long, n long")
+    return runs.mapInArrow(count, "symbol long, n long")
+
+
+def pair_parts(runs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """``symbol, left, right`` of the pairs that the last of ``tables`` lets pass."""
+    shared = SparkSession.active().sparkContext.broadcast(tables)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = _neighbours(batch.column(0), shared.value[:-1])
+            symbols, first = np.unique(_pair_symbols(left, right), return_index=True)
+            kept = _in_table(shared.value[-1], symbols)
+            first = first[kept]
+            yield pa.RecordBatch.from_arrays([symbols[kept], left[first], right[first]], ["symbol", "left", "right"])
+
+    return runs.mapInArrow(parts, "symbol long, left long, right long").distinct()
 
 
 def _bit_table(frequent: DataFrame) -> np.ndarray:
@@ -171,14 +202,16 @@ def phrase_counts(docs: DataFrame, *, least: int = LEAST_COUNT, longest: int = L
     levels = [cut_lineage(counts.where(F.col("n") >= least).select(
         "lang", F.xxhash64("lang", "word").alias("symbol"), none.alias("left"), none.alias("right"), "n",
         F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends")))]
-    runs = cut_lineage(words.where(F.size("words") > 1).select(
-        F.transform("words", lambda w: F.xxhash64("lang", w)).alias("words")))
-    tables = []
+    hashes = words.where(F.size("words") > 1).select(
+        F.transform("words", lambda w: F.xxhash64("lang", w)).alias("words"))
+    runs = cut_lineage(frequent_runs(hashes, _bit_table(levels[0])))
+    tables: list[np.ndarray] = []
     while len(levels) < longest:
         shorter = levels[-1]
-        tables.append(_bit_table(shorter))
-        pairs = (count_neighbours(runs, tables, _ranked_symbols(shorter))
-                 .groupBy("symbol", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        frequent = cut_lineage(count_pairs(runs, tables, _ranked_symbols(shorter))
+                               .groupBy("symbol").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        tables.append(_bit_table(frequent))
+        pairs = frequent.join(pair_parts(runs, tables), "symbol")
         levels.append(cut_lineage(
             pairs.alias("p").join(shorter.alias("l"), F.col("p.left") == F.col("l.symbol"))
             .join(shorter.alias("r"), F.col("p.right") == F.col("r.symbol")).select(

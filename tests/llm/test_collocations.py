@@ -44,11 +44,11 @@ def test_dense_and_sorted_tiles_count_alike(dense_from):
     counter, expected, got = collocations.PairCounter(symbols[:2048], dense_from), Counter(), Counter()
     for _ in range(3):
         left, right = symbols[rng.zipf(1.3, (2, 5000)) % 3000]
-        expected.update(zip(left.tolist(), right.tolist()))
+        expected.update(collocations._pair_symbols(left, right).tolist())
         batches = [*counter.add(left, right)]
     for batch in [*batches, *counter.finish()]:
-        for _, a, b, n in zip(*batch.to_pydict().values()):
-            got[a, b] += n
+        for pair, n in zip(*batch.to_pydict().values()):
+            got[pair] += n
     assert got == expected
 
 
