@@ -41,7 +41,9 @@ LEAST_COUNT, LONGEST_PHRASE, BEST = 100, 5, 2000
 #: Ranks on each side of a tile, tiles on each side of the square, pairs that make a tile dense.
 TILE, TILES, DENSE_FROM = 512, 4, 4096
 #: Bits of the table of frequent symbols, and pairs that a task collects before it sorts them.
-TABLE_BITS, SORTED_AT_ONCE = 1 << 25, 2_000_000
+TABLE_BITS, SORTED_AT_ONCE = 1 << 25, 1_000_000
+#: Stored runs that a task works on together; each comes from up to 10,000 pieces of text.
+RUNS_AT_ONCE = 16
 _COUNTS = ["symbol", "n"]
 
 
@@ -127,6 +129,13 @@ def frequent_runs(words: DataFrame, table: np.ndarray) -> DataFrame:
     return words.select("words").mapInArrow(keep, "symbols array<long>")
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The runs of all batches, a few at a time, as a batch may hold a task's whole input."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, RUNS_AT_ONCE):
+            yield batch.column(0).slice(i, RUNS_AT_ONCE)
+
+
 def _neighbours(runs: pa.Array, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Left and right symbols of all pairs at the level that ``tables`` lead to."""
     symbols = runs.flatten().to_numpy()
@@ -148,8 +157,8 @@ def count_pairs(runs: DataFrame, tables: list[np.ndarray], ranked: np.ndarray) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, ranked = shared.value
         counter = PairCounter(ranked)
-        for batch in batches:
-            yield from counter.add(*_neighbours(batch.column(0), tables))
+        for portion in _portions(batches):
+            yield from counter.add(*_neighbours(portion, tables))
         yield from counter.finish()
 
     return runs.mapInArrow(count, "symbol long, n long")
@@ -160,8 +169,8 @@ def pair_parts(runs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     shared = SparkSession.active().sparkContext.broadcast(tables)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = _neighbours(batch.column(0), shared.value[:-1])
+        for portion in _portions(batches):
+            left, right = _neighbours(portion, shared.value[:-1])
             symbols, first = np.unique(_pair_symbols(left, right), return_index=True)
             kept = _in_table(shared.value[-1], symbols)
             first = first[kept]
@@ -202,8 +211,8 @@ def phrase_counts(docs: DataFrame, *, least: int = LEAST_COUNT, longest: int = L
     levels = [cut_lineage(counts.where(F.col("n") >= least).select(
         "lang", F.xxhash64("lang", "word").alias("symbol"), none.alias("left"), none.alias("right"), "n",
         F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends")))]
-    hashes = words.where(F.size("words") > 1).select(
-        F.transform("words", lambda w: F.xxhash64("lang", w)).alias("words"))
+    # No filter on the number of words here: Spark would split every piece twice for it.
+    hashes = words.select(F.transform("words", lambda w: F.xxhash64("lang", w)).alias("words"))
     runs = cut_lineage(frequent_runs(hashes, _bit_table(levels[0])))
     tables: list[np.ndarray] = []
     while len(levels) < longest:
