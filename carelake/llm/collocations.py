@@ -169,12 +169,15 @@ def pair_parts(runs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     shared = SparkSession.active().sparkContext.broadcast(tables)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reported = np.empty(0, dtype="int64")  # each task names a pair once
         for portion in _portions(batches):
             left, right = _neighbours(portion, shared.value[:-1])
             symbols, first = np.unique(_pair_symbols(left, right), return_index=True)
-            kept = _in_table(shared.value[-1], symbols)
-            first = first[kept]
-            yield pa.RecordBatch.from_arrays([symbols[kept], left[first], right[first]], ["symbol", "left", "right"])
+            fresh = _in_table(shared.value[-1], symbols)
+            fresh[fresh] = ~np.isin(symbols[fresh], reported, assume_unique=True)
+            symbols, first = symbols[fresh], first[fresh]
+            reported = np.concatenate([reported, symbols])
+            yield pa.RecordBatch.from_arrays([symbols, left[first], right[first]], ["symbol", "left", "right"])
 
     return runs.mapInArrow(parts, "symbol long, left long, right long").distinct()
 
