@@ -10,8 +10,9 @@ Inside a task, pairs are counted by direct addressing: the most frequent
 symbols are ranked, and the square of their ranks is split into tiles. A tile
 that receives many pairs is a dense array filled by ``bincount``. Pairs in thin
 tiles, or with an unranked symbol, are sorted and counted as coordinates.
-Only these partial counts are shuffled, each under one hash; the parts of the
-few frequent pairs are looked up afterwards.
+Only these partial counts are shuffled, each under one hash. They carry the
+number of the stored file that a pair was met in, so that the two symbols of each
+of the few frequent pairs are afterwards looked up in one file only.
 
 Symbols are 64-bit hashes of a language and its words, so no vocabulary is
 sent to the tasks; what they receive has a fixed size: the ranked symbols, and a
@@ -27,6 +28,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -129,11 +132,14 @@ def frequent_runs(words: DataFrame, table: np.ndarray) -> DataFrame:
     return words.select("words").mapInArrow(keep, "symbols array<long>")
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    """The runs of all batches, a few at a time, as a batch may hold a task's whole input."""
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """The runs of all batches with the number of their file, a few at a time, as a batch
+    may hold a task's whole input."""
     for batch in batches:
-        for i in range(0, batch.num_rows, RUNS_AT_ONCE):
-            yield batch.column(0).slice(i, RUNS_AT_ONCE)
+        files = batch.column("file").to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(files)) + 1), len(files)]):
+            for i in range(start, end, RUNS_AT_ONCE):
+                yield int(files[start]), batch.column("symbols").slice(i, min(RUNS_AT_ONCE, end - i))
 
 
 def _neighbours(runs: pa.Array, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,31 +157,35 @@ def _neighbours(runs: pa.Array, tables: list[np.ndarray]) -> tuple[np.ndarray, n
 
 
 def count_pairs(runs: DataFrame, tables: list[np.ndarray], ranked: np.ndarray) -> DataFrame:
-    """``symbol, n``: how often each pair of neighbouring symbols occurs, as partial counts."""
+    """``symbol, n, file``: how often each pair of neighbouring symbols occurs, as partial counts by file."""
     shared = SparkSession.active().sparkContext.broadcast((tables, ranked))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, ranked = shared.value
-        counter = PairCounter(ranked)
-        for portion in _portions(batches):
-            yield from counter.add(*_neighbours(portion, tables))
-        yield from counter.finish()
+        for file, portions in groupby(_portions(batches), itemgetter(0)):
+            counter = PairCounter(ranked)
+            counted = (c for _, portion in portions for c in counter.add(*_neighbours(portion, tables)))
+            for counts in chain(counted, counter.finish()):
+                yield counts.append_column("file", pa.array(np.full(counts.num_rows, file, "int32")))
 
-    return runs.mapInArrow(count, "symbol long, n long")
+    return runs.mapInArrow(count, "symbol long, n long, file int")
 
 
-def pair_parts(runs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
-    """``symbol, left, right`` of the pairs that the last of ``tables`` lets pass."""
-    shared = SparkSession.active().sparkContext.broadcast(tables)
+def pair_parts(runs: DataFrame, tables: list[np.ndarray], named: np.ndarray) -> DataFrame:
+    """``symbol, left, right`` of the pairs that the last of ``tables`` lets pass, each from
+    the file that the bit table ``named`` holds for it."""
+    shared = SparkSession.active().sparkContext.broadcast((tables, named))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, named = shared.value
         reported = np.empty(0, dtype="int64")  # each task names a pair once
-        for portion in _portions(batches):
-            left, right = _neighbours(portion, shared.value[:-1])
-            symbols, first = np.unique(_pair_symbols(left, right), return_index=True)
-            fresh = _in_table(shared.value[-1], symbols)
-            fresh[fresh] = ~np.isin(symbols[fresh], reported, assume_unique=True)
-            symbols, first = symbols[fresh], first[fresh]
+        for file, portion in _portions(batches):
+            left, right = _neighbours(portion, tables[:-1])
+            symbols = _pair_symbols(left, right)
+            wanted = np.flatnonzero(_in_table(named, symbols ^ file))
+            symbols, first = np.unique(symbols[wanted], return_index=True)
+            fresh = _in_table(tables[-1], symbols) & ~np.isin(symbols, reported, assume_unique=True)
+            symbols, first = symbols[fresh], wanted[first[fresh]]
             reported = np.concatenate([reported, symbols])
             yield pa.RecordBatch.from_arrays([symbols, left[first], right[first]], ["symbol", "left", "right"])
 
@@ -216,14 +226,16 @@ def phrase_counts(docs: DataFrame, *, least: int = LEAST_COUNT, longest: int = L
         F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends")))]
     # No filter on the number of words here: Spark would split every piece twice for it.
     hashes = words.select(F.transform("words", lambda w: F.xxhash64("lang", w)).alias("words"))
-    runs = cut_lineage(frequent_runs(hashes, _bit_table(levels[0])))
+    runs = cut_lineage(frequent_runs(hashes, _bit_table(levels[0])).withColumn("file", F.spark_partition_id()))
     tables: list[np.ndarray] = []
     while len(levels) < longest:
         shorter = levels[-1]
         frequent = cut_lineage(count_pairs(runs, tables, _ranked_symbols(shorter))
-                               .groupBy("symbol").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+                               .groupBy("symbol").agg(F.sum("n").alias("n"), F.min("file").alias("file"))
+                               .where(F.col("n") >= least))
         tables.append(_bit_table(frequent))
-        pairs = frequent.join(pair_parts(runs, tables), "symbol")
+        named = _bit_table(frequent.select(F.col("symbol").bitwiseXOR(F.col("file").cast("long")).alias("symbol")))
+        pairs = frequent.join(pair_parts(runs, tables, named), "symbol")
         levels.append(cut_lineage(
             pairs.alias("p").join(shorter.alias("l"), F.col("p.left") == F.col("l.symbol"))
             .join(shorter.alias("r"), F.col("p.right") == F.col("r.symbol")).select(
