@@ -30,14 +30,15 @@ def _num(c: str):
 
 
 def _fit_and_score(train: DataFrame, score: DataFrame, features: list[str], label: str,
-                   model_dir: str) -> tuple[DataFrame, float | None]:
+                   model_dir: str) -> tuple[DataFrame, bool]:
+    """``score`` with each row's chance of ``label``, and whether the fit converged."""
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     model.write().overwrite().save(model_dir)
     scored = model.transform(score).withColumn("score", vector_to_array("probability")[1])
-    return scored, None
+    return scored, model.stages[-1].summary.totalIterations < lr.getMaxIter()
 
 
 def _auc(scored: DataFrame, label: str) -> float | None:
@@ -48,8 +49,9 @@ def _auc(scored: DataFrame, label: str) -> float | None:
     return ev.evaluate(labelled.withColumn(label, F.col(label).cast("double")))
 
 
-def _save_metric(spark: SparkSession, path: str, name: str, auc: float | None) -> None:
-    spark.createDataFrame([(name, auc)], "model string, area_under_roc double") \
+def _save_metric(spark: SparkSession, path: str, name: str, auc: float | None,
+                 converged: bool) -> None:
+    spark.createDataFrame([(name, auc, converged)], "model string, area_under_roc double, converged boolean") \
         .write.mode("overwrite").parquet(path)
 
 
@@ -101,12 +103,12 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
                         output_path(spark, "models", "readmission_risk", "features"))
     train = feats.where(F.col("index_admission_date") < F.lit("2010-01-01").cast("date"))
     score = feats.where(F.year("index_admission_date") == 2010)
-    scored, _ = _fit_and_score(train, score, RISK_FEATURES, "label",
-                               output_path(spark, "models", "readmission_risk", "model"))
+    scored, converged = _fit_and_score(train, score, RISK_FEATURES, "label",
+                                       output_path(spark, "models", "readmission_risk", "model"))
     scored = write_table(scored.select("beneficiary_id", "index_claim_id", "score", "label"),
                          output_path(spark, "models", "readmission_risk", "scores"))
     _save_metric(spark, output_path(spark, "models", "readmission_risk", "metrics"), "readmission_risk",
-                 _auc(scored, "label"))
+                 _auc(scored, "label"), converged)
     return scored.select("beneficiary_id", "index_claim_id", "score")
 
 
@@ -156,12 +158,12 @@ def high_cost_member_model(spark: SparkSession, data_dir: str) -> DataFrame:
         lab = labels.where(F.col("year") == feature_year + 1).select("beneficiary_id", "high_cost")
         return f.join(lab, "beneficiary_id", "left").withColumn("high_cost", F.coalesce("high_cost", F.lit(0.0)))
 
-    scored, _ = _fit_and_score(labelled(2008), labelled(2009), COST_FEATURES, "high_cost",
-                               output_path(spark, "models", "high_cost", "model"))
+    scored, converged = _fit_and_score(labelled(2008), labelled(2009), COST_FEATURES, "high_cost",
+                                       output_path(spark, "models", "high_cost", "model"))
     scored = write_table(scored.select("beneficiary_id", "score", "high_cost"),
                          output_path(spark, "models", "high_cost", "scores"))
     _save_metric(spark, output_path(spark, "models", "high_cost", "metrics"), "high_cost",
-                 _auc(scored, "high_cost"))
+                 _auc(scored, "high_cost"), converged)
     return scored.select("beneficiary_id", "score")
 
 

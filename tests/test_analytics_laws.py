@@ -146,8 +146,9 @@ def test_models_beat_the_bar_on_held_out_year(spark, data_root, job, label, bar)
         learning.readmission_risk_model(spark, d)
     else:
         learning.high_cost_member_model(spark, d)
-    auc = spark.read.parquet(output_path(spark, "models", job, "metrics")).first().area_under_roc
-    assert auc is not None and auc >= bar
+    metrics = spark.read.parquet(output_path(spark, "models", job, "metrics")).first()
+    assert metrics.converged
+    assert metrics.area_under_roc is not None and metrics.area_under_roc >= bar
 
 
 def test_drift_follows_the_quantiles(spark, sf001):
