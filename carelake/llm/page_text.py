@@ -1,17 +1,18 @@
 """Extract the main text of web pages by what the pages of a host have in common.
 
-Pages of one host share a template. Every element of a page has a place, the
-way down to it from the root. An element whose text stands at the same place
-on ``SHARE`` of the host's pages that have text there belongs to the template,
-and is left out of just those pages; where the text differs, it is content.
-Each page counts for the places it has, so pages of several layouts, stubs and
-broken pages don't disturb each other. Pages are brought together by grouped
-aggregation, so a host may have any number of them.
+Pages of one host share a template. Its commonest layouts give one pattern page
+each, and every page is aligned with the pattern that it resembles most by simple
+tree matching. A pattern's element is constant, and thus template, when one
+text stands there on ``SHARE`` of the pages aligned with it; where the text
+differs, it is content. Only pages with the constant text lose it, so a footer of
+another year, a stub or a broken page doesn't disturb the others. Texts are
+counted by grouped aggregation, so a host may have any number of pages.
 
 The text of a page is then that of its article (or of the whole body, if
 nothing is marked as one), without template elements and without elements that
 their tag or name marks as menu, header, footer, sidebar, notice, advert, form
-or comments. Paragraphs and headings inside an article are never taken for
+or comments. A name counts only if it says nothing else: "related-posts" goes,
+"related-work" stays. Paragraphs and headings inside an article are never taken for
 template, so an article that a site repeats is kept. Null and empty pages have
 an empty text. Pages with the same text count once; a host with fewer than
 ``AGREEING`` different texts has no template.
@@ -19,20 +20,24 @@ an empty text. Pages with the same text count once; a host with fewer than
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence, Set
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.page_trees import Node, blocks, parse, placed_slots
+from carelake.llm.page_trees import Node, blocks, matched, outline, pack, parse, template_mark
 from carelake.session import cut_lineage
 
 #: Different pages that must agree on an element before it counts as template, and
 #: their least share of the pages that have text at its place.
 AGREEING, SHARE = 3, 0.5
+#: Layouts of a host that give a pattern, each with at least ``AGREEING`` pages but for the first.
+PATTERNS = 3
 #: Instead of a digest: the page has some text at the place.
 ANY_TEXT = 0
+#: A tag with its class: the different ones of a page, in order, are its layout.
+_TAG = r"<[a-zA-Z]+(?:\s+class=[\"']?[^\"'>]*)?"
 
 
 def host_of(url: str) -> Column:
@@ -42,11 +47,12 @@ def host_of(url: str) -> Column:
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         found = []
-        for host, html in zip(rows["host"], rows["html"]):
-            own, slots = placed_slots(parse(html))
-            placed = {(place, text) for _, place, text in slots}
-            found += [(host, place, text, own) for place, text in placed if text is not None]
-            found += [(host, place, ANY_TEXT, own) for place in {place for place, _ in placed}]
+        for host, html, patterns in zip(rows["host"], rows["html"], rows["patterns"]):
+            parts = outline(parse(html))
+            for part, place in matched(parts, patterns):
+                found.append((host, place, ANY_TEXT, parts[0].text))
+                if part.fixed:
+                    found.append((host, place, template_mark(place, part.text), parts[0].text))
         yield pd.DataFrame(found, columns=["host", "place", "text", "page"])
 
 
@@ -56,51 +62,77 @@ def _articles(page: Node) -> list[Node]:
         found, todo = [], [page]
         while todo:
             node = todo.pop()
+            if node is not page and node.surrounds:
+                continue
             if node.tag == tag:
                 found.append(node)
-            elif node is page or not node.surrounds:
+            else:
                 todo += [c for c in reversed(node.children) if isinstance(c, Node)]
         if found:
-            return found
+            return [node for node in found if not node.teaser] or found
     return []
 
 
-def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """Text of the article in ``html``; ``template`` has the digests of the host's template elements."""
+def main_text(html: str | None, patterns: Sequence[bytes] = (), template: Set[int] = frozenset()) -> str:
+    """Text of the article in ``html``; ``template`` marks the constant texts of the host's ``patterns``."""
     if not html:
         return ""
     page = parse(html)
     if template:
-        for slot, _, text in placed_slots(page)[1]:
-            if text in template:
-                for node in slot:
+        for part, place in matched(outline(page), patterns):
+            if part.fixed and template_mark(place, part.text) in template:
+                for node in part.slot:
                     node.hidden = True
     return "\n".join(blocks(_articles(page) or [page]))
 
 
 def _main_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        texts = [main_text(html, frozenset() if template is None else frozenset(template))
-                 for html, template in zip(rows["html"], rows["template"])]
+        texts = [main_text(html) if template is None else main_text(html, patterns, frozenset(template))
+                 for html, patterns, template in zip(rows["html"], rows["patterns"], rows["template"])]
         yield rows[["page_id", "url"]].assign(text=texts)
 
 
+def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        yield rows[["host", "rank"]].assign(outline=[pack(outline(parse(html))) for html in rows["html"]])
+
+
+def host_patterns(rows: DataFrame) -> DataFrame:
+    """``host, patterns``: outlines of the shortest page of each common layout, for ``rows`` of ``host, html``."""
+    tags = F.regexp_extract_all(F.translate("html", "0123456789", ""), F.lit(_TAG), F.lit(0))
+    page = F.struct(F.length("html").alias("length"), F.xxhash64("html").alias("digest"))
+    layouts = (rows.select("host", page.alias("page"), F.xxhash64(F.array_distinct(tags)).alias("layout"))
+               .groupBy("host", "layout").agg(F.count("*").alias("n"), F.min("page").alias("page")))
+    enough = layouts.groupBy("host").agg(F.sum("n").alias("n")).where(F.col("n") >= AGREEING)
+    common = Window.partitionBy("host").orderBy(F.desc("n"), "layout")
+    chosen = (layouts.withColumn("rank", F.row_number().over(common)).where(F.col("rank") <= PATTERNS)
+              .where((F.col("rank") == 1) | (F.col("n") >= AGREEING)).join(enough, "host", "left_semi")
+              .select("host", "rank", "page.digest"))
+    pages = (rows.withColumn("digest", F.xxhash64("html")).join(chosen, ["host", "digest"])
+             .groupBy("host", "rank").agg(F.min("html").alias("html")))
+    return cut_lineage(pages.mapInPandas(_outlines, "host string, rank int, outline binary").groupBy("host")
+                       .agg(F.sort_array(F.collect_list(F.struct("rank", "outline"))).alias("ranked"))
+                       .select("host", F.col("ranked.outline").alias("patterns")))
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: digests of the elements in each host's template."""
+    """``host, patterns, template``: pattern pages of each host, and marks of the texts constant in them."""
     rows = pages.select(host_of("url").alias("host"), "html").where("html != '' and host != ''")
-    votes = rows.mapInPandas(_votes, "host string, place long, text long, page long")
+    patterns = host_patterns(rows)
+    votes = rows.join(patterns, "host").mapInPandas(_votes, "host string, place long, text long, page long")
     often = cut_lineage(votes.groupBy("host", "place", "text").agg(F.count_distinct("page").alias("n"))
                         .where(F.col("n") >= AGREEING))
     places = often.where(F.col("text") == ANY_TEXT).select("host", "place", F.col("n").alias("pages"))
     fixed = (often.where(F.col("text") != ANY_TEXT).join(places, ["host", "place"])
              .where(F.col("n") >= SHARE * F.col("pages")))
-    return cut_lineage(fixed.groupBy("host").agg(F.collect_set("text").alias("template")))
+    return cut_lineage(fixed.groupBy("host").agg(F.collect_set("text").alias("template")).join(patterns, "host"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page."""
     rows = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    return (rows.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "template")
+    return (rows.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "patterns", "template")
             .mapInPandas(_main_texts, "page_id long, url string, text string"))
 
 

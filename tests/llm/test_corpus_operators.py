@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
-from carelake.llm import (contamination, language, licenses, mixing, near_duplicates, page_text, personal_data,
-                          repeated_text, token_counts, vector_search)
+from carelake.llm import (contamination, language, licenses, mixing, near_duplicates, page_text, page_trees,
+                          personal_data, repeated_text, token_counts, vector_search)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, size string, row string, spot string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -250,6 +250,58 @@ def test_template_outlasts_stubs_layouts_and_changed_footers(spark):
     assert found[4] == "Title 4\nText of page 4\nAll rights reserved 2020" and found[20] == "Oops"
 
 
+def test_names_count_only_if_they_say_nothing_else():
+    def article(part):
+        return page_text.main_text(f"<body><article><h1>Title</h1>{part}<p>End</p></article></body>")
+    for kept in ('<p class="notice-period">Kept</p>', '<section class="related-work">Kept</section>',
+                 '<div id="social-security">Kept</div>', "<p><math><mi>Kept</mi></math></p>"):
+        assert article(kept) == "Title\nKept\nEnd"
+    for gone in ('<div class="related-posts">x</div>', '<section id="comments">x</section>', '<div class="ad">x</div>',
+                 '<article class="comment">x</article>', '<article class="teaser">x</article>'):
+        assert article(gone) == "Title\nEnd"
+    beside = '<article>Text</article><article class="comment">No</article><article class="card">Other</article>'
+    assert page_text.main_text(beside) == "Text"
+
+
+def _plain_matching(a, b):
+    """Simple tree matching by its recursive definition."""
+    if a.key != b.key:
+        return 0
+    best = np.zeros((len(a.parts) + 1, len(b.parts) + 1), int)
+    for i, x in enumerate(a.parts):
+        for j, y in enumerate(b.parts):
+            best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + _plain_matching(x, y))
+    return best[-1, -1] + 1 + (a.text == b.text)
+
+
+def test_alignment_equals_plain_tree_matching():
+    draw = np.random.default_rng(3)
+
+    def tree(depth):
+        tag = draw.choice(["div", "section", "table"])
+        inner = "".join(tree(depth - 1) for _ in range(draw.integers(1, 4))) if depth else draw.choice(["x", "y"])
+        return f"<{tag}>{inner}</{tag}>"
+    for _ in range(300):
+        a, b = (page_trees.outline(page_trees.parse(tree(3))) for _ in range(2))
+        weight, pairs = page_trees.align(a[0], b[0])
+        assert all(x.key == y.key for x, y in pairs)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs)
+        assert weight == sum(1 + (x.text == y.text) for x, y in pairs) == _plain_matching(a[0], b[0])
+        copy = page_trees.unpack(page_trees.pack(a))
+        assert [(p.key, p.text, p.shape, p.size) for p in copy] == [(p.key, p.text, p.shape, p.size) for p in a]
+
+
+def test_wide_and_deep_pages_align_in_seconds():
+    started = time.process_time()
+    wide = page_trees.outline(page_trees.parse("".join(f"<div>{i}</div>" for i in range(50_000))))
+    other = page_trees.outline(page_trees.parse("".join(f"<div>{i}</div>" for i in range(7, 30_000))))
+    deep = page_trees.outline(page_trees.parse("<div>" * 100_000 + "x"))
+    short = page_trees.outline(page_trees.parse("<div>" * 50_000 + "<p>y"))
+    assert len(page_trees.align(wide[0], other[0])[1]) > 29_000
+    assert len(page_trees.align(deep[0], short[0])[1]) > 49_000
+    assert time.process_time() - started < 60
+
+
 def test_repeated_strings_at_copied_edges_and_in_periods(spark):
     # Made-up texts: passages copied at random cuts, with single changed letters, and periodic runs.
     draw = np.random.default_rng(5)
