@@ -1,16 +1,17 @@
-"""Identify the language of documents by fusing several kinds of evidence.
+"""Identify the language of documents and web pages by fusing several kinds of evidence.
 
 Bayes' rule combines
 - the likelihood of the text under a model of byte trigrams for each language,
-- the language that the document's markup declares, taken as right in
-  ``DECLARED_RIGHT`` of all cases,
-- a prior for the document's host. Hosts are smoothed towards their address
+- the language that the markup declares (``<html lang>`` of a page, the label of a
+  document), taken as right in ``DECLARED_RIGHT`` of all cases,
+- a prior for the host of a page, or the source of a document. Hosts are smoothed towards their address
   suffix and suffixes towards the whole corpus, so that a host with few
   documents follows its suffix. The counts behind the priors come from grouped
   aggregation over all documents.
 
 The trigram models are fitted on about ``TRAINING_ROWS`` labelled documents of
-each language, so that rare languages have a model in tables of any size;
+each of the ``LANGUAGES`` commonest labels, so that rare languages have a model
+in tables of any size and wrong labels without end can't fill the driver;
 everything else covers all rows. One more hypothesis, ``und``, stands for text
 in none of the languages. A document is accepted when a language reaches
 ``CONFIDENT`` of the posterior. Null and empty texts have no language and are
@@ -23,20 +24,25 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.llm.page_text import host_of, main_text
 from carelake.session import cut_lineage
 
 TRAINING_ROWS = 4000
+LANGUAGES = 100
 DECLARED_RIGHT = 0.9
 CONFIDENT = 0.6
 #: Documents' worth of evidence that a host or suffix must bring to outweigh the level above.
 SMOOTHING = 20.0
 FEATURES = 1 << 16
 UNDETERMINED = "und"
+#: The main subtag of the language that a page declares.
+_DECLARED = r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)"
 
 _CHUNK = 1 << 21
 #: Bytes as the models see them: A-Z in lower case, all digits alike.
@@ -110,7 +116,8 @@ def fit_models(labelled: DataFrame, rows: int = TRAINING_ROWS) -> TrigramModels:
     labelled = labelled.select("text", "lang").where("text != '' and lang is not null")
     # At least the text that comes first, however few different texts a language has.
     limits = labelled.groupBy("lang").agg(F.greatest(
-        F.min(place), (F.lit(float(rows << 30)) / F.count("*")).cast("long")).alias("limit"))
+        F.min(place), (F.lit(float(rows << 30)) / F.count("*")).cast("long")).alias("limit"),
+        F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
     sample = (labelled.join(F.broadcast(limits), "lang").where(place <= F.col("limit"))
               .select("text", "lang"))
     counts = (sample.mapInArrow(_counted, "lang string, gram long, n long")
@@ -166,15 +173,31 @@ def host_priors(evidence: DataFrame, n: int) -> DataFrame:
     return cut_lineage(joined.select("host", _smoothed("host_counts", "above").alias("prior")))
 
 
-def _evidence(docs: DataFrame, models: TrigramModels, *carry: Column) -> DataFrame:
-    # Documents have a source instead of an address; what follows its last dot is the suffix.
-    host = docs["source"]
+def _evidence(rows: DataFrame, models: TrigramModels, host: Column, declared: Column, *carry: Column) -> DataFrame:
     suffix = F.when(host.contains("."), F.substring_index(host, ".", -1))
-    return docs.select(*carry, host.alias("host"), suffix.alias("suffix"), docs["lang"].alias("declared"),
+    return rows.select(*carry, host.alias("host"), suffix.alias("suffix"), declared.alias("declared"),
                        (F.coalesce(F.length("text"), F.lit(0)) > 0).alias("has_text"),
                        _text_evidence(models, "text").alias("scores"))
 
 
+def document_evidence(docs: DataFrame, models: TrigramModels, *carry: Column) -> DataFrame:
+    return _evidence(docs, models, docs["source"], docs["lang"], *carry)
+
+
+def _page_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        yield rows[["page_id", "host", "declared"]].assign(text=[main_text(html) for html in rows["html"]])
+
+
+def page_evidence(pages: DataFrame, models: TrigramModels) -> DataFrame:
+    """Evidence from the article, the declared language and the address of each page, with its ``page_id``."""
+    texts = pages.select(
+        "page_id", F.nullif(host_of("url"), F.lit("")).alias("host"),
+        F.nullif(F.lower(F.regexp_extract("html", _DECLARED, 1)), F.lit("")).alias("declared"),
+        "html").mapInPandas(_page_texts, "page_id long, host string, declared string, text string")
+    return _evidence(texts, models, F.col("host"), F.col("declared"), F.col("page_id"))
+
+
 def _fused(evidence: DataFrame, priors: DataFrame, models: TrigramModels) -> DataFrame:
     """``evidence`` with ``lang``, ``confidence`` and ``accepted``."""
     names = [*models.languages, UNDETERMINED]
@@ -196,19 +219,25 @@ def _fused(evidence: DataFrame, priors: DataFrame, models: TrigramModels) -> Dat
             .withColumn("accepted", (F.col("lang") != UNDETERMINED) & (F.col("confidence") >= CONFIDENT)))
 
 
+def identify(evidence: DataFrame, models: TrigramModels) -> DataFrame:
+    """``evidence`` with ``lang``, ``confidence`` and ``accepted``, by priors from all of it."""
+    return _fused(evidence, host_priors(evidence, len(models.languages) + 1), models)
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` whose language is identified, with ``lang`` set to it."""
     models = fit_models(docs)
-    priors = host_priors(_evidence(docs, models), len(models.languages) + 1)
+    priors = host_priors(document_evidence(docs, models), len(models.languages) + 1)
     row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    accepted = _fused(_evidence(docs, models, row), priors, models).where("accepted")
+    accepted = _fused(document_evidence(docs, models, row), priors, models).where("accepted")
     return accepted.select(*(F.col("lang") if c == "lang" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document, its posterior probability, and whether it is accepted."""
+    """Language of every document (``doc_id``) and web page (``page_id``), its posterior
+    probability, and whether it is accepted. The models come from the labelled documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     models = fit_models(docs)
-    evidence = cut_lineage(_evidence(docs, models, docs["doc_id"]))
-    priors = host_priors(evidence, len(models.languages) + 1)
-    return _fused(evidence, priors, models).select("doc_id", "lang", "confidence", "accepted")
+    pages = page_evidence(spark.read.parquet(f"{data_dir}/pages.parquet"), models)
+    evidence = cut_lineage(document_evidence(docs, models, docs["doc_id"]).unionByName(pages, allowMissingColumns=True))
+    return identify(evidence, models).select("doc_id", "page_id", "lang", "confidence", "accepted")

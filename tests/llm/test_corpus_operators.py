@@ -133,6 +133,31 @@ def test_rare_language_has_a_model(spark):
     assert models.log_likelihoods(pa.array(["brücke über nacht"])).argmax() == 1
 
 
+def test_markup_host_and_suffix_decide_where_text_cannot(spark):
+    words = {"en": "the house of my friend is near the river and the old bridge ",
+             "fr": "la maison de mon ami est près de la rivière et du vieux pont "}
+    models = language.fit_models(documents(spark, [(i, t * 3, lang, None) for i in range(30) for lang, t in words.items()]))
+
+    def page(text, declared=None):
+        return f"<html{f' lang={declared!r}' if declared else ''}><body><p>{text}</p></body></html>"
+    rows = [(i, f"http://www.maison{i % 3}.example.fr/{i}", page(words["fr"])) for i in range(90)]
+    rows += [(100 + i, f"http://www.house{i % 3}.example.uk/{i}", page(words["en"])) for i in range(90)]
+    # Text that both languages could have: decided by suffix, host or markup alone.
+    rows += [(901, "http://new.example.fr/", page("a")), (902, "http://new.example.uk/", page("a")),
+             (903, "http://www.house1.example.uk/x", page("a")), (904, None, page("a", "fr-CA")), (905, None, page("a", "EN")),
+             (906, "http://www.house1.example.uk/y", page(words["fr"] * 3)), (907, None, None), (908, "no address", "")]
+    found = {r.page_id: (r.lang, r.accepted) for r in language.identify(language.page_evidence(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), models), models).collect()}
+    assert [found[i][0] for i in range(901, 907)] == ["fr", "en", "en", "fr", "en", "fr"]
+    assert found[907] == found[908] == ("und", False) and len(found) == len(rows)
+
+
+def test_models_are_for_the_commonest_labels(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGES", 2)
+    rows = [(i, f"text number {i}", lang, None) for i, lang in enumerate(["en"] * 5 + ["fr"] * 4 + ["x1", "x2", "x3"])]
+    assert language.fit_models(documents(spark, rows)).languages == ("en", "fr")
+
+
 def test_token_counts_follow_the_tokenizer():
     from tokenizers import Tokenizer, models
     pieces = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -4.0, "▁a": -5.0, "ba": -3.5, "bab": -5.5, "▁▁": -4.0}
