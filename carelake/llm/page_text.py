@@ -106,9 +106,11 @@ def host_patterns(rows: DataFrame) -> DataFrame:
                .groupBy("host", "layout").agg(F.count("*").alias("n"), F.min("page").alias("page")))
     enough = layouts.groupBy("host").agg(F.sum("n").alias("n")).where(F.col("n") >= AGREEING)
     common = Window.partitionBy("host").orderBy(F.desc("n"), "layout")
-    chosen = (layouts.withColumn("rank", F.row_number().over(common)).where(F.col("rank") <= PATTERNS)
-              .where((F.col("rank") == 1) | (F.col("n") >= AGREEING)).join(enough, "host", "left_semi")
-              .select("host", "rank", "page.digest"))
+    # Stored, so that its size is known when it meets the pages: a small one needs no shuffle of theirs.
+    chosen = cut_lineage(
+        layouts.withColumn("rank", F.row_number().over(common)).where(F.col("rank") <= PATTERNS)
+        .where((F.col("rank") == 1) | (F.col("n") >= AGREEING)).join(enough, "host", "left_semi")
+        .select("host", "rank", "page.digest"))
     pages = (rows.withColumn("digest", F.xxhash64("html")).join(chosen, ["host", "digest"])
              .groupBy("host", "rank").agg(F.min("html").alias("html")))
     return cut_lineage(pages.mapInPandas(_outlines, "host string, rank int, outline binary").groupBy("host")
