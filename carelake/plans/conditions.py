@@ -93,22 +93,20 @@ def chronic_flags_from_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def _condition_long(members: DataFrame) -> DataFrame:
-    return members.select("beneficiary_id", "calendar_year", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("condition"), F.col(f).alias("flag")) for f in FLAG_COLUMNS
-    ])).alias("c")).select("beneficiary_id", "calendar_year", "c.condition", "c.flag")
+def _per_condition(counts: DataFrame) -> DataFrame:
+    """One row per condition from ``counts`` with one struct column per condition flag."""
+    others = [c for c in counts.columns if c not in FLAG_COLUMNS]
+    return counts.select(*others, F.inline(F.array(*(
+        F.struct(F.lit(f).alias("condition"), F.col(f"{f}.*")) for f in FLAG_COLUMNS))))
 
 
 def prevalence(members: DataFrame) -> DataFrame:
     """Members and members with each condition, per year (repeats once)."""
-    long = _condition_long(members.dropDuplicates(MEMBER_YEAR_KEY))
-    per_member = (long.groupBy("calendar_year", "condition", "beneficiary_id")
-                  .agg(F.bool_or("flag").alias("flag")))
-    return (per_member.groupBy("calendar_year", "condition")
-            .agg(F.count(F.lit(1)).alias("members"), F.count(F.when(F.col("flag"), 1)).alias("with_condition"))
-            .select("calendar_year", "condition", F.col("members").cast("bigint"),
-                    F.col("with_condition").cast("bigint"),
-                    safe_rate("with_condition", "members").alias("pct")))
+    counts = members.dropDuplicates(MEMBER_YEAR_KEY).groupBy("calendar_year").agg(
+        F.count(F.lit(1)).alias("members"),
+        *(F.struct(F.count_if(f).alias("with_condition")).alias(f) for f in FLAG_COLUMNS))
+    return _per_condition(counts).select(
+        "calendar_year", "condition", "members", "with_condition", safe_rate("with_condition", "members").alias("pct"))
 
 
 def chronic_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +114,19 @@ def chronic_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incidence(members: DataFrame, years: tuple[int, ...] = (2009, 2010)) -> DataFrame:
-    """New cases per condition between consecutive summary years."""
-    long = _condition_long(members.dropDuplicates(MEMBER_YEAR_KEY))
-    prev = long.select("beneficiary_id", "condition", (F.col("calendar_year") + 1).alias("calendar_year"),
-                       F.col("flag").alias("prev_flag"))
-    j = long.join(prev, ["beneficiary_id", "condition", "calendar_year"]).where(~F.col("prev_flag"))
-    counts = (j.groupBy("calendar_year", "condition")
-              .agg(F.count(F.lit(1)).alias("at_risk"), F.count(F.when(F.col("flag"), 1)).alias("new_cases")))
+    """New cases per condition between consecutive summary years.
+
+    A member's years meet in a window, not in a join of the member table with
+    itself, and are counted before conditions become rows.
+    """
+    years_of_member = Window.partitionBy("beneficiary_id").orderBy("calendar_year")
+    pairs = (members.where(F.col("beneficiary_id").isNotNull()).dropDuplicates(MEMBER_YEAR_KEY)
+             .select("calendar_year", *FLAG_COLUMNS,
+                     F.lag(F.struct("calendar_year", *FLAG_COLUMNS)).over(years_of_member).alias("prev"))
+             .where(F.col("prev.calendar_year") == F.col("calendar_year") - 1))
+    counts = _per_condition(pairs.groupBy("calendar_year").agg(*(
+        F.struct(F.count_if(~F.col("prev")[f]).alias("at_risk"),
+                 F.count_if(~F.col("prev")[f] & F.col(f)).alias("new_cases")).alias(f) for f in FLAG_COLUMNS)))
     grid = members.sparkSession.createDataFrame(
         [(y, c) for y in years for c in FLAG_COLUMNS], "calendar_year int, condition string")
     return grid.join(counts, ["calendar_year", "condition"], "left").select(

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from carelake.plans.conditions import condition_flags_from_claims
+from carelake.plans.conditions import condition_flags_from_claims, incidence
 from carelake.sources.landing import accepted, bind_records, rejected
 from carelake.plans import checks, marts, reports, staging
+from carelake.schemas import FLAG_COLUMNS
 from tests.edge_rows import EXPECTED_READMISSIONS
 
 
@@ -101,3 +102,19 @@ def test_records_of_a_file_without_header_are_rejected(spark):
     bound = bind_records(lines, [("A", "string")])
     assert [(r.FILE_NAME, r.A) for r in accepted(bound).collect()] == [("f", "x")]
     assert [(r.FILE_NAME, r.reason) for r in rejected(bound).collect()] == [("g", "no_header")]
+
+
+def test_new_cases_are_counted_without_joining_members(spark, raw_members):
+    found = incidence(staging.stage_members(raw_members))
+    # The only join is that with the list of years and conditions, so no member row is ever broadcast.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert found.count() == 22
+    schema = "beneficiary_id string, calendar_year int, " + ", ".join(f"{f} boolean" for f in FLAG_COLUMNS)
+    none, some = [False] * len(FLAG_COLUMNS), [None, True] + [False] * (len(FLAG_COLUMNS) - 2)
+    rows = [("a", 2008, *none), ("a", 2009, *some), ("a", 2009, *some), ("a", 2010, *some),
+            ("b", 2008, *none), ("b", 2010, *some), (None, 2008, *none), (None, 2009, *some)]
+    counts = {(r.calendar_year, r.condition): (r.at_risk, r.new_cases)
+              for r in incidence(spark.createDataFrame(rows, schema)).collect()}
+    first, second, third = FLAG_COLUMNS[:3]
+    assert [counts[2009, f] for f in (first, second, third)] == [(1, 0), (1, 1), (1, 0)]
+    assert [counts[2010, f] for f in (first, second, third)] == [(0, 0), (0, 0), (1, 0)]
