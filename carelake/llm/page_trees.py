@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
+from math import isqrt
 
 import numpy as np
 
@@ -284,8 +285,8 @@ def unpack(packed: bytes) -> list[Part]:
     return _measured(parts)
 
 
-#: Comparisons of parts for one alignment; beyond them, parts are paired by key in their order.
-COMPARED = 1 << 15
+#: Pairs of parts that one alignment holds at once; larger ones reach the same result with less memory.
+HELD = 1 << 15
 
 Pair = tuple[Part, Part]
 
@@ -304,13 +305,6 @@ def _equal_ends(a: list[Part], b: list[Part]) -> tuple[int, int]:
     return first, count(zip(reversed(a[first:]), reversed(b[first:])))
 
 
-def _in_order(a: list[Part], b: list[Part]) -> list[Pair]:
-    waiting: defaultdict[int, list[Part]] = defaultdict(list)
-    for part in reversed(b):
-        waiting[part.key].append(part)
-    return [(part, waiting[part.key].pop()) for part in a if waiting[part.key]]
-
-
 def _heaviest(n: int, m: int, weights: dict[tuple[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
     """The heaviest choice of pairs out of n and m children that keeps the order of both."""
     best = [[0] * (m + 1) for _ in range(n + 1)]
@@ -329,6 +323,147 @@ def _heaviest(n: int, m: int, weights: dict[tuple[int, int], int]) -> tuple[int,
     return best[n][m], chosen
 
 
+def _below(root: Part) -> list[Part]:
+    parts = [root]
+    for part in parts:
+        parts += part.parts
+    return parts
+
+
+class _WideAlignment:
+    """``align`` for large trees: pairs are weighed row by row and never listed.
+
+    Parts that can't weigh differently against the other tree, as they differ in
+    texts that it lacks only, are weighed once. Rows of parts of one shape are compared as arrays.
+    """
+
+    def __init__(self, page: Part, pattern: Part) -> None:
+        self.roots = page, pattern
+        self.like: dict[int, Part] = {}
+        self.height: dict[int, int] = {}
+        self.texts: dict[int, np.ndarray] = {}
+        self.weights: dict[tuple[int, int], int] = {}
+        trees = _below(page), _below(pattern)
+        shared = {p.text for p in trees[0]} & {p.text for p in trees[1]}
+        for tree in trees:
+            kinds: dict[tuple, Part] = {}
+            for part in reversed(tree):  # children come before their parents
+                inner = [self.like[id(p)] for p in part.parts]
+                kind = part.key, part.text if part.text in shared else None, *map(id, inner)
+                self.like[id(part)] = kinds.setdefault(kind, part)
+                self.height[id(part)] = 1 + max((self.height[id(p)] for p in inner), default=0)
+
+    def _texts(self, part: Part) -> np.ndarray:
+        if id(part) not in self.texts:
+            self.texts[id(part)] = np.array([p.text for p in _below(part)], "i8")
+        return self.texts[id(part)]
+
+    def _weight(self, a: Part, b: Part) -> int:
+        if a.shape == b.shape:
+            return a.size + int((self._texts(self.like[id(a)]) == self._texts(self.like[id(b)])).sum())
+        if not (a.parts and b.parts):
+            return 1 + (a.text == b.text)
+        return self.weights[id(self.like[id(a)]), id(self.like[id(b)])]
+
+    def _split(self, a: Part, b: Part) -> tuple[list[Pair], list[Part], list[Part]]:
+        """Children paired for certain, and those of both to choose from."""
+        x, y = a.parts, b.parts
+        if a.shape == b.shape:
+            return list(zip(x, y)), [], []
+        first, last = _equal_ends(x, y)
+        return ([*zip(x[:first], y[:first]), *zip(x[len(x) - last:], y[len(y) - last:])],
+                x[first:len(x) - last], y[first:len(y) - last])
+
+    def _rows(self, y: list[Part]) -> Callable[[Part], np.ndarray]:
+        """A function that weighs a part against each of ``y``."""
+        keys, texts = (np.array([getattr(q, name) for q in y], "i8") for name in ("key", "text"))
+        one_key = (keys == keys[0]).all()
+        shapes: defaultdict[int, list[int]] = defaultdict(list)
+        for j, q in enumerate(y):
+            if q.parts:
+                shapes[q.shape].append(j)
+        inner = {shape: np.array([self._texts(self.like[id(y[j])]) for j in places])
+                 for shape, places in shapes.items()} if len(y) > 1 else {}
+
+        def row(p: Part) -> np.ndarray:
+            found = (texts == p.text).astype("i4")
+            found += 1
+            if not one_key or keys[0] != p.key:
+                found[keys != p.key] = 0
+            if p.parts:
+                for shape, places in shapes.items():
+                    if shape == p.shape and inner:
+                        found[places] = p.size + (inner[shape] == self._texts(self.like[id(p)])).sum(1)
+                    elif y[places[0]].key == p.key:
+                        found[places] = [self._weight(p, y[j]) for j in places]
+            return found
+        return row
+
+    @staticmethod
+    def _next(best: np.ndarray, row: np.ndarray) -> np.ndarray:
+        row += best[:-1]
+        np.maximum(row, best[1:], out=row)
+        following = np.zeros_like(best)
+        np.maximum.accumulate(row, out=following[1:])
+        return following
+
+    def _chosen(self, x: list[Part], y: list[Part]) -> list[Pair]:
+        """The pairs that ``_heaviest`` would choose, from few stored rows."""
+        row, step = self._rows(y), isqrt(len(x)) + 1
+        best, stored = np.zeros(len(y) + 1, "i4"), []
+        for i, p in enumerate(x):
+            if i % step == 0:
+                stored.append(best)
+            best = self._next(best, row(p))
+        chosen, j = [], len(y)
+        for start in reversed(range(0, len(x), step)):
+            block = [stored.pop()]
+            for p in x[start:start + step]:
+                block.append(self._next(block[-1], row(p)))
+            i = len(block) - 1
+            while i and j:
+                if block[i][j] == block[i - 1][j]:
+                    i -= 1
+                elif block[i][j] == block[i][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    chosen.append((x[start + i], y[j]))
+        return chosen
+
+    def _weigh(self) -> None:
+        """Weights of all pairs of unlike shape that can meet below the roots, smaller parts first."""
+        todo = [tuple(self.like[id(root)] for root in self.roots)]
+        seen = {tuple(map(id, todo[0]))}
+        for a, b in todo:
+            _, x, y = self._split(a, b)
+            kinds = [{id(k): k for p in side if p.parts and (k := self.like[id(p)])}.values() for side in (x, y)]
+            for p in kinds[0]:
+                for q in kinds[1]:
+                    if p.key == q.key and p.shape != q.shape and (id(p), id(q)) not in seen:
+                        seen.add((id(p), id(q)))
+                        todo.append((p, q))
+        for a, b in sorted(todo[1:], key=lambda pair: self.height[id(pair[0])]):
+            certain, x, y = self._split(a, b)
+            weight = 1 + (a.text == b.text) + sum(self._weight(p, q) for p, q in certain)
+            if x and y:
+                row, best = self._rows(y), np.zeros(len(y) + 1, "i4")
+                for p in x:
+                    best = self._next(best, row(p))
+                weight += int(best[-1])
+            self.weights[id(a), id(b)] = weight
+
+    def result(self) -> tuple[int, list[Pair]]:
+        self._weigh()
+        found = [self.roots]
+        for a, b in found:
+            certain, x, y = self._split(a, b)
+            found += certain
+            if x and y:
+                found += self._chosen(x, y)
+        return sum(1 + (a.text == b.text) for a, b in found), found
+
+
 def align(page: Part, pattern: Part) -> tuple[int, list[Pair]]:
     """Simple tree matching: the weight of the best alignment from the root down, and its pairs.
 
@@ -340,7 +475,7 @@ def align(page: Part, pattern: Part) -> tuple[int, list[Pair]]:
     # For each pair: children paired for certain, and places of those to choose from.
     sure: list[list[int]] = []
     open_: list[tuple[int, int, dict[tuple[int, int], int]]] = []
-    compared = 0
+    held = 0
     for a, b in pairs:  # grows; a loop, as broken pages nest without bound
         x, y = a.parts, b.parts
         certain: list[Pair] = []
@@ -352,10 +487,9 @@ def align(page: Part, pattern: Part) -> tuple[int, list[Pair]]:
             first, last = _equal_ends(x, y)
             certain = [*zip(x[:first], y[:first]), *zip(x[len(x) - last:], y[len(y) - last:])]
             x, y = x[first:len(x) - last], y[first:len(y) - last]
-            compared += len(x) * len(y)
-            if compared > COMPARED:
-                certain += _in_order(x, y)
-                x = y = []
+            held += len(x) * len(y)
+            if held > HELD:
+                return _WideAlignment(page, pattern).result()
         sure.append(list(range(len(pairs), len(pairs) + len(certain))))
         pairs += certain
         for i, p in enumerate(x):

@@ -316,6 +316,31 @@ def test_alignment_equals_plain_tree_matching():
         assert [(p.key, p.text, p.shape, p.size) for p in copy] == [(p.key, p.text, p.shape, p.size) for p in a]
 
 
+def test_large_pages_align_like_small_ones(monkeypatch):
+    draw = np.random.default_rng(5)
+
+    def tree(depth):
+        tag = draw.choice(["div", "section"])
+        inner = "".join(tree(depth - 1) for _ in range(draw.integers(1, 5))) if depth else draw.choice(list("xyz"))
+        return f"<{tag}>{inner}</{tag}>"
+    for _ in range(200):
+        a, b = (page_trees.outline(page_trees.parse(tree(3)))[0] for _ in range(2))
+        results = []
+        for held in (1 << 15, 0):
+            monkeypatch.setattr(page_trees, "HELD", held)
+            weight, pairs = page_trees.align(a, b)
+            results.append((weight, [(id(x), id(y)) for x, y in pairs]))
+        assert results[0] == results[1]
+    # Made-up lists of 300 and 299 cards; the constant card stands one place earlier in the second.
+    monkeypatch.undo()
+    cards = [f"<div><div>{i}</div></div>" for i in range(600)]
+    a, b = (page_trees.outline(page_trees.parse("".join(c)))[0]
+            for c in ([*cards[:200], "<div><div>same</div></div>", *cards[200:299]],
+                      [*cards[300:499], "<div><div>same</div></div>", *cards[499:598]]))
+    _, pairs = page_trees.align(a, b)
+    assert any(x.text == y.text for x, y in pairs)
+
+
 def test_wide_and_deep_pages_align_in_seconds():
     started = time.process_time()
     wide = page_trees.outline(page_trees.parse("".join(f"<div>{i}</div>" for i in range(50_000))))
