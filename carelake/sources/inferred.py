@@ -48,8 +48,10 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _kind(value: Column) -> Column:
-    integer = (F.when(value.try_cast("int").isNotNull(), 0)
-               .when(value.try_cast("bigint").isNotNull(), 1).otherwise(2))
+    # A cast that fails is slow, so ten-digit identifiers are not tried as int.
+    whole = value.try_cast("bigint")
+    integer = (F.when((F.length(value) < 10) | whole.between(-2**31, 2**31 - 1), 0)
+               .when(whole.isNotNull(), 1).otherwise(2))
     return (F.when(value.rlike(r"^[+-]?[0-9]+$"), integer)
             .when(value.rlike(r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"), 2)
             .when(value.isNotNull(), 3))

@@ -277,3 +277,13 @@ def test_extracts_keep_line_breaks_and_quotes(spark, tmp_path):
     loaded, rejected = csv_extracts.load_extract(spark, f"{tmp_path}/t", table.schema)
     assert sorted((tuple(r) for r in loaded.collect()), key=lambda r: r[0]) == list(enumerate(values))
     assert rejected.count() == 0
+
+
+def test_wide_tables_are_spread_over_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_extracts, "VALUES_PER_FILE", 100)
+    narrow = spark.range(100)
+    wide = narrow.select("id", *(F.lit(i).alias(f"c{i}") for i in range(4)))
+    for name, table, files in (("narrow", narrow, 1), ("wide", wide, 5)):
+        csv_extracts.write_extract(table, f"{tmp_path}/{name}", least_files=1)
+        assert len(list((tmp_path / name).glob("*.csv.gz"))) == files
+        assert csv_extracts.load_extract(spark, f"{tmp_path}/{name}", table.schema)[0].count() == 100

@@ -3,6 +3,7 @@
 import pytest
 
 from carelake.plans.raw_layer import load_raw_layer
+from carelake.sources.inferred import infer_column_types
 from carelake.sources.landing import parse_values
 from pyspark.sql import functions as F
 
@@ -36,6 +37,14 @@ def test_tables_take_names_and_types_from_their_files(spark, tmp_path):
     assert rows.where("ID = 1").first().NOTE == 'a, "b"\nc'
 
 
+@pytest.mark.parametrize("values, kind", [
+    (["2147483647", "-2147483648", "+0000000000001"], "int"), (["1", "2147483648"], "bigint"),
+    (["-9223372036854775808"], "bigint"), (["9223372036854775808"], "double"), (["123456789", "\t1"], "string"),
+])
+def test_whole_numbers_take_the_narrowest_type(spark, values, kind):
+    assert infer_column_types(spark.createDataFrame([(v,) for v in values], "v string")) == {"v": kind}
+
+
 def test_files_of_one_delivery_must_share_a_header(spark, tmp_path):
     folder = _write(tmp_path / "a", "x,y\n1,2\n")
     (tmp_path / "a" / "other.csv").write_text("y,x\n3,4\n")
