@@ -78,6 +78,22 @@ def test_components_and_pagerank_brute_force(spark, sf001):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(weight):
+        computed.add(1)
+        return weight
+
+    edges = spark.range(1, 21).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"),
+                                      F.udf(seen, "long")("id").alias("weight"))
+    got = {r.v: r.score for r in pagerank(edges).collect()}
+    assert computed.value == 20
+    hub = (0.15 / 21 + 0.85 * 20 * 0.15 / 21) / (1 - 0.85 ** 2)
+    assert math.isclose(got[0], hub, rel_tol=1e-9)
+    assert all(math.isclose(got[v], 0.15 / 21 + 0.85 * hub * v / 210, rel_tol=1e-9) for v in range(1, 21))
+
+
 def test_quantiles_within_rank_bound(spark, sf001):
     values = distributions.payment_values(spark, sf001)
     exact = {}
