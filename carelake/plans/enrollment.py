@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import parse_packed_date
-from carelake.operators.intervals import latest_value
 from carelake.session import output_path, write_table
 from carelake.sources.raw import data_key, read_table
 
@@ -48,12 +47,15 @@ def plan_history(enrollment: DataFrame) -> DataFrame:
 
 
 def with_plan(rows: DataFrame, history: DataFrame, date: str) -> DataFrame:
-    """``rows`` with the ``plan_id`` of their ``beneficiary_id`` on ``date``; NULL without a plan."""
-    starts = history.select("beneficiary_id", F.col("from_date").alias(date),
-                            F.struct("plan_id", "to_date").alias("_run"))
-    found = latest_value(rows, starts, ["beneficiary_id"], date, "_run")
-    valid = F.col("_run.to_date").isNull() | (F.col("_run.to_date") >= F.col(date))
-    return found.withColumn("plan_id", F.when(valid, F.col("_run.plan_id"))).drop("_run")
+    """``rows`` with the ``plan_id`` of their ``beneficiary_id`` on ``date``; NULL without a plan.
+
+    A member's runs in ``history`` never overlap, so a row meets one at most and
+    wide rows are moved once; a member with many rows is spread by adaptive execution.
+    """
+    runs = history.select(F.col("beneficiary_id").alias("_member"), "plan_id", "from_date", "to_date")
+    insured = ((F.col("beneficiary_id") == F.col("_member")) & (F.col(date) >= F.col("from_date"))
+               & (F.col("to_date").isNull() | (F.col(date) <= F.col("to_date"))))
+    return rows.join(runs, insured, "left").select(*[rows[c] for c in rows.columns], "plan_id")
 
 
 def build_plan_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,17 @@ def test_plan_on_a_day(spark, spans):
     daily = _daily(spans)
     assert len(got) == 2 * len(days)
     assert all(r.plan_id == daily.get((r.beneficiary_id, r.seen)) for r in got)
+
+
+def test_rows_are_moved_once_to_find_their_plan(spark):
+    rows = spark.range(9).selectExpr("CAST(id AS string) AS beneficiary_id", "DATE'2010-01-01' AS seen")
+    history = spark.range(9).selectExpr(
+        "CAST(id AS string) AS beneficiary_id", "'p' AS plan_id", "DATE'2009-01-01' AS from_date",
+        "CAST(NULL AS date) AS to_date")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_plan(rows, history, "seen")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2  # the rows and the history
