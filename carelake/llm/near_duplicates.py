@@ -84,7 +84,10 @@ def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked_in_block(key: tuple, table: pa.Table) -> pa.Table:
-    """Edges ``src, dst`` that join every linked set of texts of one block."""
+    """Edges ``src, dst`` that join every linked set of texts of one block.
+
+    Texts that are known to belong together may share a ``node``; no edge leads from a node to itself.
+    """
     table = table.combine_chunks()
     nodes = table.column("node").to_numpy()
     column = table.column("runs").chunk(0) if table.num_rows else pa.array([], pa.list_(pa.int32()))
@@ -111,7 +114,7 @@ def _linked_in_block(key: tuple, table: pa.Table) -> pa.Table:
         if (lower == label).all():
             break
         label = lower
-    joined = label != np.arange(len(nodes))
+    joined = nodes != nodes[label]
     return pa.table({"src": nodes[joined], "dst": nodes[label[joined]]})
 
 
@@ -124,22 +127,32 @@ def _similar(edges: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _open_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """``band, node`` of the buckets that hold texts of more than one class."""
+    """``band, node, label, largest, inside, members`` of the buckets that hold texts of more than
+    one class: the text's class, and the label and size of the bucket's largest class."""
     labelled = buckets.join(classes, F.col("node") == F.col("v"), "left").select(
         "band", "node", F.coalesce("label", "node").alias("label"))
-    several = labelled.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b"),
-                                           F.count("*").alias("members")).where("a < b")
-    return buckets.join(several.select("band", "members"), "band")
+    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
+    several = (sizes.groupBy("band").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("members"))
+               .where("top.n < members")
+               .select("band", F.col("top.label").alias("largest"), F.col("top.n").alias("inside"), "members"))
+    return labelled.join(several, "band")
 
 
 def _compared_in_full(members: DataFrame, runs: DataFrame) -> DataFrame:
-    """Edges among the members of each bucket, found block by block."""
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = members.withColumn("own", own).select(
-        "band", "node", F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
-            F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("block"))
-    return (dealt.join(runs, "node").select("band", "block.i", "block.j", "node", "runs")
+    """Edges among the classes of each bucket, found block by block.
+
+    The largest class and the other texts are cut into parts of about ``BLOCK``. A block
+    is two parts, at least one of them of other texts; it also compares each part with itself.
+    """
+    outside = F.ceil((F.col("members") - F.col("inside")) / BLOCK).cast("int")
+    parts = outside + F.ceil(F.col("inside") / BLOCK).cast("int")
+    settled = F.col("label") == F.col("largest")
+    own = F.when(settled, outside + F.pmod(F.xxhash64("node"), parts - outside)).otherwise(
+        F.pmod(F.xxhash64("node"), outside)).cast("int")
+    met = F.array_remove(F.sequence(F.lit(0), F.when(settled, outside).otherwise(parts) - 1), own)
+    dealt = members.select("band", "node", "label", F.explode(F.transform(met, lambda other: F.struct(
+        F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))).alias("block"))
+    return (dealt.join(runs, "node").select("band", "block.i", "block.j", F.col("label").alias("node"), "runs")
             .groupBy("band", "i", "j").applyInArrow(_linked_in_block, "src long, dst long"))
 
 
@@ -166,11 +179,13 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
     links = cut_lineage(_similar(to_leader.distinct(), runs))
     classes = connected_components(links)
     rest = cut_lineage(_compared_in_full(_open_buckets(buckets.select("band", "node"), classes), runs).distinct())
-    joined = connected_components(links.unionByName(rest))
-    for done in (buckets, runs, links, rest, classes):
+    joined = connected_components(rest).select(F.col("v").alias("part"), F.col("label").alias("whole"))
+    for done in (buckets, runs, links, rest):
         release(done)
-    return texts.join(joined, F.col("node") == F.col("v"), "left").select(
+    labelled = texts.join(classes, F.col("node") == F.col("v"), "left").select(
         "text_key", "first_id", F.coalesce("label", "node").alias("label"))
+    return labelled.join(joined, F.col("label") == F.col("part"), "left").select(
+        "text_key", "first_id", F.coalesce("whole", "label").alias("label"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -52,6 +52,17 @@ def test_full_comparison_joins_what_no_leader_joins():
     assert {frozenset(e) for e in zip(edges["src"], edges["dst"])} == {frozenset((1, 2)), frozenset((1, 3))}
 
 
+def test_full_comparison_joins_classes_and_not_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    starts = [0] * 30 + [5, 1000, 1005, 2000, 3000, 4000, 5000]  # 30 texts of one class and 7 others in a bucket
+    runs = spark.createDataFrame([(n, list(range(s, s + 100))) for n, s in enumerate(starts)],
+                                 "node long, runs array<int>")
+    buckets = runs.selectExpr("7L as band", "node")
+    classes = spark.createDataFrame([(n, 0) for n in range(30)], "v long, label long")
+    edges = near_duplicates._compared_in_full(near_duplicates._open_buckets(buckets, classes), runs).collect()
+    assert {frozenset(e) for e in edges} == {frozenset((0, 30)), frozenset((31, 32))}
+
+
 def _hits(text, items):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hit, found = set(), set()
