@@ -200,11 +200,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     fate = (texts.join(kept, "label").join(copies, "text_key")
             .where("copies > 1 or text_key != kept_key")
             .select("text_key", "first_id", (F.col("text_key") == F.col("kept_key")).alias("stays")))
-    row = docs.select(F.md5("text").alias("key"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    met = row.join(fate, F.col("key") == F.col("text_key"), "left")
-    single = met.where("text_key is null")
-    first = met.where(F.col("stays") & F.col("row.doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["key"])
-    return single.select("row.*").unionByName(first.select("row.*"))
+    rows = docs.where(docs["text"].isNotNull()).select(
+        F.md5("text").alias("key"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    # Texts move once: rows are met and repeated ones dropped by the same key.
+    kept_rows = rows.join(fate, F.col("key") == F.col("text_key"), "left").where(
+        F.col("text_key").isNull() | F.col("stays") & F.col("row.doc_id").eqNullSafe(F.col("first_id")))
+    return docs.where(docs["text"].isNull()).unionByName(
+        kept_rows.groupBy("key").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
